@@ -127,8 +127,10 @@ def apply_dictionary(df: DataFrame, dictionary: DataFrame, attribute: str,
     for i, (source, target) in enumerate(columns.items()):
         v, c = f"_v{i}", f"_c{i}"
         d = codes.select(F.col(VALUE).alias(v), F.col(CODE).alias(c))
-        out = (out.join(d, F.col(f"`{source}`").eqNullSafe(F.col(v)), "left")
-               .drop(v).withColumnRenamed(c, target))
+        out = out.join(d, F.col(f"`{source}`").eqNullSafe(F.col(v)), "left").drop(v)
+        if target == source:
+            out = out.drop(source)
+        out = out.withColumnRenamed(c, target)
     return out
 
 

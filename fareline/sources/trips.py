@@ -115,7 +115,7 @@ def conform(df: DataFrame, schema: T.StructType = RAW_TRIP_SCHEMA) -> DataFrame:
     declared = {f.name: f.dataType for f in schema.fields}
     missing = [n for n in declared if n not in df.columns]
     if missing:
-        raise ValueError(f"input lacks declared columns {missing}")
+        raise ValueError(f"input lacks declared columns {missing}; pass the schema it follows")
     current = {f.name: f.dataType for f in df.schema.fields}
     return df.select(*[
         F.col(f"`{n}`").cast(declared[n]).alias(n)
