@@ -209,6 +209,16 @@ SELECT pickup_ts AS lpep_pickup_datetime, dropoff_ts AS lpep_dropoff_datetime, p
 FROM timed WHERE dropoff_ts < pickup_ts"""
 
 
+TRIP_COUNT_BY_DROPOFF_BOROUGH_SQL = DISTINCT_TRIPS_SQL + """
+SELECT split_part(do_location, ',', 1) AS drop_off_borough, count(*)::BIGINT AS trips
+FROM trips GROUP BY 1"""
+
+
+def trip_count_by_dropoff_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trips per drop-off borough (the batch twin of the running count)."""
+    return R.count_by(distinct_trips(spark, data_dir), {"drop_off_borough": R.address_borough("do_location")})
+
+
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and distinct rows, location vocabulary size and negative durations (one row)."""
     raw = read_raw_trips(spark, data_dir)
@@ -238,6 +248,27 @@ def cleaning_summary_of(raw: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).agg(*[F.max(c).alias(c) for c in cols])
 
 
+def clean_trip_means_of(raw: DataFrame) -> DataFrame:
+    """Raw and distinct rows, place vocabulary, negative durations, and the means of the
+    imputed passenger count and of the absolute tip over the distinct rows (one row)."""
+    rows = nan_to_null(raw)
+    grouped = rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns]).agg(
+        F.count(F.lit(1)).alias("_copies"))
+    stats = grouped.agg(
+        F.sum("_copies").cast("bigint").alias("raw_rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_if(R.duration(grouped) < 0).alias("negative_durations"),
+        F.avg(R.imputed_passengers()).alias("mean_passengers"),
+        F.avg(R.abs_tip()).alias("mean_tip"))
+    places = (grouped.select(F.explode(F.array("pu_location", "do_location")).alias("place"))
+              .distinct().agg(F.count(F.lit(1)).alias("locations")))
+    cols = {"raw_rows": "bigint", "distinct_rows": "bigint", "locations": "bigint",
+            "negative_durations": "bigint", "mean_passengers": "double", "mean_tip": "double"}
+    parts = [df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c)
+                         for c, t in cols.items()]) for df in (stats, places)]
+    return parts[0].unionByName(parts[1]).agg(*[F.max(c).alias(c) for c in cols])
+
+
 CLEANING_SUMMARY_SQL = DISTINCT_TRIPS_SQL + """
 SELECT (SELECT count(*) FROM green_trips)::BIGINT AS raw_rows,
        (SELECT count(*) FROM trips)::BIGINT AS distinct_rows,
