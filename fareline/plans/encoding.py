@@ -1,7 +1,7 @@
 """Encoding queries: fixed 0/1 flags, fitted label codes, reuse and checks of saved dictionaries.
 
-Dictionaries are fitted over the whole raw table (deduplication does not change the set of
-values, and fitting on the raw table reads only the encoded columns).
+Dictionaries are fitted over the whole table.  Deduplication does not change the set of values,
+so fitting reads just the encoded columns of the stored distinct trips.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from fareline.operators import encoding as E
 from fareline.operators.joins import checked_broadcast
 from fareline.plans.common import DISTINCT_TRIPS_SQL, distinct_trips, table
 from fareline.sources.database import load_table
-from fareline.sources.trips import read_raw_trips
 
 CATEGORY_CODE_COLUMNS = {
     "rate_type": {"rate_type": "rate_type_code"},
@@ -73,9 +72,9 @@ def _category_columns(df: DataFrame) -> DataFrame:
 
 def encode_trip_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate, payment and shared location codes from a fresh fit, beside the raw values."""
-    raw = read_raw_trips(spark, data_dir)
-    dictionary, sizes = E.fit_dictionary(raw)
-    return _category_columns(encode_categories(distinct_trips(spark, data_dir), dictionary, sizes))
+    trips = distinct_trips(spark, data_dir)
+    dictionary, sizes = E.fit_dictionary(trips)
+    return _category_columns(encode_categories(trips, dictionary, sizes))
 
 
 def _category_join_sql(dict_cte: str) -> str:
@@ -116,8 +115,7 @@ APPLY_SAVED_LOOKUP_SQL = DISTINCT_TRIPS_SQL + SAVED_DICTIONARY_SQL + _category_j
 
 def lookup_code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values whose code differs between the saved dictionary and a fresh fit, or that one lacks."""
-    raw = read_raw_trips(spark, data_dir)
-    fresh, _ = E.fit_dictionary(raw)
+    fresh, _ = E.fit_dictionary(distinct_trips(spark, data_dir))
     attrs = list(E.TRIP_DICTIONARY_SOURCES)
     saved = (saved_dictionary(spark, data_dir).where(F.col(E.ATTRIBUTE).isin(attrs))
              .groupBy(E.ATTRIBUTE, E.VALUE).agg(F.min(E.CODE).alias("saved_code"))
@@ -183,7 +181,7 @@ FROM a JOIN r USING (column_name) LEFT JOIN cc USING (column_name) LEFT JOIN cv
 
 def build_trip_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning job's encoding dictionary (fixed flag rows plus fitted attributes)."""
-    dictionary, _ = E.fit_dictionary(read_raw_trips(spark, data_dir))
+    dictionary, _ = E.fit_dictionary(distinct_trips(spark, data_dir))
     return E.lookup_table(spark, dictionary)
 
 
@@ -195,8 +193,8 @@ UNION ALL SELECT * FROM (VALUES ('store_and_fwd_flag', 'N', 0::BIGINT),
 
 
 def location_dictionary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
-    raw = read_raw_trips(spark, data_dir)
-    return E.fit_dictionary(raw, {"location": E.TRIP_DICTIONARY_SOURCES["location"]})
+    return E.fit_dictionary(distinct_trips(spark, data_dir),
+                            {"location": E.TRIP_DICTIONARY_SOURCES["location"]})
 
 
 def location_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,8 +24,8 @@ from fareline.plans.encoding import decode_locations
 from fareline.session import checkpoint_dir, scratch_path
 from fareline.sources.database import TableSink, load_parquet_table as load_parquet
 from fareline.sources.database import load_table, session_sink
-from fareline.sources.files import materialize_once, write_outputs
-from fareline.sources.trips import ingest_trips, normalized_names, read_raw_trips, read_trips
+from fareline.sources.files import materialize_once, source_key, write_outputs
+from fareline.sources.trips import ingest_trips, normalized_names, read_trips
 
 # Database tables the integration job fills.
 TRIPS_TABLE = "M4_green_taxis_11_2017"
@@ -41,20 +39,22 @@ CLEANED_OUTPUTS = ["trips", "lookup"]
 
 
 def clean_trips(raw: DataFrame, vendors: list[str] | None = None,
-                dictionary: DataFrame | None = None, sizes: dict | None = None
-                ) -> tuple[DataFrame, DataFrame]:
+                dictionary: DataFrame | None = None, sizes: dict | None = None,
+                deduplicated: bool = False) -> tuple[DataFrame, DataFrame]:
     """The cleaning job.  Returns ``(cleaned, lookup)``; both are lazy.
 
     Steps, in order: whole-row deduplication (the one shuffle of trips), absolute values of
     every double, imputed passenger count and extra, drop of the unused surcharge, typed times,
     boroughs, weekend flag, week of month, duration, one-hot vendor columns, the fixed flag
     code, the rate, location and payment codes (broadcast joins on a checked-size dictionary)
-    and the trip-type code.  The dictionary is fitted over the raw table unless one is given.
+    and the trip-type code.  The dictionary is fitted over the input unless one is given.
+    Pass ``deduplicated=True`` when ``raw`` already holds distinct rows.
     """
     if dictionary is None:
         dictionary, sizes = E.fit_dictionary(raw)
-    features = add_features(clean_measures(drop_duplicate_rows(raw)))
-    cats = vendors if vendors is not None else E.category_values(features, "vendor", 1000)
+    distinct = raw if deduplicated else drop_duplicate_rows(raw)
+    features = add_features(clean_measures(distinct))
+    cats = vendors if vendors is not None else E.category_values(raw, "vendor", 1000)
     encoded = E.one_hot(features, "vendor", cats)
     encoded = encoded.withColumn("store_and_fwd_flag",
                                  E.fixed_code("store_and_fwd_flag", E.STORE_AND_FWD_MAPPING))
@@ -259,40 +259,48 @@ SELECT ordinal_position::INTEGER AS position, column_name AS raw_name,
 FROM information_schema.columns WHERE table_name = 'green_trips'"""
 
 
-def _cleaned_folder(spark: SparkSession, data_dir: str) -> str:
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark)}/cleaned-{key}"
+def cleaned_outputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The cleaning job's stored outputs for a data folder, built once per input.
+
+    The trips and the lookup are written together into one folder keyed by the input's path,
+    size and modification time; a later call finds both complete and computes nothing, and an
+    interrupted build is redone as a whole.
+    """
+    path = f"{data_dir.rstrip('/')}/green_trips.parquet"
+    folder = f"{checkpoint_dir(spark)}/cleaned-{source_key(spark, path)}"
+
+    def build():
+        distinct = distinct_trips(spark, data_dir)
+        cleaned, lookup = clean_trips(distinct, deduplicated=True)
+        return {"trips": cleaned, "lookup": lookup}
+    return materialize_once(spark, folder, CLEANED_OUTPUTS, build)
 
 
 def clean_trips_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole cleaning job; writes trips and lookup side by side, returns the trips."""
-    cleaned, lookup = clean_trips(read_raw_trips(spark, data_dir))
-    folder = scratch_path(spark, "cleaned")
-    write_cleaned(cleaned, lookup, folder)
-    return spark.read.parquet(f"{folder}/trips")
+    """The whole cleaning job; trips and lookup are stored side by side, the trips returned."""
+    return cleaned_outputs(spark, data_dir)["trips"]
 
 
 def materialize_cleaned_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restartable cleaning into one folder per input: skipped when both outputs are complete."""
-    path = f"{data_dir.rstrip('/')}/green_trips.parquet"
-    return clean_once(spark, path, _cleaned_folder(spark, data_dir))["trips"]
+    """Restartable cleaning: skipped when the stored trips and lookup are both complete."""
+    return cleaned_outputs(spark, data_dir)["trips"]
 
 
 def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips and lookup as CSV folders with a header; returns the trips read back."""
-    cleaned, lookup = clean_trips(read_raw_trips(spark, data_dir))
+    outputs = cleaned_outputs(spark, data_dir)
     folder = scratch_path(spark, "cleaned-csv")
-    write_cleaned(cleaned, lookup, folder, fmt="csv")
-    return (spark.read.schema(cleaned.schema).option("header", True).option("escape", '"')
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(f"{folder}/trips"))
+    write_cleaned(outputs["trips"], outputs["lookup"], folder, fmt="csv")
+    return (spark.read.schema(outputs["trips"].schema).option("header", True)
+            .option("escape", '"').option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+            .csv(f"{folder}/trips"))
 
 
 def _integrated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    raw = read_raw_trips(spark, data_dir)
-    cleaned, lookup = clean_trips(raw)
-    coords = coordinates_for(raw, table(spark, data_dir, "geo_cache"),
+    outputs = cleaned_outputs(spark, data_dir)
+    coords = coordinates_for(distinct_trips(spark, data_dir), table(spark, data_dir, "geo_cache"),
                              table(spark, data_dir, "geocoder_replies"))
-    return integrate(cleaned, lookup, coords), lookup
+    return integrate(outputs["trips"], outputs["lookup"], coords), outputs["lookup"]
 
 
 def integrate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,6 +326,5 @@ def load_parquet_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's numbers over the cleaned trips, as one long table."""
-    cleaned, _ = clean_trips(read_raw_trips(spark, data_dir))
-    return trip_report_table(trip_report(cleaned))
+    """The dashboard's numbers over the stored cleaned trips, as one long table."""
+    return trip_report_table(trip_report(cleaned_outputs(spark, data_dir)["trips"]))

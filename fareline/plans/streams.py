@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareline.operators import encoding as E
 from fareline.session import scratch_path
-from fareline.sources.trips import read_raw_trips
+from fareline.plans.common import distinct_trips
 from fareline.streaming import trips as S
 
 
@@ -54,9 +54,9 @@ def stream_clean_trips_to_table(spark: SparkSession, data_dir: str) -> DataFrame
     The dictionary and the vendor columns are fixed before the stream starts (fitted on the
     table as it stands), so the table's schema and codes never shift mid-stream.
     """
-    raw = read_raw_trips(spark, data_dir)
-    dictionary, sizes = E.fit_dictionary(raw)
-    vendors = E.category_values(raw, "vendor", 1000)
+    trips = distinct_trips(spark, data_dir)
+    dictionary, sizes = E.fit_dictionary(trips)
+    vendors = E.category_values(trips, "vendor", 1000)
     folder = scratch_path(spark, "stream-clean")
     cleaned = S.clean_stream(S.read_trip_stream(spark, _source(data_dir)), dictionary, sizes,
                              vendors)

@@ -7,6 +7,8 @@ disks, HDFS and object stores.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,20 +50,45 @@ def write_outputs(outputs: Mapping[str, DataFrame], folder: str, fmt: str = "par
             df.write.mode("overwrite").format(fmt).save(target)
 
 
+def source_key(spark: SparkSession, path: str) -> str:
+    """A short key naming ``path`` and its current size and modification time, so that outputs
+    derived from it are rebuilt when the input changes."""
+    fs, p = _fs_path(spark, path)
+    status = fs.getFileStatus(p)
+    text = f"{path.rstrip('/')}|{status.getLen()}|{status.getModificationTime()}"
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
 def materialize_once(spark: SparkSession, folder: str, names: list[str],
                      build: Callable[[], Mapping[str, DataFrame]], fmt: str = "parquet"
                      ) -> dict[str, DataFrame]:
     """Return the outputs ``names`` under ``folder``, building them only if needed.
 
     When every output has its completion marker nothing is computed.  Otherwise all of them are
-    rebuilt and rewritten together, so a crash between two writes is repaired by the next run
-    instead of leaving one output without the other.
+    built into a fresh staging folder beside ``folder`` and the staging folder is renamed to
+    ``folder`` in one step, so readers see both outputs or neither: a crash between two writes
+    leaves only an unused staging folder, and the next run builds again.  If ``folder`` is
+    occupied by an incomplete earlier attempt, it is left alone and the fresh staging folder is
+    used instead.
     """
-    paths = {n: f"{folder.rstrip('/')}/{n}" for n in names}
-    if not all(is_complete(spark, p) for p in paths.values()):
+    folder = folder.rstrip("/")
+
+    def complete(base: str) -> bool:
+        return all(is_complete(spark, f"{base}/{n}") for n in names)
+
+    target = folder
+    if not complete(folder):
         outputs = build()
         missing = set(names) - set(outputs)
         if missing:
             raise ValueError(f"build produced no {sorted(missing)}")
-        write_outputs({n: outputs[n] for n in names}, folder, fmt)
-    return {n: spark.read.format(fmt).load(p) for n, p in paths.items()}
+        staging = f"{folder}.staging-{uuid.uuid4().hex[:12]}"
+        write_outputs({n: outputs[n] for n in names}, staging, fmt)
+        fs, dst = _fs_path(spark, folder)
+        parent = dst.getParent()
+        if parent is not None and not fs.exists(parent):
+            fs.mkdirs(parent)
+        _, src = _fs_path(spark, staging)
+        if fs.exists(dst) or not fs.rename(src, dst):
+            target = folder if complete(folder) else staging
+    return {n: spark.read.format(fmt).load(f"{target}/{n}") for n in names}
