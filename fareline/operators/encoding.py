@@ -92,11 +92,16 @@ def fit_dictionary(df: DataFrame, sources: Mapping[str, Sequence[str]] = TRIP_DI
                    local_limit: int = LOCAL_NUMBERING_LIMIT) -> tuple[DataFrame, dict]:
     """Fit one dictionary per attribute over the whole of ``df``.
 
-    Returns ``(dictionary, sizes)``.  The vocabulary is cached: it is small (its size is
-    checked), and the sizes, the lookup output and every apply step read it.
+    Returns ``(dictionary, sizes)``.  The vocabulary and the numbered dictionary are cached
+    (their sizes are counted, one row per value): the lookup output and every apply step read
+    the numbered rows instead of re-running the fit.
     """
     vocab = vocabulary(df, sources).cache()
-    return number_values(vocab, ATTRIBUTE, VALUE, CODE, local_limit)
+    numbered, sizes = number_values(vocab, ATTRIBUTE, VALUE, CODE, local_limit)
+    numbered = numbered.cache()
+    numbered.count()
+    vocab.unpersist()
+    return numbered, sizes
 
 
 def attribute_codes(dictionary: DataFrame, attribute: str, dedupe: bool = False) -> DataFrame:

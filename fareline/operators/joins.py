@@ -19,10 +19,14 @@ def checked_broadcast(dim: DataFrame, rows: int | None = None,
                       limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``F.broadcast(dim)`` if ``dim`` has at most ``limit`` rows, else ``dim`` unchanged.
 
-    ``rows`` may be passed when the caller already knows the size; otherwise it is counted.
+    ``rows`` may be passed when the caller already knows the size.  Otherwise the dimension is
+    cached and counted: the count fills the cache, so the joins that follow (often one per trip
+    end) read the computed rows instead of recomputing the dimension.
     """
-    n = dim.count() if rows is None else rows
-    return F.broadcast(dim) if n <= limit else dim
+    if rows is None:
+        dim = dim.cache()
+        rows = dim.count()
+    return F.broadcast(dim) if rows <= limit else dim
 
 
 def left_lookup(facts: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str,

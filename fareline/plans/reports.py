@@ -220,9 +220,36 @@ def trip_count_by_dropoff_borough(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw and distinct rows, location vocabulary size and negative durations (one row)."""
+    """Raw and distinct rows, location vocabulary size and negative durations (one row).
+
+    The raw row count reads only Parquet metadata; the other figures come from the stored
+    distinct trips.
+    """
     raw = read_raw_trips(spark, data_dir)
-    return cleaning_summary_of(raw)
+    return summary_of(raw, distinct_trips(spark, data_dir))
+
+
+def summary_of(raw: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The cleaning summary from a raw frame and its distinct rows."""
+    stats = distinct.agg(
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_if(R.duration(distinct) < 0).alias("negative_durations"))
+    places = (distinct.select(F.explode(F.array("pu_location", "do_location")).alias("place"))
+              .distinct().agg(F.count(F.lit(1)).alias("location_values")))
+    raw_rows = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
+    return _side_by_side([raw_rows, stats, places], {
+        "raw_rows": "bigint", "distinct_rows": "bigint", "location_values": "bigint",
+        "negative_durations": "bigint"})
+
+
+def _side_by_side(parts: list[DataFrame], cols: dict[str, str]) -> DataFrame:
+    """Combine one-row results into one row: union them with NULL fillers, keep the values."""
+    filled = [df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c)
+                          for c, t in cols.items()]) for df in parts]
+    out = filled[0]
+    for df in filled[1:]:
+        out = out.unionByName(df)
+    return out.agg(*[F.max(c).alias(c) for c in cols])
 
 
 def cleaning_summary_of(raw: DataFrame) -> DataFrame:
@@ -232,28 +259,28 @@ def cleaning_summary_of(raw: DataFrame) -> DataFrame:
     distinct totals come from the same aggregate, and the place vocabulary is taken from the
     distinct rows (the same set of values, far fewer rows).
     """
-    rows = nan_to_null(raw)
-    grouped = rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns]).agg(
-        F.count(F.lit(1)).alias("_copies"))
+    grouped = _with_copies(raw)
     stats = grouped.agg(
         F.sum("_copies").cast("bigint").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if(R.duration(grouped) < 0).alias("negative_durations"))
     places = (grouped.select(F.explode(F.array("pu_location", "do_location")).alias("place"))
               .distinct().agg(F.count(F.lit(1)).alias("location_values")))
-    # Two one-row results side by side: union them with NULL fillers, then keep the values.
-    cols = ["raw_rows", "distinct_rows", "location_values", "negative_durations"]
-    parts = [df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("bigint").alias(c)
-                         for c in cols]) for df in (stats, places)]
-    return parts[0].unionByName(parts[1]).agg(*[F.max(c).alias(c) for c in cols])
+    return _side_by_side([stats, places], {
+        "raw_rows": "bigint", "distinct_rows": "bigint", "location_values": "bigint",
+        "negative_durations": "bigint"})
+
+
+def _with_copies(raw: DataFrame) -> DataFrame:
+    rows = nan_to_null(raw)
+    return rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns]).agg(
+        F.count(F.lit(1)).alias("_copies"))
 
 
 def clean_trip_means_of(raw: DataFrame) -> DataFrame:
     """Raw and distinct rows, place vocabulary, negative durations, and the means of the
     imputed passenger count and of the absolute tip over the distinct rows (one row)."""
-    rows = nan_to_null(raw)
-    grouped = rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns]).agg(
-        F.count(F.lit(1)).alias("_copies"))
+    grouped = _with_copies(raw)
     stats = grouped.agg(
         F.sum("_copies").cast("bigint").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -262,11 +289,9 @@ def clean_trip_means_of(raw: DataFrame) -> DataFrame:
         F.avg(R.abs_tip()).alias("mean_tip"))
     places = (grouped.select(F.explode(F.array("pu_location", "do_location")).alias("place"))
               .distinct().agg(F.count(F.lit(1)).alias("locations")))
-    cols = {"raw_rows": "bigint", "distinct_rows": "bigint", "locations": "bigint",
-            "negative_durations": "bigint", "mean_passengers": "double", "mean_tip": "double"}
-    parts = [df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c)
-                         for c, t in cols.items()]) for df in (stats, places)]
-    return parts[0].unionByName(parts[1]).agg(*[F.max(c).alias(c) for c in cols])
+    return _side_by_side([stats, places], {
+        "raw_rows": "bigint", "distinct_rows": "bigint", "locations": "bigint",
+        "negative_durations": "bigint", "mean_passengers": "double", "mean_tip": "double"})
 
 
 CLEANING_SUMMARY_SQL = DISTINCT_TRIPS_SQL + """
