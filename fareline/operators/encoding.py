@@ -139,11 +139,21 @@ def apply_dictionary(df: DataFrame, dictionary: DataFrame, attribute: str,
     return out
 
 
-def fixed_code(col: Column | str, mapping: Mapping[str, int]) -> Column:
-    """Code of ``col`` under a fixed mapping; other text and NULL give NULL."""
+def fixed_code(col: Column | str, mapping: Mapping[str, int],
+               on_unmapped: str = "null") -> Column:
+    """Code of ``col`` under a fixed mapping; NULL gives NULL.
+
+    Text outside the mapping gives NULL, or fails the job with ``on_unmapped="raise"``.
+    """
     c = F.col(col) if isinstance(col, str) else col
     m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
-    return F.when(c.isNotNull(), F.try_element_at(m, c)).cast("int")
+    code = F.when(c.isNotNull(), F.try_element_at(m, c)).cast("int")
+    if on_unmapped == "raise":
+        return F.when(c.isNotNull() & code.isNull(),
+                      F.raise_error(F.concat(F.lit("unmapped value: "), c))).otherwise(code)
+    if on_unmapped != "null":
+        raise ValueError("on_unmapped must be 'null' or 'raise'")
+    return code
 
 
 def mapping_rows(spark: SparkSession, attribute: str, mapping: Mapping[str, int]) -> DataFrame:

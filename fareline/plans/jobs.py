@@ -90,6 +90,26 @@ def coordinates_for(trips: DataFrame, cache: DataFrame, replies: DataFrame,
     return G.address_coordinates(trips, cache, replies, max_attempts)
 
 
+def refresh_geo_cache(spark: SparkSession, trips: DataFrame, cache: DataFrame,
+                      provider, log_path: str, cache_path: str,
+                      max_attempts: int = G.MAX_ATTEMPTS, partitions: int | None = None
+                      ) -> DataFrame:
+    """Geocode the known addresses the cache lacks with a live ``provider`` and save the result.
+
+    Only cache misses are sent.  Each request is logged; the log is written once to
+    ``log_path`` and read back, so a re-run task never repeats a request and the choice of hit
+    is made in Spark from the stored replies.  Hits are appended to a new cache written to
+    ``cache_path``; addresses without a hit are not cached, so a later refresh asks again.
+    With a warm cache the provider is never called.
+    """
+    misses = G.cache_misses(G.known_addresses(trips), cache)
+    G.fetch_replies(misses, provider, max_attempts, partitions).write.parquet(log_path)
+    replies = spark.read.parquet(log_path)
+    merged = G.merge_cache(cache, misses.select("city", "query"), replies, max_attempts)
+    merged.write.parquet(cache_path)
+    return spark.read.parquet(cache_path)
+
+
 def integrate(cleaned: DataFrame, lookup: DataFrame, coords: DataFrame) -> DataFrame:
     """Cleaned trips with decoded ``*_location_address`` and both ends' coordinates.
 
