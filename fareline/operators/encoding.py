@@ -93,15 +93,12 @@ def fit_dictionary(df: DataFrame, sources: Mapping[str, Sequence[str]] = TRIP_DI
     """Fit one dictionary per attribute over the whole of ``df``.
 
     Returns ``(dictionary, sizes)``.  The vocabulary and the numbered dictionary are cached
-    (their sizes are counted, one row per value): the lookup output and every apply step read
-    the numbered rows instead of re-running the fit.
+    (both have one row per value, and their sizes are counted here): the lookup output and
+    every apply step read the numbered rows instead of re-running the fit.
     """
     vocab = vocabulary(df, sources).cache()
     numbered, sizes = number_values(vocab, ATTRIBUTE, VALUE, CODE, local_limit)
-    numbered = numbered.cache()
-    numbered.count()
-    vocab.unpersist()
-    return numbered, sizes
+    return numbered.cache(), sizes
 
 
 def attribute_codes(dictionary: DataFrame, attribute: str, dedupe: bool = False) -> DataFrame:
@@ -170,6 +167,17 @@ def lookup_table(spark: SparkSession, fitted: DataFrame) -> DataFrame:
     return fixed.unionByName(fitted.select(ATTRIBUTE, VALUE, CODE))
 
 
+def dictionary_values(dictionary: DataFrame, sizes: dict, attribute: str,
+                      max_categories: int) -> list[str]:
+    """Non-missing values of a fitted attribute in code order (checked against the limit)."""
+    if sizes.get(attribute, 0) > max_categories + 1:
+        raise ValueError(f"{attribute} has more than {max_categories} categories; "
+                         "pass them explicitly")
+    rows = (dictionary.where((F.col(ATTRIBUTE) == attribute) & F.col(VALUE).isNotNull())
+            .orderBy(CODE).select(VALUE).collect())
+    return [r[0] for r in rows]
+
+
 def category_values(df: DataFrame, column: str, max_categories: int) -> list[str]:
     """Sorted distinct non-missing values of ``column``; more than ``max_categories`` is an error."""
     rows = (df.where(F.col(column).isNotNull()).select(column).distinct()

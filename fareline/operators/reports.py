@@ -195,3 +195,29 @@ def approx_tip_quantiles_by_borough(trips: DataFrame, accuracy: int = 10000) ->
             .agg(F.count(F.lit(1)).alias("trips"), q.alias("_q"))
             .select("drop_off_borough", "trips", F.col("_q")[0].alias("tip_p50"),
                     F.col("_q")[1].alias("tip_p90")))
+
+
+# Dollar columns that a voided twin negates (distance and counts are not negated).
+DOLLAR_COLUMNS = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+                  "improvement_surcharge", "total_amount", "ehail_fee", "congestion_surcharge")
+
+
+def voided_twin_summary(trips: DataFrame, sign_column: str = "total_amount") -> DataFrame:
+    """Voided rows (negative ``sign_column``) and how many of them void a trip in the data.
+
+    A voided twin is a copy of a trip with every dollar column negated.  Rows are grouped by
+    their values with dollar amounts taken as absolute values, so a trip and its twin fall in
+    one group; a voided row is matched when its group also holds a non-negative row.  One
+    aggregate over the distinct rows, no pairing of rows.
+    """
+    dollars = [c for c in DOLLAR_COLUMNS if c in trips.columns]
+    keys = [F.abs(F.col(c)).alias(c) if c in dollars else F.col(f"`{c}`") for c in trips.columns]
+    negative = F.coalesce(F.col(sign_column) < 0, F.lit(False))
+    groups = trips.groupBy(*keys).agg(F.count_if(negative).alias("_voided"),
+                                      F.count_if(~negative).alias("_kept"))
+    return groups.agg(
+        F.sum("_voided").cast("bigint").alias("voided_rows"),
+        F.sum(F.when(F.col("_kept") > 0, F.col("_voided")).otherwise(0)).cast("bigint")
+        .alias("matched_voided_rows"),
+        F.sum(F.when(F.col("_voided") > 0, F.col("_kept")).otherwise(0)).cast("bigint")
+        .alias("voided_trips"))

@@ -33,6 +33,9 @@ LOOKUP_TABLE = "lookup_table"
 
 CLEANED_OUTPUTS = ["trips", "lookup"]
 
+# Most vendor values that become one-hot columns; more is an error rather than a wide table.
+MAX_VENDORS = 1000
+
 
 # ---------------------------------------------------------------------------------------------
 # Jobs
@@ -51,10 +54,16 @@ def clean_trips(raw: DataFrame, vendors: list[str] | None = None,
     Pass ``deduplicated=True`` when ``raw`` already holds distinct rows.
     """
     if dictionary is None:
-        dictionary, sizes = E.fit_dictionary(raw)
+        # The vendor vocabulary (for the one-hot columns) is fitted in the same pass.
+        dictionary, sizes = E.fit_dictionary(raw, {**E.TRIP_DICTIONARY_SOURCES,
+                                                   "vendor": ("vendor",)})
+        cats = vendors if vendors is not None else E.dictionary_values(
+            dictionary, sizes, "vendor", MAX_VENDORS)
+        dictionary = dictionary.where(F.col(E.ATTRIBUTE) != "vendor")
+    else:
+        cats = vendors if vendors is not None else E.category_values(raw, "vendor", MAX_VENDORS)
     distinct = raw if deduplicated else drop_duplicate_rows(raw)
     features = add_features(clean_measures(distinct))
-    cats = vendors if vendors is not None else E.category_values(raw, "vendor", 1000)
     encoded = E.one_hot(features, "vendor", cats)
     encoded = encoded.withColumn("store_and_fwd_flag",
                                  E.fixed_code("store_and_fwd_flag", E.STORE_AND_FWD_MAPPING))
@@ -67,7 +76,12 @@ def clean_trips(raw: DataFrame, vendors: list[str] | None = None,
     order = [c for c in features.columns if c not in ("vendor", "trip_type")] + cats + [
         "ordered_through_phone_or_app"]
     cleaned = encoded.select(*[F.col(f"`{c}`") for c in order])
-    return cleaned, E.lookup_table(raw.sparkSession, dictionary)
+    lookup = E.lookup_table(raw.sparkSession, dictionary)
+    if sizes:
+        fixed = len(E.STORE_AND_FWD_MAPPING) + len(E.TRIP_TYPE_MAPPING)
+        rows = fixed + sum(n for a, n in sizes.items() if a in E.TRIP_DICTIONARY_SOURCES)
+        lookup = small_output(lookup, rows)
+    return cleaned, lookup
 
 
 def write_cleaned(cleaned: DataFrame, lookup: DataFrame, folder: str, fmt: str = "parquet") -> None:
@@ -75,6 +89,13 @@ def write_cleaned(cleaned: DataFrame, lookup: DataFrame, folder: str, fmt: str =
     write_outputs({"trips": cleaned, "lookup": lookup}, folder, fmt)
 
 
+def small_output(lookup: DataFrame, rows: int | None = None,
+                 max_rows: int = 1_000_000) -> DataFrame:
+    """One partition for a lookup of at most ``max_rows`` rows (one file, one task)."""
+    n = lookup.count() if rows is None else rows
+    return lookup.coalesce(1) if n <= max_rows else lookup
+
+
 def clean_once(spark: SparkSession, raw_path: str, folder: str, fmt: str = "parquet"
                ) -> dict[str, DataFrame]:
     """Restartable cleaning: reuse ``folder`` if both outputs are complete, else rebuild both."""

@@ -320,3 +320,28 @@ def approx_distinct_locations(spark: SparkSession, data_dir: str,
     places = trips.select(F.explode(F.array("pu_location", "do_location")).alias("place"))
     return places.agg(F.approx_count_distinct("place", rsd).cast("bigint")
                       .alias("approx_locations"))
+
+
+def voided_twin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct rows are voided copies (negated dollars) and how many trips they void.
+
+    Deduplication keeps a trip and its voided twin apart, and the cleaning job's absolute values
+    then make them identical; this report shows how many such pairs the cleaned data holds.
+    """
+    return R.voided_twin_summary(distinct_trips(spark, data_dir))
+
+
+VOIDED_TWIN_SUMMARY_SQL = DISTINCT_TRIPS_SQL + """,
+g AS (
+  SELECT count(*) FILTER (WHERE coalesce(total_amount < 0, false)) AS voided,
+         count(*) FILTER (WHERE NOT coalesce(total_amount < 0, false)) AS kept
+  FROM trips
+  GROUP BY vendor, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag, rate_type,
+    pu_location, do_location, passenger_count, trip_distance, abs(fare_amount), abs(extra),
+    abs(mta_tax), abs(tip_amount), abs(tolls_amount), abs(ehail_fee),
+    abs(improvement_surcharge), abs(total_amount), payment_type, trip_type,
+    abs(congestion_surcharge))
+SELECT sum(voided)::BIGINT AS voided_rows,
+       sum(CASE WHEN kept > 0 THEN voided ELSE 0 END)::BIGINT AS matched_voided_rows,
+       sum(CASE WHEN voided > 0 THEN kept ELSE 0 END)::BIGINT AS voided_trips
+FROM g"""

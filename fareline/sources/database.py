@@ -29,12 +29,16 @@ class TableSink:
     catalog_database: str | None = None
     folder: str | None = None
     batch_size: int = 10_000
+    # Most concurrent JDBC connections while loading (Spark coalesces to this many tasks).
+    max_connections: int | None = None
 
     def load(self, df: DataFrame, table: str, mode: str = "ignore") -> None:
         """Create and fill ``table`` from ``df`` (``mode`` as in ``DataFrameWriter``)."""
         if self.url:
             props = dict(self.properties)
             props.setdefault("batchsize", str(self.batch_size))
+            if self.max_connections:
+                props.setdefault("numPartitions", str(self.max_connections))
             # Quote the name so that the database keeps its case.
             df.write.jdbc(self.url, f'"{table}"', mode=mode, properties=props)
         elif self.catalog_database:

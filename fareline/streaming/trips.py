@@ -41,9 +41,18 @@ def read_trip_stream(spark: SparkSession, path: str, schema: T.StructType = RAW_
     return nan_to_null(conform(reader.parquet(stream_source_path(spark, path)), schema))
 
 
-def distinct_stream(stream: DataFrame) -> DataFrame:
-    """Each distinct trip row once, whenever its copies arrive (state keyed by the whole row)."""
-    return stream.dropDuplicates()
+def distinct_stream(stream: DataFrame, event_time: str | None = None,
+                    max_delay: str | None = None) -> DataFrame:
+    """Each distinct trip row once, whenever its copies arrive (state keyed by the whole row).
+
+    By default the state keeps every distinct row, which is exact for copies arriving at any
+    distance.  With ``event_time`` (a timestamp column) and ``max_delay`` (such as
+    ``"3 days"``), state older than the watermark is dropped; a copy arriving later than the
+    delay is then emitted again, so use this only when the feed guarantees the bound.
+    """
+    if event_time is None:
+        return stream.dropDuplicates()
+    return stream.withWatermark(event_time, max_delay).dropDuplicatesWithinWatermark()
 
 
 def _dropoff_day(stream: DataFrame) -> Column:

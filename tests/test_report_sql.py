@@ -26,6 +26,8 @@ CASES = [
     (Q.trips_outside_month, Q.TRIPS_OUTSIDE_MONTH_SQL),
     (Q.negative_duration_trips, Q.NEGATIVE_DURATION_TRIPS_SQL),
     (Q.cleaning_summary, Q.CLEANING_SUMMARY_SQL),
+    (Q.voided_twin_summary, Q.VOIDED_TWIN_SUMMARY_SQL),
+    (Q.trip_count_by_dropoff_borough, Q.TRIP_COUNT_BY_DROPOFF_BOROUGH_SQL),
 ]
 
 
