@@ -165,18 +165,43 @@ def integrate_and_load(integrated: DataFrame, lookup: DataFrame, sink: TableSink
 
 def trip_report(cleaned: DataFrame, exclude_boroughs: list[str] | None = None
                 ) -> dict[str, DataFrame]:
-    """The dashboard's numbers over cleaned trips, one small table each."""
-    borough = F.col("drop_off_neighborhood")
-    by_borough = R.mean_by(cleaned, {"drop_off_borough": borough}, R.abs_tip(), "avg_tip")
+    """The dashboard's numbers over cleaned trips, one small table each.
+
+    All sections come from one pass: a grouping-sets aggregate by drop-off borough, by drop-off
+    day, by passenger count and overall (one scan, one shuffle of partial aggregates).  The
+    small result is cached and each section is a slice of it.
+    """
+    rows = cleaned.select(
+        F.col("drop_off_neighborhood").alias("drop_off_borough"),
+        F.dayofmonth("lpep_dropoff_datetime").alias("day"),
+        R.imputed_passengers().alias("passenger_count"),
+        R.abs_tip().alias("tip"))
+    keys = ["drop_off_borough", "day", "passenger_count"]
+    stats = rows.groupingSets([["drop_off_borough"], ["day"], ["passenger_count"], []],
+                              *keys).agg(
+        F.grouping_id(*keys).alias("_set"),
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.coalesce(F.col("tip") > 0, F.lit(False))).alias("tipped"),
+        F.avg("tip").alias("avg_tip"),
+        F.avg("passenger_count").alias("mean_passengers")).cache()
+    # grouping_id has a 1 bit for every key a row is aggregated over.
+    overall = stats.where(F.col("_set") == 7)
+    by_borough = stats.where(F.col("_set") == 3)
+    by_day = stats.where((F.col("_set") == 5) & F.col("day").isNotNull())
+    by_passengers = stats.where((F.col("_set") == 6) & (F.col("passenger_count") < 7)
+                                & (F.col("tipped") > 0))
+    borough_tips = by_borough.select("drop_off_borough", "avg_tip")
     if exclude_boroughs:
-        by_borough = R.exclude_groups(by_borough, "drop_off_borough", exclude_boroughs)
+        borough_tips = R.exclude_groups(borough_tips, "drop_off_borough", exclude_boroughs)
     return {
-        "trip_count": R.trip_count(cleaned),
-        "global_means": R.global_means(cleaned),
-        "top_dropoff_borough": R.top_groups(R.count_by(cleaned, {"drop_off_borough": borough})),
-        "tip_rate_by_passengers": R.tip_rate_by_passengers(cleaned),
-        "avg_tip_by_borough": by_borough,
-        "avg_tip_by_day": R.avg_tip_by_dropoff_day(cleaned),
+        "trip_count": overall.select("trips"),
+        "global_means": overall.select("mean_passengers", F.col("avg_tip").alias("mean_tip")),
+        "top_dropoff_borough": R.top_groups(by_borough.select("drop_off_borough", "trips")),
+        "tip_rate_by_passengers": by_passengers.select(
+            "passenger_count",
+            (F.lit(100.0) * F.col("tipped") / F.col("trips")).alias("tip_rate")),
+        "avg_tip_by_borough": borough_tips,
+        "avg_tip_by_day": by_day.select("day", "avg_tip"),
     }
 
 

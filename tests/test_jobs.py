@@ -118,3 +118,22 @@ def test_codes_are_dense_and_in_code_point_order(spark, values):
     ordered = sorted(ordered, key=lambda s: s.encode("utf-8")) + ([None] if None in distinct else [])
     assert got == {v: i for i, v in enumerate(ordered)}
     assert sizes == {None: len(distinct)}
+
+
+def test_one_pass_report_equals_the_separate_reports(spark, data_root):
+    from tests.helpers import assert_same_rows, rows_of_spark
+    d = os.path.join(data_root, "odd")
+    report = jobs.trip_report(jobs.cleaned_outputs(spark, d)["trips"])
+    pairs = {
+        "trip_count": reports.trip_count,
+        "global_means": reports.global_trip_means,
+        "top_dropoff_borough": reports.top_dropoff_borough,
+        "tip_rate_by_passengers": reports.tip_rate_by_passengers,
+        "avg_tip_by_borough": reports.avg_tip_by_borough,
+        "avg_tip_by_day": reports.avg_tip_by_day,
+    }
+    for section, query in pairs.items():
+        want = query(spark, d)
+        got = report[section]
+        assert got.columns == want.columns, section
+        assert_same_rows(rows_of_spark(got), rows_of_spark(want))
