@@ -61,6 +61,12 @@ def mean_by(trips: DataFrame, keys: dict[str, Column], value: Column, name: str,
     return trips.groupBy(*[c.alias(n) for n, c in keys.items()]).agg(*aggs)
 
 
+def order_by_key(result: DataFrame, *keys: str) -> DataFrame:
+    """A small grouped result in ascending key order, missing keys last (code-point order for
+    text).  Sorting is for presentation; the rows themselves do not change."""
+    return result.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
 def top_groups(counts: DataFrame, count_col: str = "trips") -> DataFrame:
     """Every group whose count equals the largest count (all ties kept).
 

@@ -196,12 +196,14 @@ def trip_report(cleaned: DataFrame, exclude_boroughs: list[str] | None = None
     return {
         "trip_count": overall.select("trips"),
         "global_means": overall.select("mean_passengers", F.col("avg_tip").alias("mean_tip")),
-        "top_dropoff_borough": R.top_groups(by_borough.select("drop_off_borough", "trips")),
-        "tip_rate_by_passengers": by_passengers.select(
+        "top_dropoff_borough": R.order_by_key(
+            R.top_groups(by_borough.select("drop_off_borough", "trips")), "drop_off_borough"),
+        "tip_rate_by_passengers": R.order_by_key(by_passengers.select(
             "passenger_count",
             (F.lit(100.0) * F.col("tipped") / F.col("trips")).alias("tip_rate")),
-        "avg_tip_by_borough": borough_tips,
-        "avg_tip_by_day": by_day.select("day", "avg_tip"),
+            "passenger_count"),
+        "avg_tip_by_borough": R.order_by_key(borough_tips, "drop_off_borough"),
+        "avg_tip_by_day": R.order_by_key(by_day.select("day", "avg_tip"), "day"),
     }
 
 

@@ -93,7 +93,8 @@ def test_report(edge):
     means = rep["global_means"].first()
     assert means.mean_passengers == pytest.approx(13 / 6)
     assert means.mean_tip == pytest.approx(17 / 6)
-    assert sorted(r[0] for r in rep["top_dropoff_borough"].collect()) == ["Brooklyn", "Queens"]
+    assert [r[0] for r in rep["top_dropoff_borough"].collect()] == ["Brooklyn", "Queens"]
+    assert [r[0] for r in rep["avg_tip_by_day"].collect()] == [1, 5, 8, 11]
     assert [tuple(r) for r in rep["tip_rate_by_passengers"].collect()] == [(1.0, 75.0)]
     assert {r[0]: r[1] for r in rep["avg_tip_by_borough"].collect()} == pytest.approx(
         {"Brooklyn": 1.5, "EWR": 10.0, "Queens": 2.0, "Unknown": 0.0})
