@@ -52,7 +52,12 @@ def distinct_stream(stream: DataFrame, event_time: str | None = None,
     """
     if event_time is None:
         return stream.dropDuplicates()
-    return stream.withWatermark(event_time, max_delay).dropDuplicatesWithinWatermark()
+    # Watermarks need a zoned timestamp; it is derived from the wall-clock time, so it does not
+    # change which rows are equal, and is dropped again afterwards.
+    clock = wallclock(F.col(event_time), stream.schema[event_time].dataType)
+    marked = stream.withColumn("_event_time", clock.cast("timestamp"))
+    return (marked.withWatermark("_event_time", max_delay).dropDuplicatesWithinWatermark()
+            .drop("_event_time"))
 
 
 def _dropoff_day(stream: DataFrame) -> Column:

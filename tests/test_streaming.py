@@ -52,3 +52,17 @@ def test_running_count_resumes_without_double_counting(spark, data_root):
         drop_duplicate_rows(raw), {"drop_off_borough": F.substring_index("do_location", ",", 1)}
     ).collect()}
     assert got == want
+
+
+def test_bounded_delay_dedup_drops_copies_within_the_bound(spark):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("t", T.TimestampNTZType()), T.StructField("v", T.StringType())])
+    work = tempfile.mkdtemp(prefix="stream-bounded-")
+    src, out, ckpt = (os.path.join(work, n) for n in ("landing", "out", "checkpoint"))
+    rows = spark.createDataFrame([("2017-11-01 08:00:00", "a"), ("2017-11-01 08:00:00", "a"),
+                                  ("2017-11-01 09:00:00", "b")], "t string, v string")
+    rows.select(F.to_timestamp_ntz("t").alias("t"), "v").write.parquet(src)
+    stream = spark.readStream.schema(schema).parquet(src)
+    S.run_until_caught_up(lambda: S.append_to_files(
+        S.distinct_stream(stream, event_time="t", max_delay="1 day"), out, ckpt))
+    assert sorted(r.v for r in spark.read.parquet(out).collect()) == ["a", "b"]
