@@ -1,7 +1,8 @@
 """Encoding queries: fixed 0/1 flags, fitted label codes, reuse and checks of saved dictionaries.
 
 Dictionaries are fitted over the whole table.  Deduplication does not change the set of values,
-so fitting reads just the encoded columns of the stored distinct trips.
+so a dictionary alone is fitted from just the encoded columns of the raw table; queries that
+encode the distinct trips fit from the stored distinct trips they read anyway.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from fareline.operators import encoding as E
 from fareline.operators.joins import checked_broadcast
 from fareline.plans.common import DISTINCT_TRIPS_SQL, distinct_trips, table
 from fareline.sources.database import load_table
+from fareline.sources.trips import read_raw_trips
 
 CATEGORY_CODE_COLUMNS = {
     "rate_type": {"rate_type": "rate_type_code"},
@@ -115,7 +117,7 @@ APPLY_SAVED_LOOKUP_SQL = DISTINCT_TRIPS_SQL + SAVED_DICTIONARY_SQL + _category_j
 
 def lookup_code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values whose code differs between the saved dictionary and a fresh fit, or that one lacks."""
-    fresh, _ = E.fit_dictionary(distinct_trips(spark, data_dir))
+    fresh, _ = E.fit_dictionary(read_raw_trips(spark, data_dir))
     attrs = list(E.TRIP_DICTIONARY_SOURCES)
     saved = (saved_dictionary(spark, data_dir).where(F.col(E.ATTRIBUTE).isin(attrs))
              .groupBy(E.ATTRIBUTE, E.VALUE).agg(F.min(E.CODE).alias("saved_code"))
@@ -181,7 +183,7 @@ FROM a JOIN r USING (column_name) LEFT JOIN cc USING (column_name) LEFT JOIN cv
 
 def build_trip_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning job's encoding dictionary (fixed flag rows plus fitted attributes)."""
-    dictionary, _ = E.fit_dictionary(distinct_trips(spark, data_dir))
+    dictionary, _ = E.fit_dictionary(read_raw_trips(spark, data_dir))
     return E.lookup_table(spark, dictionary)
 
 
@@ -193,7 +195,7 @@ UNION ALL SELECT * FROM (VALUES ('store_and_fwd_flag', 'N', 0::BIGINT),
 
 
 def location_dictionary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
-    return E.fit_dictionary(distinct_trips(spark, data_dir),
+    return E.fit_dictionary(read_raw_trips(spark, data_dir),
                             {"location": E.TRIP_DICTIONARY_SOURCES["location"]})
 
 

@@ -9,12 +9,13 @@ from fareline.functions.columns import address_borough
 from fareline.operators import geocoding as G
 from fareline.operators.trips import with_times
 from fareline.plans.common import DISTINCT_TRIPS_SQL, distinct_trips, table
+from fareline.sources.trips import read_raw_trips
 from fareline.session import scratch_path
 
 
 def _inputs(spark: SparkSession, data_dir: str):
-    """Trips (their distinct rows carry the same addresses), the cache and the reply log."""
-    return (distinct_trips(spark, data_dir), table(spark, data_dir, "geo_cache"),
+    """The raw trips (only their two address columns are read), the cache and the reply log."""
+    return (read_raw_trips(spark, data_dir), table(spark, data_dir, "geo_cache"),
             table(spark, data_dir, "geocoder_replies"))
 
 
@@ -53,7 +54,7 @@ hits AS (
 
 def geocode_query_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known trip addresses (borough not ``Unknown``) with the geocoder query text."""
-    return G.known_addresses(distinct_trips(spark, data_dir)).select("city", "query")
+    return G.known_addresses(read_raw_trips(spark, data_dir)).select("city", "query")
 
 
 GEOCODE_QUERY_TEXT_SQL = GEOCODING_SQL + "SELECT city, query FROM known"

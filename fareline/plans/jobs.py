@@ -366,7 +366,8 @@ def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _integrated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     outputs = cleaned_outputs(spark, data_dir)
-    coords = coordinates_for(distinct_trips(spark, data_dir), table(spark, data_dir, "geo_cache"),
+    coords = coordinates_for(read_trips(spark, f"{data_dir.rstrip('/')}/green_trips.parquet"),
+                             table(spark, data_dir, "geo_cache"),
                              table(spark, data_dir, "geocoder_replies"))
     return integrate(outputs["trips"], outputs["lookup"], coords), outputs["lookup"]
 

@@ -315,9 +315,12 @@ def approx_tip_quantiles_by_borough(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_distinct_locations(spark: SparkSession, data_dir: str,
                               rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of the location vocabulary (non-missing places), one scan."""
-    trips = distinct_trips(spark, data_dir)
-    places = trips.select(F.explode(F.array("pu_location", "do_location")).alias("place"))
+    """HyperLogLog estimate of the location vocabulary (non-missing places).
+
+    One scan of the two address columns; map tasks merge their sketches before the shuffle.
+    """
+    raw = read_raw_trips(spark, data_dir)
+    places = raw.select(F.explode(F.array("pu_location", "do_location")).alias("place"))
     return places.agg(F.approx_count_distinct("place", rsd).cast("bigint")
                       .alias("approx_locations"))
 
