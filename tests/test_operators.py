@@ -1,11 +1,9 @@
 """Unit tests of operators on small frames built in the tests, odd rows included."""
 
-import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from fareline.functions.columns import duration_seconds, geocode_query, reply_hit, week_of_month
 from fareline.operators import encoding as E
