@@ -24,7 +24,7 @@ def _keep(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
     result = build(S.read_trip_stream(spark, _source(data_dir)))
     S.run_until_caught_up(lambda: S.keep_current(result, f"{folder}/result",
                                                  f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/result")
+    return S.read_current(spark, f"{folder}/result")
 
 
 def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,14 +17,14 @@ SUCCESS_MARKER = "_SUCCESS"
 WALLCLOCK_WRITE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -53,7 +53,7 @@ def write_outputs(outputs: Mapping[str, DataFrame], folder: str, fmt: str = "par
 def source_key(spark: SparkSession, path: str) -> str:
     """A short key naming ``path`` and its current size and modification time, so that outputs
     derived from it are rebuilt when the input changes."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     status = fs.getFileStatus(p)
     text = f"{path.rstrip('/')}|{status.getLen()}|{status.getModificationTime()}"
     return hashlib.sha1(text.encode()).hexdigest()[:16]
@@ -84,11 +84,11 @@ def materialize_once(spark: SparkSession, folder: str, names: list[str],
             raise ValueError(f"build produced no {sorted(missing)}")
         staging = f"{folder}.staging-{uuid.uuid4().hex[:12]}"
         write_outputs({n: outputs[n] for n in names}, staging, fmt)
-        fs, dst = _fs_path(spark, folder)
+        fs, dst = fs_path(spark, folder)
         parent = dst.getParent()
         if parent is not None and not fs.exists(parent):
             fs.mkdirs(parent)
-        _, src = _fs_path(spark, staging)
+        _, src = fs_path(spark, staging)
         if fs.exists(dst) or not fs.rename(src, dst):
             target = folder if complete(folder) else staging
     return {n: spark.read.format(fmt).load(f"{target}/{n}") for n in names}

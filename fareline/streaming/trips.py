@@ -20,13 +20,13 @@ from fareline.operators import encoding as E
 from fareline.operators import reports as R
 from fareline.operators.trips import add_features, clean_measures
 from fareline.functions.columns import address_borough
-from fareline.sources.files import _fs_path
+from fareline.sources.files import fs_path, is_complete
 from fareline.sources.trips import DROPOFF, RAW_TRIP_SCHEMA, conform, nan_to_null, wallclock
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A folder is streamed as is; a single file is turned into a glob matching only itself."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path
@@ -120,11 +120,13 @@ def append_to_files(stream: DataFrame, path: str, checkpoint: str, available_now
 def keep_current(result: DataFrame, path: str, checkpoint: str, available_now: bool = True):
     """Keep a running aggregate's complete result in a file table.
 
-    Every micro-batch replaces the table with the complete result; a re-run of a batch after a
-    failure writes the same result again, so the table never counts a row twice.
+    Every micro-batch writes the complete result into its own folder ``<path>/batch=<id>``.
+    A batch that Spark replays after a failure finds its folder committed and writes nothing,
+    so no row is counted twice and no earlier output is removed; :func:`read_current` reads the
+    newest committed batch.
     """
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("ignore").parquet(f"{path.rstrip('/')}/batch={batch_id}")
 
     writer = (result.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -132,6 +134,21 @@ def keep_current(result: DataFrame, path: str, checkpoint: str, available_now: b
     return writer.start()
 
 
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The newest committed result that :func:`keep_current` wrote under ``path``."""
+    fs, root = fs_path(spark, path)
+    batches = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            folder = f"{path.rstrip('/')}/{name}"
+            if is_complete(spark, folder):
+                batches.append((int(name.split("=", 1)[1]), folder))
+    if not batches:
+        raise FileNotFoundError(f"no committed result under {path}")
+    return spark.read.parquet(max(batches)[1])
+
+
 def run_until_caught_up(start: Callable[[], object]) -> None:
     """Start a streaming query (built with an available-now trigger) and wait for it."""
     query = start()

@@ -47,7 +47,7 @@ def test_running_count_resumes_without_double_counting(spark, data_root):
         part.write.parquet(src, mode="append")
         result = S.trip_count_by_dropoff_borough(S.read_trip_stream(spark, src, max_files_per_trigger=1))
         S.run_until_caught_up(lambda: S.keep_current(result, out, ckpt))
-    got = {r[0]: r[1] for r in spark.read.parquet(out).collect()}
+    got = {r[0]: r[1] for r in S.read_current(spark, out).collect()}
     want = {r[0]: r[1] for r in R.count_by(
         drop_duplicate_rows(raw), {"drop_off_borough": F.substring_index("do_location", ",", 1)}
     ).collect()}
