@@ -227,3 +227,32 @@ def voided_twin_summary(trips: DataFrame, sign_column: str = "total_amount") ->
         .alias("matched_voided_rows"),
         F.sum(F.when(F.col("_voided") > 0, F.col("_kept")).otherwise(0)).cast("bigint")
         .alias("voided_trips"))
+
+
+# Charges that make up a trip's total amount.
+FARE_COMPONENTS = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+                   "improvement_surcharge", "ehail_fee", "congestion_surcharge")
+
+
+def fare_total_mismatches(trips: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per payment type: trips, trips whose total differs from the sum of its charges by more
+    than ``tolerance`` dollars (missing charges count as zero), and trips with no total."""
+    parts = [F.coalesce(F.col(c), F.lit(0.0)) for c in FARE_COMPONENTS if c in trips.columns]
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    gap = F.abs(F.col("total_amount") - total)
+    return trips.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(gap > tolerance).alias("mismatched_trips"),
+        F.count_if(F.col("total_amount").isNull()).alias("missing_totals"))
+
+
+def hourly_tip_profile(trips: DataFrame, pickup: str = PICKUP) -> DataFrame:
+    """Trips, tipped share and mean tip per hour of day of the pickup (missing pickups left out)."""
+    t = _time(trips, pickup)
+    return (trips.where(t.isNotNull()).groupBy(F.hour(t).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 (F.lit(100.0) * F.count_if(F.coalesce(abs_tip() > 0, F.lit(False)))
+                  / F.count(F.lit(1))).alias("tip_rate"),
+                 F.avg(abs_tip()).alias("avg_tip")))

@@ -348,3 +348,30 @@ SELECT sum(voided)::BIGINT AS voided_rows,
        sum(CASE WHEN kept > 0 THEN voided ELSE 0 END)::BIGINT AS matched_voided_rows,
        sum(CASE WHEN voided > 0 THEN kept ELSE 0 END)::BIGINT AS voided_trips
 FROM g"""
+
+
+def fare_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trips per payment type whose total is not the sum of their charges."""
+    return R.fare_total_mismatches(distinct_trips(spark, data_dir))
+
+
+FARE_TOTAL_MISMATCHES_SQL = DISTINCT_TRIPS_SQL + """
+SELECT payment_type, count(*)::BIGINT AS trips,
+  (count(*) FILTER (WHERE abs(total_amount - (coalesce(fare_amount, 0) + coalesce(extra, 0)
+     + coalesce(mta_tax, 0) + coalesce(tip_amount, 0) + coalesce(tolls_amount, 0)
+     + coalesce(improvement_surcharge, 0) + coalesce(ehail_fee, 0)
+     + coalesce(congestion_surcharge, 0))) > 0.01))::BIGINT AS mismatched_trips,
+  (count(*) FILTER (WHERE total_amount IS NULL))::BIGINT AS missing_totals
+FROM trips GROUP BY 1"""
+
+
+def hourly_tip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, percent tipped and mean tip per pickup hour of day."""
+    return R.hourly_tip_profile(distinct_trips(spark, data_dir))
+
+
+HOURLY_TIP_PROFILE_SQL = DISTINCT_TRIPS_SQL + """
+SELECT hour(pickup_ts)::INTEGER AS hour, count(*)::BIGINT AS trips,
+       (100.0::DOUBLE * count(*) FILTER (WHERE abs(tip_amount) > 0) / count(*))::DOUBLE AS tip_rate,
+       avg(abs(tip_amount))::DOUBLE AS avg_tip
+FROM timed WHERE pickup_ts IS NOT NULL GROUP BY 1"""

@@ -27,6 +27,8 @@ CASES = [
     (Q.negative_duration_trips, Q.NEGATIVE_DURATION_TRIPS_SQL),
     (Q.cleaning_summary, Q.CLEANING_SUMMARY_SQL),
     (Q.voided_twin_summary, Q.VOIDED_TWIN_SUMMARY_SQL),
+    (Q.fare_total_mismatches, Q.FARE_TOTAL_MISMATCHES_SQL),
+    (Q.hourly_tip_profile, Q.HOURLY_TIP_PROFILE_SQL),
     (Q.trip_count_by_dropoff_borough, Q.TRIP_COUNT_BY_DROPOFF_BOROUGH_SQL),
 ]
 
