@@ -3,8 +3,12 @@
 * :func:`clean_trips`  -- raw trips to deduplicated, absolute, imputed, feature-enriched and
   encoded trips, plus the encoding lookup that decodes them;
 * :func:`coordinates_for` -- coordinates for the trip addresses (cache, then geocoder log);
+  :func:`refresh_geo_cache` fills the cache from a live geocoder;
 * :func:`integrate`    -- cleaned trips with decoded addresses and both ends' coordinates;
 * :func:`trip_report`  -- the dashboard's numbers as result tables.
+
+:func:`cleaned_outputs` stores the cleaning job's two outputs once per input; the integration
+job and the report read them from there, as the original task chain reads the cleaned file.
 """
 
 from __future__ import annotations

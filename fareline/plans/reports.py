@@ -1,7 +1,8 @@
-"""The dashboard's numbers and related trip reports as named queries.
+"""The dashboard's numbers, related trip reports and data-quality checks as named queries.
 
-Each query deduplicates the raw trips (whole-row distinct, NaN as missing) and aggregates them;
-the ``*_SQL`` constants state the same results in DuckDB SQL over the raw tables.
+Each query aggregates the distinct trips (whole-row distinct, NaN as missing), which are stored
+once per input and read column-pruned; the ``*_SQL`` constants state the same results in DuckDB
+SQL over the raw tables.
 """
 
 from __future__ import annotations
