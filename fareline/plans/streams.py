@@ -8,10 +8,11 @@ the same name, since deduplication state spans all micro-batches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareline.operators import encoding as E
 from fareline.session import scratch_path
-from fareline.plans.common import distinct_trips
+from fareline.sources.trips import read_raw_trips
 from fareline.streaming import trips as S
 
 
@@ -54,9 +55,10 @@ def stream_clean_trips_to_table(spark: SparkSession, data_dir: str) -> DataFrame
     The dictionary and the vendor columns are fixed before the stream starts (fitted on the
     table as it stands), so the table's schema and codes never shift mid-stream.
     """
-    trips = distinct_trips(spark, data_dir)
-    dictionary, sizes = E.fit_dictionary(trips)
-    vendors = E.category_values(trips, "vendor", 1000)
+    raw = read_raw_trips(spark, data_dir)
+    dictionary, sizes = E.fit_dictionary(raw, {**E.TRIP_DICTIONARY_SOURCES, "vendor": ("vendor",)})
+    vendors = E.dictionary_values(dictionary, sizes, "vendor", 1000)
+    dictionary = dictionary.where(F.col(E.ATTRIBUTE) != "vendor")
     folder = scratch_path(spark, "stream-clean")
     cleaned = S.clean_stream(S.read_trip_stream(spark, _source(data_dir)), dictionary, sizes,
                              vendors)
