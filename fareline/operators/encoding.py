@@ -153,11 +153,21 @@ def fixed_code(col: Column | str, mapping: Mapping[str, int],
     return code
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence], columns: Mapping[str, str]
+                 ) -> DataFrame:
+    """A small table of literal rows built from JVM expressions (no Python worker reads it).
+
+    ``columns`` maps each column name to its Spark SQL type.
+    """
+    structs = [F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, columns.items())])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def mapping_rows(spark: SparkSession, attribute: str, mapping: Mapping[str, int]) -> DataFrame:
     """Lookup rows ``(attribute, value, code)`` for a fixed mapping."""
-    return spark.createDataFrame(
-        [(attribute, k, int(v)) for k, v in mapping.items()],
-        f"{ATTRIBUTE} string, {VALUE} string, {CODE} long")
+    return literal_rows(spark, [(attribute, k, int(v)) for k, v in mapping.items()],
+                        {ATTRIBUTE: "string", VALUE: "string", CODE: "bigint"})
 
 
 def lookup_table(spark: SparkSession, fitted: DataFrame) -> DataFrame:

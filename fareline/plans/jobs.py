@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fareline.operators import encoding as E
 from fareline.operators import geocoding as G
@@ -318,11 +317,8 @@ def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw_names = table(spark, data_dir, "green_trips").columns
     norm = normalized_names(raw_names)
-    return spark.createDataFrame(
-        [(i + 1, r, n) for i, (r, n) in enumerate(zip(raw_names, norm))],
-        T.StructType([T.StructField("position", T.IntegerType()),
-                      T.StructField("raw_name", T.StringType()),
-                      T.StructField("normalized_name", T.StringType())]))
+    return E.literal_rows(spark, [(i + 1, r, n) for i, (r, n) in enumerate(zip(raw_names, norm))],
+                          {"position": "int", "raw_name": "string", "normalized_name": "string"})
 
 
 NORMALIZE_COLUMN_NAMES_SQL = """

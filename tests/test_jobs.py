@@ -63,8 +63,11 @@ def test_cleaning_plan_is_native_and_broadcasts_dimensions(spark, data_root):
     trips = distinct_trips(spark, d)
     cleaned, _ = jobs.clean_trips(trips, deduplicated=True)
     plan = _plan(cleaned)
-    for python_node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
+    _, lookup = jobs.clean_trips(trips, deduplicated=True)
+    for python_node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas",
+                        "ExistingRDD"):
         assert python_node not in plan
+        assert python_node not in _plan(lookup)
     assert "SortMergeJoin" not in plan
     trip_side = _outside_broadcasts(plan)
     assert sum("BroadcastHashJoin" in line for line in trip_side) == 4
