@@ -1,6 +1,8 @@
 """Command line: run a job or a named query over a data folder.
 
     python -m fareline clean     DATA_DIR            # store cleaned trips + lookup, print where
+    python -m fareline clean-file INPUT OUTPUT [--input-format csv] [--output-format csv]
+                                                     # clean one raw file into OUTPUT/{trips,lookup}
     python -m fareline report    DATA_DIR            # print the dashboard's numbers
     python -m fareline integrate DATA_DIR            # integrate and load trips and lookup
     python -m fareline query NAME DATA_DIR [--out PATH]   # any named query; show or write it
@@ -38,6 +40,11 @@ def main(argv: list[str] | None = None) -> None:
     for command in ("clean", "report", "integrate"):
         p = sub.add_parser(command)
         p.add_argument("data_dir")
+    f = sub.add_parser("clean-file")
+    f.add_argument("input")
+    f.add_argument("output")
+    f.add_argument("--input-format", default="parquet", choices=["parquet", "csv"])
+    f.add_argument("--output-format", default="parquet", choices=["parquet", "csv"])
     q = sub.add_parser("query")
     q.add_argument("name")
     q.add_argument("data_dir")
@@ -48,6 +55,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "clean":
         jobs.cleaned_outputs(spark, args.data_dir)
         print(f"cleaned trips and lookup stored under {checkpoint_dir(spark)}")
+    elif args.command == "clean-file":
+        out = jobs.clean_once(spark, args.input, args.output, fmt=args.output_format,
+                              input_format=args.input_format)
+        print(f"{out['trips'].count()} cleaned trips in {args.output}")
     elif args.command == "report":
         jobs.trip_report_query(spark, args.data_dir).show(200, truncate=False)
     elif args.command == "integrate":

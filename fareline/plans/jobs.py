@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareline.operators import encoding as E
 from fareline.operators import geocoding as G
@@ -28,7 +29,7 @@ from fareline.session import checkpoint_dir, scratch_path
 from fareline.sources.database import TableSink, load_parquet_table as load_parquet
 from fareline.sources.database import load_table, session_sink
 from fareline.sources.files import materialize_once, source_key, write_outputs
-from fareline.sources.trips import ingest_trips, normalized_names, read_trips
+from fareline.sources.trips import RAW_TRIP_SCHEMA, ingest_trips, normalized_names, read_trips
 
 # Database tables the integration job fills.
 TRIPS_TABLE = "M4_green_taxis_11_2017"
@@ -99,11 +100,18 @@ def small_output(lookup: DataFrame, rows: int | None = None,
     return lookup.coalesce(1) if n <= max_rows else lookup
 
 
-def clean_once(spark: SparkSession, raw_path: str, folder: str, fmt: str = "parquet"
+def clean_once(spark: SparkSession, raw_path: str, folder: str, fmt: str = "parquet",
+               input_format: str = "parquet", schema: T.StructType = RAW_TRIP_SCHEMA
                ) -> dict[str, DataFrame]:
-    """Restartable cleaning: reuse ``folder`` if both outputs are complete, else rebuild both."""
+    """Restartable cleaning of one raw trip file or folder into ``folder``.
+
+    Reuses ``folder`` when its trips and lookup are both complete, else rebuilds both.  The raw
+    input may be Parquet or CSV (``input_format``) following ``schema``; the outputs are
+    written as ``fmt``.
+    """
     def build():
-        cleaned, lookup = clean_trips(read_trips(spark, raw_path))
+        raw = read_trips(spark, raw_path, fmt=input_format, schema=schema)
+        cleaned, lookup = clean_trips(raw)
         return {"trips": cleaned, "lookup": lookup}
     return materialize_once(spark, folder, CLEANED_OUTPUTS, build, fmt)
 

@@ -91,4 +91,11 @@ def materialize_once(spark: SparkSession, folder: str, names: list[str],
         _, src = fs_path(spark, staging)
         if fs.exists(dst) or not fs.rename(src, dst):
             target = folder if complete(folder) else staging
-    return {n: spark.read.format(fmt).load(f"{target}/{n}") for n in names}
+    return {n: read_output(spark, f"{target}/{n}", fmt) for n in names}
+
+
+def read_output(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read an output written by :func:`write_outputs` (CSV columns come back as text)."""
+    if fmt == "csv":
+        return spark.read.option("header", True).option("escape", '"').csv(path)
+    return spark.read.format(fmt).load(path)

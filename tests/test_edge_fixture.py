@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import types as T
 
-from fareline.plans.jobs import clean_trips, trip_report
+from fareline.plans.jobs import clean_once, clean_trips, trip_report
 from fareline.sources.trips import read_trips
 
 # Made-up trips for the test: exact repeats, a sign-flipped twin, missing values, a repeated
@@ -102,3 +102,19 @@ def test_report(edge):
         {1: 4 / 3, 5: 10.0, 8: 0.0, 11: 3.0})
     no_ewr = trip_report(cleaned, exclude_boroughs=["EWR"])["avg_tip_by_borough"]
     assert sorted(r[0] for r in no_ewr.collect()) == ["Brooklyn", "Queens", "Unknown"]
+
+
+def test_clean_a_csv_file_into_csv_outputs_once(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "edge-once.csv")
+    with open(src, "w") as f:
+        f.write(EDGE_CSV)
+    out = os.path.join(scratch_dir, "edge-once-out")
+    first = clean_once(spark, src, out, fmt="csv", input_format="csv", schema=EDGE_SCHEMA)
+    assert first["trips"].count() == 6 and first["lookup"].count() == 18
+    trips_dir = os.path.join(out, "trips")
+    part = next(n for n in sorted(os.listdir(trips_dir)) if n.endswith(".csv"))
+    with open(os.path.join(trips_dir, part)) as f:
+        assert f.readline().startswith("lpep_pickup_datetime,lpep_dropoff_datetime,")
+    before = sorted(os.listdir(trips_dir))
+    again = clean_once(spark, src, out, fmt="csv", input_format="csv", schema=EDGE_SCHEMA)
+    assert sorted(os.listdir(trips_dir)) == before and again["trips"].count() == 6
