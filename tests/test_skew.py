@@ -48,3 +48,17 @@ def test_distributed_numbering_on_trip_data(spark, data_root):
     dist, dist_sizes = E.fit_dictionary(raw, local_limit=0)
     assert local_sizes == dist_sizes
     assert local.exceptAll(dist).count() == 0 and dist.exceptAll(local).count() == 0
+
+
+def test_dimension_joins_without_broadcast_give_the_same_rows(spark, data_root):
+    raw = read_trips(spark, os.path.join(data_root, "odd", "green_trips.parquet"))
+    trips = drop_duplicate_rows(raw)
+    dictionary, sizes = E.fit_dictionary(raw)
+    columns = {"pu_location": "pu_code", "do_location": "do_code"}
+    small = E.apply_dictionary(trips, dictionary, "location", columns, rows=sizes["location"])
+    large = E.apply_dictionary(trips, dictionary, "location", columns, rows=sizes["location"],
+                               limit=0)
+    assert "broadcast" not in large._jdf.queryExecution().optimizedPlan().toString().lower()
+    cols = ["pu_location", "pu_code", "do_location", "do_code"]
+    assert small.select(*cols).exceptAll(large.select(*cols)).count() == 0
+    assert large.count() == trips.count()
