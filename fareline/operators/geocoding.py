@@ -10,6 +10,7 @@ shared, and a task that Spark re-runs never sends a second request for a logged
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
 
@@ -173,12 +174,15 @@ def is_hit(reply: str | None) -> bool:
 
 
 def fetch_replies(misses: DataFrame, provider: Callable[[str], str | None],
-                  max_attempts: int = MAX_ATTEMPTS, partitions: int | None = None) -> DataFrame:
+                  max_attempts: int = MAX_ATTEMPTS, partitions: int | None = None,
+                  backoff_seconds: float = 0.0) -> DataFrame:
     """Ask ``provider`` for each distinct query of ``misses``, retrying up to ``max_attempts``.
 
     Returns one log row per request.  A provider error is logged as a missing reply and never
-    fails the job.  ``partitions`` bounds the number of concurrent callers.  The result should be
-    written once and read back before use, since Spark may re-run tasks.
+    fails the job.  ``partitions`` bounds the number of concurrent callers; after a reply without
+    a hit a task waits ``backoff_seconds`` times 1, 2, 4, ... before the next attempt, so a
+    rate-limited geocoder is not hammered.  The result should be written once and read back
+    before use, since Spark may re-run tasks.
     """
     queries = misses.select("query").distinct()
     if partitions:
@@ -196,6 +200,8 @@ def fetch_replies(misses: DataFrame, provider: Callable[[str], str | None],
                     rows.append((query, attempt, datetime.now(timezone.utc), reply))
                     if is_hit(reply):
                         break
+                    if backoff_seconds and attempt < max_attempts:
+                        time.sleep(backoff_seconds * 2 ** (attempt - 1))
             yield pd.DataFrame(rows, columns=["query", "attempt", "requested_at", "reply"])
 
     return queries.mapInPandas(run, GEOCODER_REPLIES_SCHEMA).withColumn(

@@ -124,8 +124,8 @@ def coordinates_for(trips: DataFrame, cache: DataFrame, replies: DataFrame,
 
 def refresh_geo_cache(spark: SparkSession, trips: DataFrame, cache: DataFrame,
                       provider, log_path: str, cache_path: str,
-                      max_attempts: int = G.MAX_ATTEMPTS, partitions: int | None = None
-                      ) -> DataFrame:
+                      max_attempts: int = G.MAX_ATTEMPTS, partitions: int | None = None,
+                      backoff_seconds: float = 0.0) -> DataFrame:
     """Geocode the known addresses the cache lacks with a live ``provider`` and save the result.
 
     Only cache misses are sent.  Each request is logged; the log is written once to
@@ -135,7 +135,8 @@ def refresh_geo_cache(spark: SparkSession, trips: DataFrame, cache: DataFrame,
     With a warm cache the provider is never called.
     """
     misses = G.cache_misses(G.known_addresses(trips), cache)
-    G.fetch_replies(misses, provider, max_attempts, partitions).write.parquet(log_path)
+    G.fetch_replies(misses, provider, max_attempts, partitions,
+                    backoff_seconds).write.parquet(log_path)
     replies = spark.read.parquet(log_path)
     merged = G.merge_cache(cache, misses.select("city", "query"), replies, max_attempts)
     merged.write.parquet(cache_path)

@@ -49,7 +49,8 @@ def test_failing_geocoder_terminates_with_missing_coordinates(spark, scratch_dir
     trips = spark.createDataFrame([("Bronx,A", "Bronx,B")], "pu_location string, do_location string")
     cache = spark.createDataFrame([], "city string, longitude double, latitude double")
     out = jobs.refresh_geo_cache(spark, trips, cache, broken, os.path.join(scratch_dir, "log3"),
-                                 os.path.join(scratch_dir, "cache3"), max_attempts=2)
+                                 os.path.join(scratch_dir, "cache3"), max_attempts=2,
+                                 backoff_seconds=0.01)
     assert out.count() == 0
     assert spark.read.parquet(os.path.join(scratch_dir, "log3")).count() == 4
 
