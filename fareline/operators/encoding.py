@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast
+from fareline.session import checkpoint_dir
 
 ATTRIBUTE = "column_name"
 VALUE = "original_value"
@@ -73,6 +74,7 @@ def number_values(values: DataFrame, group: str | None = ATTRIBUTE, value: str =
 
 
 def _distributed_numbering(values: DataFrame, g: str, value: str, code: str) -> DataFrame:
+    checkpoint_dir(values.sparkSession)
     ordered = (values.repartitionByRange(F.col(g), F.col(value).asc_nulls_last())
                .sortWithinPartitions(F.col(g), F.col(value).asc_nulls_last())
                .withColumn("_pid", F.spark_partition_id())
