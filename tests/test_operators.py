@@ -178,3 +178,26 @@ def test_drop_unknown_column_fails(spark):
     from fareline.operators.cleaning import drop_columns
     with pytest.raises(ValueError):
         drop_columns(spark.range(1), ["nope"])
+
+
+def test_catalog_sink_creates_a_table_once(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS fareline_sink_test")
+    sink = TableSink(catalog_database="fareline_sink_test")
+    load_table(spark.range(4), "trips_once", sink)
+    load_table(spark.range(9), "trips_once", sink)
+    assert sink.read(spark, "trips_once").count() == 4
+
+
+def test_jdbc_sink_quotes_the_table_and_passes_options(spark, monkeypatch):
+    calls = []
+
+    def fake_jdbc(self, url, table, mode=None, properties=None):
+        calls.append((url, table, mode, dict(properties)))
+
+    monkeypatch.setattr("pyspark.sql.readwriter.DataFrameWriter.jdbc", fake_jdbc)
+    # Made-up connection settings for the test; nothing connects to them.
+    sink = TableSink(url="jdbc:postgresql://db.example/trips", properties={"user": "etl"},
+                     batch_size=500, max_connections=4)
+    load_table(spark.range(1), "M4_green_taxis_11_2017", sink)
+    assert calls == [("jdbc:postgresql://db.example/trips", '"M4_green_taxis_11_2017"', "ignore",
+                      {"user": "etl", "batchsize": "500", "numPartitions": "4"})]
