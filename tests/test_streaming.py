@@ -66,3 +66,23 @@ def test_bounded_delay_dedup_drops_copies_within_the_bound(spark):
     S.run_until_caught_up(lambda: S.append_to_files(
         S.distinct_stream(stream, event_time="t", max_delay="1 day"), out, ckpt))
     assert sorted(r.v for r in spark.read.parquet(out).collect()) == ["a", "b"]
+
+
+def test_streaming_cleaner_resumes_without_repeating_rows(spark, data_root):
+    from fareline.operators import encoding as E
+    from fareline.plans.jobs import clean_trips
+    raw, first, second = _landing(spark, data_root)
+    work = tempfile.mkdtemp(prefix="stream-clean-")
+    src, out, ckpt = (os.path.join(work, n) for n in ("landing", "out", "checkpoint"))
+    sources = {**E.TRIP_DICTIONARY_SOURCES, "vendor": ("vendor",)}
+    dictionary, sizes = E.fit_dictionary(raw, sources)
+    vendors = E.dictionary_values(dictionary, sizes, "vendor", 1000)
+    dictionary = dictionary.where(F.col(E.ATTRIBUTE) != "vendor")
+    for part in (first, second):
+        part.write.parquet(src, mode="append")
+        cleaned = S.clean_stream(S.read_trip_stream(spark, src), dictionary, sizes, vendors)
+        S.run_until_caught_up(lambda: S.append_to_files(cleaned, out, ckpt))
+    got = spark.read.parquet(out)
+    want, _ = clean_trips(raw)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
