@@ -13,7 +13,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareline.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast
+from fareline.operators.joins import (
+    BROADCAST_ROW_LIMIT,
+    checked_broadcast,
+    dimension_join,
+    dimension_rows,
+)
 from fareline.session import checkpoint_dir
 
 ATTRIBUTE = "column_name"
@@ -123,15 +128,14 @@ def apply_dictionary(df: DataFrame, dictionary: DataFrame, attribute: str,
     A value matches the dictionary row with identical text, NULL matches the NULL class, and a
     value without a match gets a NULL code.  The attribute's codes are broadcast when their row
     count is within ``limit`` (counted here unless ``rows`` is given), so the trips are not
-    shuffled; otherwise the planner's shuffle join with skew splitting is used.
+    shuffled; otherwise the join is salted so that a hot value spreads over many tasks.
     """
-    codes = attribute_codes(dictionary, attribute, dedupe)
-    codes = checked_broadcast(codes, rows, limit)
+    codes, n = dimension_rows(attribute_codes(dictionary, attribute, dedupe), rows)
     out = df
     for i, (source, target) in enumerate(columns.items()):
         v, c = f"_v{i}", f"_c{i}"
         d = codes.select(F.col(VALUE).alias(v), F.col(CODE).alias(c))
-        out = out.join(d, F.col(f"`{source}`").eqNullSafe(F.col(v)), "left").drop(v)
+        out = dimension_join(out, d, source, v, rows=n, limit=limit, null_safe=True)
         if target == source:
             out = out.drop(source)
         out = out.withColumnRenamed(c, target)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.functions.columns import address_borough, geocode_query, reply_hit
-from fareline.operators.joins import checked_broadcast
+from fareline.operators.joins import dimension_join, dimension_rows
 from fareline.sources.trips import GEOCODER_REPLIES_SCHEMA
 
 # Boroughs whose addresses are never sent to the geocoder.
@@ -119,17 +119,17 @@ def attach_coordinates(trips: DataFrame, coords: DataFrame, rows: int | None = N
     """Add ``<end>_location_address`` and ``<end>_longitude/_latitude`` for each trip end.
 
     ``coords`` must be unique on ``city``; it is broadcast after a size check, so the trips are
-    joined where they lie (no shuffle of trips).  A missing or unmatched address gets NULLs.
+    joined where they lie (no shuffle of trips), or joined with salting beyond the limit.  A
+    missing or unmatched address gets NULLs.
     """
     ends = ends or {"pu": "pu_location", "do": "do_location"}
-    dim = checked_broadcast(coords.select("city", "longitude", "latitude"), rows)
+    dim, n = dimension_rows(coords.select("city", "longitude", "latitude"), rows)
     out = trips
     for end, column in ends.items():
         d = dim.select(F.col("city").alias(f"_{end}_city"),
                        F.col("longitude").alias(f"{end}_longitude"),
                        F.col("latitude").alias(f"{end}_latitude"))
-        out = (out.join(d, F.col(f"`{column}`") == F.col(f"_{end}_city"), "left")
-               .drop(f"_{end}_city")
+        out = (dimension_join(out, d, column, f"_{end}_city", rows=n)
                .withColumn(f"{end}_location_address", F.col(f"`{column}`")))
     return out
 

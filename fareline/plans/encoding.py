@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators import encoding as E
-from fareline.operators.joins import checked_broadcast
+from fareline.operators.joins import dimension_join, dimension_rows
 from fareline.plans.common import DISTINCT_TRIPS_SQL, distinct_trips, table
 from fareline.sources.database import load_table
 from fareline.sources.trips import read_raw_trips
@@ -229,14 +229,13 @@ def decode_trip_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_locations(coded: DataFrame, dictionary: DataFrame, rows: int | None = None) -> DataFrame:
     """Add ``pu_location_address`` and ``do_location_address`` from the location codes."""
-    names = checked_broadcast(
+    names, n = dimension_rows(
         dictionary.where(F.col(E.ATTRIBUTE) == "location").select(E.CODE, E.VALUE), rows)
     out = coded
     for end in ("pu", "do"):
         d = names.select(F.col(E.CODE).alias(f"_{end}_code"),
                          F.col(E.VALUE).alias(f"{end}_location_address"))
-        out = out.join(d, F.col(f"{end}_location_code") == F.col(f"_{end}_code"), "left").drop(
-            f"_{end}_code")
+        out = dimension_join(out, d, f"{end}_location_code", f"_{end}_code", rows=n)
     return out
 
 

@@ -21,7 +21,7 @@ from fareline.operators import encoding as E
 from fareline.operators import geocoding as G
 from fareline.operators import reports as R
 from fareline.operators.cleaning import drop_duplicate_rows
-from fareline.operators.joins import checked_broadcast
+from fareline.operators.joins import dimension_join, dimension_rows
 from fareline.operators.trips import add_features, clean_measures, with_times
 from fareline.plans.common import DISTINCT_TRIPS_SQL, distinct_trips, table
 from fareline.plans.encoding import decode_locations
@@ -147,21 +147,20 @@ def integrate(cleaned: DataFrame, lookup: DataFrame, coords: DataFrame) -> DataF
     """Cleaned trips with decoded ``*_location_address`` and both ends' coordinates.
 
     Location codes are decoded through the location rows of the lookup only, so no trip
-    multiplies; both dimensions are broadcast after a size check.
+    multiplies; both dimensions are broadcast after a size check (salted joins beyond it).
     """
     locations = lookup.where(F.col(E.ATTRIBUTE) == "location")
     decoded = decode_locations(cleaned.withColumnsRenamed(
         {"pu_location": "pu_location_code", "do_location": "do_location_code"}), locations)
     decoded = decoded.withColumnsRenamed(
         {"pu_location_code": "pu_location", "do_location_code": "do_location"})
-    dim = checked_broadcast(coords.select("city", "longitude", "latitude"))
+    dim, n = dimension_rows(coords.select("city", "longitude", "latitude"))
     out = decoded
     for end in ("do", "pu"):
         d = dim.select(F.col("city").alias(f"_{end}_city"),
                        F.col("longitude").alias(f"{end}_longitude"),
                        F.col("latitude").alias(f"{end}_latitude"))
-        out = out.join(d, F.col(f"{end}_location_address") == F.col(f"_{end}_city"),
-                       "left").drop(f"_{end}_city")
+        out = dimension_join(out, d, f"{end}_location_address", f"_{end}_city", rows=n)
     return out.select(*[F.col(f"`{c}`") for c in cleaned.columns],
                       "do_location_address", "pu_location_address", "do_longitude",
                       "do_latitude", "pu_longitude", "pu_latitude")

@@ -58,7 +58,22 @@ def test_dimension_joins_without_broadcast_give_the_same_rows(spark, data_root):
     small = E.apply_dictionary(trips, dictionary, "location", columns, rows=sizes["location"])
     large = E.apply_dictionary(trips, dictionary, "location", columns, rows=sizes["location"],
                                limit=0)
-    assert "broadcast" not in large._jdf.queryExecution().optimizedPlan().toString().lower()
+    plan = large._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "broadcast" not in plan and "xxhash64" in plan and "explode(" in plan
     cols = ["pu_location", "pu_code", "do_location", "do_code"]
     assert small.select(*cols).exceptAll(large.select(*cols)).count() == 0
     assert large.count() == trips.count()
+
+
+def test_coordinates_join_without_broadcast_gives_the_same_rows(spark, data_root):
+    from fareline.operators import geocoding as G
+    d = os.path.join(data_root, "odd")
+    raw = read_trips(spark, os.path.join(d, "green_trips.parquet"))
+    coords = G.address_coordinates(raw, spark.read.parquet(os.path.join(d, "geo_cache.parquet")),
+                                   spark.read.parquet(os.path.join(d, "geocoder_replies.parquet")))
+    trips = drop_duplicate_rows(raw)
+    n = coords.count()
+    small = G.attach_coordinates(trips, coords, rows=n)
+    salted = G.attach_coordinates(trips, coords, rows=10 ** 9)
+    assert salted.count() == trips.count()
+    assert small.exceptAll(salted).count() == 0 and salted.exceptAll(small).count() == 0
