@@ -16,6 +16,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from fareline.plans import encoding, geocoding, jobs, reports, streams
 from fareline.session import build_session, checkpoint_dir
 
@@ -27,9 +29,10 @@ def named_queries() -> dict:
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "data_dir"] \
-                    and not name.startswith("_"):
+            sig = inspect.signature(fn)
+            returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
+            if (fn.__module__ == module.__name__ and list(sig.parameters)[:2] == ["spark", "data_dir"]
+                    and returns_frame and not name.startswith("_")):
                 found[name.removesuffix("_query")] = fn
     return found
 
