@@ -256,3 +256,36 @@ def hourly_tip_profile(trips: DataFrame, pickup: str = PICKUP) -> DataFrame:
                  (F.lit(100.0) * F.count_if(F.coalesce(abs_tip() > 0, F.lit(False)))
                   / F.count(F.lit(1))).alias("tip_rate"),
                  F.avg(abs_tip()).alias("avg_tip")))
+
+
+# Upper bounds (miles, exclusive) of the distance bands; the last band is open-ended.
+DISTANCE_BANDS = (1.0, 2.0, 5.0, 10.0)
+
+
+def distance_band(distance: Column, bounds: tuple[float, ...] = DISTANCE_BANDS) -> Column:
+    """Band label such as ``"1-2"`` or ``"10+"`` for an absolute distance; NULL stays NULL."""
+    d = F.abs(distance)
+    edges = (0.0,) + tuple(bounds)
+    band = F.lit(f"{edges[-1]:g}+")
+    for lo, hi in reversed(list(zip(edges[:-1], edges[1:]))):
+        band = F.when(d < hi, F.lit(f"{lo:g}-{hi:g}")).otherwise(band)
+    return F.when(d.isNotNull(), band)
+
+
+def trips_by_distance_band(trips: DataFrame) -> DataFrame:
+    """Trips, percent tipped and mean tip per distance band."""
+    return (trips.groupBy(distance_band(F.col("trip_distance")).alias("distance_band"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 (F.lit(100.0) * F.count_if(F.coalesce(abs_tip() > 0, F.lit(False)))
+                  / F.count(F.lit(1))).alias("tip_rate"),
+                 F.avg(abs_tip()).alias("avg_tip")))
+
+
+def store_and_forward_by_vendor(trips: DataFrame) -> DataFrame:
+    """Per vendor value: trips and the percent whose record was held in the vehicle (flag
+    exactly ``Y``), a sign of connectivity trouble and of records arriving late."""
+    held = F.coalesce(F.col("store_and_fwd_flag") == "Y", F.lit(False))
+    return trips.groupBy("vendor").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(held).alias("held_trips"),
+        (F.lit(100.0) * F.count_if(held) / F.count(F.lit(1))).alias("held_rate"))

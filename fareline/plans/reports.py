@@ -376,3 +376,32 @@ SELECT hour(pickup_ts)::INTEGER AS hour, count(*)::BIGINT AS trips,
        (100.0::DOUBLE * count(*) FILTER (WHERE abs(tip_amount) > 0) / count(*))::DOUBLE AS tip_rate,
        avg(abs(tip_amount))::DOUBLE AS avg_tip
 FROM timed WHERE pickup_ts IS NOT NULL GROUP BY 1"""
+
+
+def trips_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trips, percent tipped and mean tip per trip-distance band."""
+    return R.trips_by_distance_band(distinct_trips(spark, data_dir))
+
+
+TRIPS_BY_DISTANCE_BAND_SQL = DISTINCT_TRIPS_SQL + """
+SELECT CASE WHEN trip_distance IS NULL THEN NULL
+            WHEN abs(trip_distance) < 1 THEN '0-1' WHEN abs(trip_distance) < 2 THEN '1-2'
+            WHEN abs(trip_distance) < 5 THEN '2-5' WHEN abs(trip_distance) < 10 THEN '5-10'
+            ELSE '10+' END AS distance_band,
+       count(*)::BIGINT AS trips,
+       (100.0::DOUBLE * count(*) FILTER (WHERE abs(tip_amount) > 0) / count(*))::DOUBLE AS tip_rate,
+       avg(abs(tip_amount))::DOUBLE AS avg_tip
+FROM trips GROUP BY 1"""
+
+
+def store_and_forward_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trips per vendor value and the share held in the vehicle before sending."""
+    return R.store_and_forward_by_vendor(distinct_trips(spark, data_dir))
+
+
+STORE_AND_FORWARD_BY_VENDOR_SQL = DISTINCT_TRIPS_SQL + """
+SELECT vendor, count(*)::BIGINT AS trips,
+       (count(*) FILTER (WHERE store_and_fwd_flag = 'Y'))::BIGINT AS held_trips,
+       (100.0::DOUBLE * count(*) FILTER (WHERE store_and_fwd_flag = 'Y') / count(*))::DOUBLE
+         AS held_rate
+FROM trips GROUP BY 1"""

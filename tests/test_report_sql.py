@@ -29,6 +29,8 @@ CASES = [
     (Q.voided_twin_summary, Q.VOIDED_TWIN_SUMMARY_SQL),
     (Q.fare_total_mismatches, Q.FARE_TOTAL_MISMATCHES_SQL),
     (Q.hourly_tip_profile, Q.HOURLY_TIP_PROFILE_SQL),
+    (Q.trips_by_distance_band, Q.TRIPS_BY_DISTANCE_BAND_SQL),
+    (Q.store_and_forward_by_vendor, Q.STORE_AND_FORWARD_BY_VENDOR_SQL),
     (Q.trip_count_by_dropoff_borough, Q.TRIP_COUNT_BY_DROPOFF_BOROUGH_SQL),
 ]
 
