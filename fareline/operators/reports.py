@@ -263,13 +263,13 @@ DISTANCE_BANDS = (1.0, 2.0, 5.0, 10.0)
 
 
 def distance_band(distance: Column, bounds: tuple[float, ...] = DISTANCE_BANDS) -> Column:
-    """Band label such as ``"1-2"`` or ``"10+"`` for an absolute distance; NULL stays NULL."""
+    """Band label such as ``"1-2"`` or ``"10+"`` for an absolute distance; NULL and NaN give NULL."""
     d = F.abs(distance)
     edges = (0.0,) + tuple(bounds)
     band = F.lit(f"{edges[-1]:g}+")
     for lo, hi in reversed(list(zip(edges[:-1], edges[1:]))):
         band = F.when(d < hi, F.lit(f"{lo:g}-{hi:g}")).otherwise(band)
-    return F.when(d.isNotNull(), band)
+    return F.when(d.isNotNull() & ~F.isnan(d), band)
 
 
 def trips_by_distance_band(trips: DataFrame) -> DataFrame:

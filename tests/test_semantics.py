@@ -51,3 +51,18 @@ def test_tip_rate_counts_zero_passengers_and_skips_missing_tips(spark):
     got = {r.passenger_count: r.tip_rate for r in R.tip_rate_by_passengers(trips).collect()}
     assert got == {0.0: 50.0, 1.0: 100.0}
     assert R.global_means(trips).first().mean_tip == (1.0 + 2.0 + 1.0) / 3
+
+
+def test_distance_bands_are_closed_below_and_skip_missing(spark):
+    values = [0.0, 0.999, 1.0, -1.5, 2.0, 4.99, 5.0, 10.0, 250.0, None, float("nan")]
+    df = spark.createDataFrame([(v,) for v in values], "trip_distance double")
+    got = [r[0] for r in df.select(R.distance_band(F.col("trip_distance"))).collect()]
+    assert got == ["0-1", "0-1", "1-2", "1-2", "2-5", "2-5", "5-10", "10+", "10+", None, None]
+
+
+def test_store_and_forward_counts_only_an_exact_y(spark):
+    trips = spark.createDataFrame([("A", "Y"), ("A", "N"), ("A", None), ("A", "y"), (None, "Y")],
+                                  "vendor string, store_and_fwd_flag string")
+    got = {r.vendor: (r.trips, r.held_trips, r.held_rate)
+           for r in R.store_and_forward_by_vendor(trips).collect()}
+    assert got == {"A": (4, 1, 25.0), None: (1, 1, 100.0)}
