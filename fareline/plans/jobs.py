@@ -128,19 +128,23 @@ def refresh_geo_cache(spark: SparkSession, trips: DataFrame, cache: DataFrame,
                       backoff_seconds: float = 0.0) -> DataFrame:
     """Geocode the known addresses the cache lacks with a live ``provider`` and save the result.
 
-    Only cache misses are sent.  Each request is logged; the log is written once to
-    ``log_path`` and read back, so a re-run task never repeats a request and the choice of hit
-    is made in Spark from the stored replies.  Hits are appended to a new cache written to
-    ``cache_path``; addresses without a hit are not cached, so a later refresh asks again.
-    With a warm cache the provider is never called.
+    Only cache misses are sent.  Each request is logged; the log is stored once as
+    ``<log_path>/replies`` and read back, so later steps never repeat a request and the choice
+    of hit is made in Spark from the stored replies.  Hits are appended to a new cache stored as
+    ``<cache_path>/cache``; addresses without a hit are not cached, so a later refresh asks
+    again.  With a warm cache the provider is never called.
+
+    The job is restartable: both outputs are committed by renaming a staging folder, and a run
+    that finds a complete log reuses it instead of asking the provider again, so a job that died
+    after the requests only redoes the merge.
     """
     misses = G.cache_misses(G.known_addresses(trips), cache)
-    G.fetch_replies(misses, provider, max_attempts, partitions,
-                    backoff_seconds).write.parquet(log_path)
-    replies = spark.read.parquet(log_path)
-    merged = G.merge_cache(cache, misses.select("city", "query"), replies, max_attempts)
-    merged.write.parquet(cache_path)
-    return spark.read.parquet(cache_path)
+    replies = materialize_once(spark, log_path, ["replies"], lambda: {
+        "replies": G.fetch_replies(misses, provider, max_attempts, partitions,
+                                   backoff_seconds)})["replies"]
+    return materialize_once(spark, cache_path, ["cache"], lambda: {
+        "cache": G.merge_cache(cache, misses.select("city", "query"), replies,
+                               max_attempts)})["cache"]
 
 
 def integrate(cleaned: DataFrame, lookup: DataFrame, coords: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def test_refresh_fetches_only_misses_and_a_warm_cache_fetches_nothing(spark, scr
     first = jobs.refresh_geo_cache(spark, trips, cache, _fake_geocoder, log1,
                                    os.path.join(scratch_dir, "cache1"), max_attempts=3)
     # Each logged row is one request: only the two misses were asked, the empty one 3 times.
-    requests = sorted((r.query, r.attempt) for r in spark.read.parquet(log1).collect())
+    requests = sorted((r.query, r.attempt)
+                      for r in spark.read.parquet(os.path.join(log1, "replies")).collect())
     assert requests == [("Bronx,A%20B", 1), ("Bronx,Nowhere", 1), ("Bronx,Nowhere", 2),
                         ("Bronx,Nowhere", 3)]
     assert sorted(map(tuple, first.collect())) == [("Bronx,A B", -73.9, 40.7),
@@ -39,7 +40,8 @@ def test_refresh_fetches_only_misses_and_a_warm_cache_fetches_nothing(spark, scr
     log2 = os.path.join(scratch_dir, "log2")
     again = jobs.refresh_geo_cache(spark, trips, warm, _fake_geocoder, log2,
                                    os.path.join(scratch_dir, "cache2"))
-    assert spark.read.parquet(log2).count() == 0 and again.count() == 3
+    assert spark.read.parquet(os.path.join(log2, "replies")).count() == 0
+    assert again.count() == 3
 
 
 def test_failing_geocoder_terminates_with_missing_coordinates(spark, scratch_dir):
@@ -52,7 +54,30 @@ def test_failing_geocoder_terminates_with_missing_coordinates(spark, scratch_dir
                                  os.path.join(scratch_dir, "cache3"), max_attempts=2,
                                  backoff_seconds=0.01)
     assert out.count() == 0
-    assert spark.read.parquet(os.path.join(scratch_dir, "log3")).count() == 4
+    assert spark.read.parquet(os.path.join(scratch_dir, "log3", "replies")).count() == 4
+
+
+def test_refresh_restart_reuses_the_stored_log_and_asks_no_one(spark, scratch_dir):
+    trips = spark.createDataFrame([("Bronx,A", "Queens,B")], "pu_location string, do_location string")
+    cache = spark.createDataFrame([], "city string, longitude double, latitude double")
+    log = os.path.join(scratch_dir, "log4")
+    first = jobs.refresh_geo_cache(spark, trips, cache, _fake_geocoder, log,
+                                   os.path.join(scratch_dir, "cache4"))
+    expected = sorted(map(tuple, first.collect()))
+
+    def down(query):
+        raise AssertionError("a complete log must not be asked again")
+
+    # A second run into a new cache folder (as after a crash before the cache was committed)
+    # takes its replies from the stored log.
+    again = jobs.refresh_geo_cache(spark, trips, cache, down, log,
+                                   os.path.join(scratch_dir, "cache5"))
+    assert sorted(map(tuple, again.collect())) == expected == [("Bronx,A", -73.9, 40.7),
+                                                               ("Queens,B", -73.9, 40.7)]
+    # A complete cache folder is returned as stored.
+    kept = jobs.refresh_geo_cache(spark, trips, cache, down, log,
+                                  os.path.join(scratch_dir, "cache5"))
+    assert sorted(map(tuple, kept.collect())) == expected
 
 
 def _plan(df):
