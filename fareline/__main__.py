@@ -51,7 +51,8 @@ def main(argv: list[str] | None = None) -> None:
     q = sub.add_parser("query")
     q.add_argument("name")
     q.add_argument("data_dir")
-    q.add_argument("--out", help="write the result as Parquet here instead of showing it")
+    q.add_argument("--out", help="write the result as Parquet to this new folder instead of "
+                   "showing it (an existing folder is an error)")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -72,7 +73,7 @@ def main(argv: list[str] | None = None) -> None:
             parser.error(f"unknown query {args.name!r}; known: {', '.join(sorted(queries))}")
         result = queries[args.name](spark, args.data_dir)
         if args.out:
-            result.write.mode("overwrite").parquet(args.out)
+            result.write.parquet(args.out)
         else:
             result.show(50, truncate=False)
 

@@ -33,21 +33,23 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV folder with a header; a missing value is an empty field, text with commas or quotes
-    is quoted with doubled quotes, wall-clock times keep the feed's format."""
+    is quoted with doubled quotes, wall-clock times keep the feed's format.  An existing
+    ``path`` is an error unless another ``mode`` is asked for."""
     (df.write.mode(mode).option("header", True).option("escape", '"')
      .option("timestampNTZFormat", WALLCLOCK_WRITE_FORMAT).csv(path))
 
 
 def write_outputs(outputs: Mapping[str, DataFrame], folder: str, fmt: str = "parquet") -> None:
-    """Write each named output to ``<folder>/<name>`` (replacing earlier content)."""
+    """Write each named output to ``<folder>/<name>``; an existing output is an error, so
+    nothing already stored is ever replaced."""
     for name, df in outputs.items():
         target = f"{folder.rstrip('/')}/{name}"
         if fmt == "csv":
             write_csv(df, target)
         else:
-            df.write.mode("overwrite").format(fmt).save(target)
+            df.write.format(fmt).save(target)
 
 
 def source_key(spark: SparkSession, path: str) -> str:
