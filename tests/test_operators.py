@@ -174,6 +174,15 @@ def test_csv_round_trip(spark, scratch_dir):
     assert '"a,b",,1.5' in text
 
 
+def test_write_csv_never_replaces_an_existing_output(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "csv-kept")
+    write_csv(spark.createDataFrame([("first",)], "s string"), path)
+    with pytest.raises(Exception, match="already exists|PATH_ALREADY_EXISTS"):
+        write_csv(spark.createDataFrame([("second",)], "s string"), path)
+    back = spark.read.option("header", True).csv(path)
+    assert [r.s for r in back.collect()] == ["first"]
+
+
 def test_drop_unknown_column_fails(spark):
     from fareline.operators.cleaning import drop_columns
     with pytest.raises(ValueError):
