@@ -5,9 +5,12 @@ Every function takes (spark, data_dir) and returns the whole result as a DataFra
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fareline.llm import minhash
+from fareline.llm import bpe, minhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,3 +20,12 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return minhash.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def document_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level BPE ids of all documents, and the text that they decode to, as digests."""
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    decoded = bpe.decode(bpe.encode(_table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
