@@ -5,18 +5,26 @@ Every function takes (spark, data_dir) and returns the whole result as a DataFra
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import bpe, minhash, packing
+from fareline.llm import bpe, chat, language, minhash, packing, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is in the fold that nothing is learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return minhash.near_duplicates(_table(spark, data_dir, "documents"))
@@ -39,3 +47,39 @@ def packed_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     packed = packing.packed_documents(_table(spark, data_dir, "documents"), tokenizer, end_id=1)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "sequence_id", "offset")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of all documents, learned from the labels of two thirds of them."""
+    docs, held_out = _table(spark, data_dir, "documents"), _held_out(3, 1)
+    lexicon = toxicity.learn(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.toxicity_scores(docs, lexicon).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.DECISION).cast("int").alias("predicted"))
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of all documents, learned from three quarters of them."""
+    docs, held_out = _table(spark, data_dir, "documents"), _held_out(4, 2)
+    found = language.identify(docs, language.learn(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for text, learned in zip(batch.column("formatted").to_pylist(), batch.column("learned").to_pylist()):
+            raw = text.encode()
+            turns = chat.read_chat(raw)
+            masked = b"".join(chat.unescape(raw[s["start"]:s["end"]]) for s in learned)
+            rows.append((len(turns), hashlib.sha256(b"".join(b"%b\n%b\n" % t for t in turns)).hexdigest(),
+                         len(masked.decode()), hashlib.sha256(masked).hexdigest(), len(text)))
+        types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("conv_id"), *(pa.array([r[i] for r in rows], t) for i, t in enumerate(types))],
+            ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+
+
+def chat_round_trip(conversations: DataFrame) -> DataFrame:
+    """Format conversations, read the result back, and return digests of what was read."""
+    return chat.format_chats(conversations).mapInArrow(
+        _read_back, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
