@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import bpe, chat, language, minhash, packing, toxicity
+from fareline.llm import bpe, chat, language, lattice, minhash, packing, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,8 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
     """Format conversations, read the result back, and return digests of what was read."""
     return chat.format_chats(conversations).mapInArrow(
         _read_back, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings."""
+    return lattice.near_vectors(_table(spark, data_dir, "embeddings"))

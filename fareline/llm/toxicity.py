@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -71,6 +72,27 @@ def fold(data: np.ndarray, starts: np.ndarray) -> list[str]:
     return out
 
 
+def _neighbours_of(phrases: set[str]):
+    """Each occurrence of a phrase with a hash of the words beside it."""
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for text in fold(*text_bytes(batch.column("text"))):
+                words = ["", *text.split(), ""]
+                for before, word, after in zip(words, words[1:], words[2:]):
+                    own = [p for k in PREFIX_LETTERS if k <= len(word) and (p := f" {word[:k]}") in phrases]
+                    if f" {word} " in phrases:
+                        own.append(f" {word} ")
+                    if own:
+                        beside = zlib.crc32(f"{before} {after}".encode())
+                        found.update((p, beside) for p in own)
+            yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in found], pa.string()),
+                                              pa.array([b for _, b in found], pa.int64())], ["phrase", "neighbours"])
+
+    return neighbours
+
+
 @dataclass
 class Lexicon:
     """Weights of word beginnings (a leading blank marks the word's start), exception phrases in
@@ -145,8 +167,13 @@ def learn(docs: DataFrame, labels: DataFrame, exceptions: Sequence[str] = (), sa
     weight = F.log((F.col("toxic") + 0.5) / (n[1] + 1)) - F.log((F.col("other") + 0.5) / (n[0] + 1))
     # An entry must be in more toxic texts than one of many rare words is by chance.
     support = max(3, math.ceil(9 / math.log((n[0] + n[1]) / n[1])))
-    best = (counted.withColumn("weight", weight).where(f"weight >= {LEAST_WEIGHT} and toxic >= {support}")
+    likely = (counted.withColumn("weight", weight).where(f"weight >= {LEAST_WEIGHT} and toxic >= {support}")
             .orderBy(F.desc("toxic"), F.length("phrase"), "phrase").limit(LEXICON_SIZE * len(PREFIX_LETTERS)))
+    # Copies of one toxic text share all its words; an insult stands among different neighbours.
+    places = texts.where("toxic = 1").mapInArrow(
+        _neighbours_of({r.phrase for r in likely.collect()}), "phrase string, neighbours long")
+    varied = places.groupBy("phrase").agg(F.count_distinct("neighbours").alias("places")).where(f"places >= {support}")
+    best = likely.join(varied, "phrase").where("places >= toxic / 3")
     weights: dict[str, float] = {}
     for row in sorted(best.collect(), key=lambda r: (len(r.phrase), r.phrase)):
         if len(weights) < LEXICON_SIZE and not any(row.phrase[:k] in weights for k in range(2, len(row.phrase))):
