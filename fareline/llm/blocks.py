@@ -15,13 +15,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.texts import spans, text_bytes
 
 BLOCK_BYTES = 16 << 20
-BLOCK_SCHEMA = "block long, size long, ids binary, starts binary, data binary"
+BLOCK_SCHEMA = "block long, ids binary, marks binary, starts binary, data binary"
 
 
 def squeeze(values: np.ndarray | bytes) -> bytes:
@@ -53,32 +53,35 @@ def expand_words(packed: bytes) -> list[str]:
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     task, count = TaskContext.get().partitionId() << 32, 0
-    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    held: list[tuple[np.ndarray, ...]] = []
 
     def block() -> pa.RecordBatch:
-        ids = np.concatenate([h[0] for h in held])
-        starts = np.concatenate([[0], np.cumsum(np.concatenate([h[1] for h in held]))]).astype(np.int64)
-        data = np.concatenate([h[2] for h in held])
-        row = [task + count, len(data), squeeze(ids), squeeze(starts), squeeze(data)]
-        types = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)],
-                                          ["block", "size", "ids", "starts", "data"])
+        ids, marks, sizes, data = (np.concatenate(parts) for parts in zip(*held))
+        starts = np.append(0, np.cumsum(sizes)).astype(np.int64)
+        packed = [pa.array([squeeze(part)], pa.binary()) for part in (ids, marks, starts, data)]
+        return pa.RecordBatch.from_arrays([pa.array([task + count], pa.int64()), *packed],
+                                          ["block", "ids", "marks", "starts", "data"])
 
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
+        marks = batch.column("mark").to_numpy(zero_copy_only=False).astype(bool)
         data, starts = text_bytes(batch.column("text"))
         for first, end in spans(starts, BLOCK_BYTES):
-            held.append((ids[first:end], np.diff(starts[first:end + 1]), data[starts[first]:starts[end]].copy()))
-            if sum(len(h[2]) for h in held) >= BLOCK_BYTES // 2:
+            held.append((ids[first:end], marks[first:end], np.diff(starts[first:end + 1]),
+                         data[starts[first]:starts[end]].copy()))
+            if sum(len(h[3]) for h in held) >= BLOCK_BYTES // 2:
                 yield block()
                 held, count = [], count + 1
     if held:
         yield block()
 
 
-def packed_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per block of about :data:`BLOCK_BYTES` of text, dealt out by block."""
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+def packed_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  mark: Column | None = None) -> DataFrame:
+    """One row per block of about :data:`BLOCK_BYTES` of text, dealt out by block.  ``mark`` is a
+    condition that is kept for each document."""
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                       F.coalesce(F.lit(False) if mark is None else mark, F.lit(False)).alias("mark"))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.mapInArrow(_packed, BLOCK_SCHEMA).repartition(partitions, "block")
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import bpe, chat, language, lattice, minhash, packing, toxicity
+from fareline.llm import bpe, chat, context_tree, language, lattice, minhash, packing, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,3 +88,11 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all embeddings."""
     return lattice.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def document_log_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of all documents under a byte model learned from six sevenths of them,
+    beside a unigram word model's."""
+    held_out = _held_out(7, 2)
+    scored = context_tree.score_texts(_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -1,15 +1,11 @@
-"""Texts as flat byte arrays, and tables dealt into blocks.
+"""Texts as flat byte arrays, and intermediate tables.
 
 The operators of this package work on Arrow batches: a text column is one byte array plus the
-start of each text, so numpy handles thousands of texts per call.  Where a step needs facts
-about the whole corpus (a count, a token id, a probability) for the many distinct items of a
-text, documents are dealt into blocks of bounded size; a block asks once for each of its
-distinct items and the answers meet the block's documents again in a cogrouped step.
+start of each text, so numpy handles thousands of texts per call.
 """
 
 from __future__ import annotations
 
-import math
 from functools import lru_cache
 
 import numpy as np
@@ -155,16 +151,6 @@ def shingle_sets(data: np.ndarray, starts: np.ndarray, width: int = 5
     return (np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)), np.array(offsets, np.int64)
 
 
-def dealt(docs: DataFrame, block_bytes: int, id_col: str = "doc_id", text_col: str = "text"
-          ) -> DataFrame:
-    """(block, doc_id, text) of ``docs``: documents dealt by a hash of their id into blocks of
-    about ``block_bytes`` bytes of text, however large the table is."""
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(1, math.ceil(size / block_bytes))
-    return rows.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id", "text")
-
-
 class Scratch:
     """Intermediate tables of one run, written to the shared folder so that a lost executor
     costs no recomputation of what lies behind them."""
