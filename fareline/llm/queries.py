@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import bpe, chat, context_tree, language, lattice, minhash, packing, toxicity
+from fareline.llm import bpe, chat, context_tree, language, lattice, minhash, packing, repeats, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,3 +96,9 @@ def document_log_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _held_out(7, 2)
     scored = context_tree.score_texts(_table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of all documents without passages that an earlier one has."""
+    cleaned = repeats.without_repeats(_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
