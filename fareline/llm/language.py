@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.llm.texts import Scratch, spans, text_bytes
+from fareline.llm.texts import Scratch, appended, spans, text_bytes
 
 UNKNOWN = "und"
 #: At most about this many documents of each language are learned from.
@@ -26,6 +27,7 @@ HASHES = (0x9E3779B1, 0x85EBCA77)
 #: language where it is most common.
 SHARE = 0.5
 
+_LETTER = regex.compile(r"\p{L}").search
 _LETTERS = np.full(256, ord(" "), np.uint32)
 _LETTERS[0x80:] = np.arange(0x80, 0x100)
 for _upper, _lower in zip(range(65, 91), range(97, 123)):
@@ -127,18 +129,16 @@ def learn(docs: DataFrame, sample: int = SAMPLE) -> LanguageFilters:
     return LanguageFilters(languages, masks, chance)
 
 
-def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """(doc_id, lang_pred, score) for each document; a text that is null or has no letter is
-    ``und`` with score 0."""
+def with_language(docs: DataFrame, filters: LanguageFilters, language: str = "lang_pred",
+                  score: str = "lang_score") -> DataFrame:
+    """``docs`` with each text's language and by how much it leads, 0 to 1; a text that is null or
+    has no letter is ``und`` with score 0."""
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
-    def decided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            languages, scores = shared.value.decide(
-                *text_bytes(batch.column("text")), batch.column("letters").to_numpy(zero_copy_only=False))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(languages, pa.string()), pa.array(scores)],
-                                             ["doc_id", "lang_pred", "score"])
+    def decided(data: np.ndarray, starts: np.ndarray) -> list[pa.Array]:
+        raw = data.tobytes()
+        letters = np.array([_LETTER(raw[a:b].decode()) is not None for a, b in zip(starts.tolist(), starts[1:].tolist())], bool)
+        languages, scores = shared.value.decide(data, starts, letters)
+        return [pa.array(languages, pa.string()), pa.array(scores)]
 
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters")
-    return docs.select(F.col("doc_id").cast("long"), "text", letters).mapInArrow(
-        decided, "doc_id long, lang_pred string, score double")
+    return appended(docs, {language: "string", score: "double"}, "text", decided)

@@ -53,14 +53,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of all documents, learned from the labels of two thirds of them."""
     docs, held_out = _table(spark, data_dir, "documents"), _held_out(3, 1)
     lexicon = toxicity.learn(docs, _table(spark, data_dir, "labels").where(~held_out))
-    return toxicity.toxicity_scores(docs, lexicon).select(
+    return toxicity.with_toxicity(docs.select("doc_id", "text"), lexicon, "score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.DECISION).cast("int").alias("predicted"))
 
 
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of all documents, learned from three quarters of them."""
     docs, held_out = _table(spark, data_dir, "documents"), _held_out(4, 2)
-    found = language.identify(docs, language.learn(docs.where(~held_out)))
+    filters = language.learn(docs.where(~held_out))
+    found = language.with_language(docs.select("doc_id", "text"), filters, score="score")
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

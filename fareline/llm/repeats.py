@@ -191,7 +191,7 @@ def _answered_strings(messages: pa.Table, length: int) -> pa.Table:
                      "flags": pa.array([None] * len(masks), pa.binary()), "masks": pa.array(masks, pa.binary())})
 
 
-def _cleaned(block: pa.Table, answers: pa.Table, length: int, n: int) -> pa.Table:
+def _cleaned(block: pa.Table, answers: pa.Table, length: int, n: int, as_text: bool) -> pa.Table:
     own = seeds_of(block, length)
     second = answers["flags"].is_null().to_numpy()
     flags = _flags(own, answers.filter(pa.array(~second)), n)
@@ -232,15 +232,17 @@ def _cleaned(block: pa.Table, answers: pa.Table, length: int, n: int) -> pa.Tabl
     left = (starts - removed[starts]).tolist()
     return pa.table({
         "doc_id": own.ids, "n_bytes": np.diff(starts), "n_removed": np.diff(removed[starts]), "n_spans": np.diff(runs[starts]),
-        "kept": pa.array([kept[a:b] for a, b in zip(left, left[1:])], pa.binary())})
+        "kept": (pa.array([kept[a:b].decode(errors="ignore") for a, b in zip(left, left[1:])], pa.string()) if as_text
+                 else pa.array([kept[a:b] for a, b in zip(left, left[1:])], pa.binary()))})
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for each document in columns doc_id and text:
     the UTF-8 size, how many bytes go and in how many runs, and the bytes that stay.
 
     A null text counts as empty; texts shorter than ``length`` (more than :data:`SEED`, less than
-    250) stay whole.  Cuts fall between bytes, so ``kept`` can hold parts of a character.
+    250) stay whole.  Cuts fall between bytes, so ``kept`` can hold parts of a character; with
+    ``as_text`` it is text without them.
     """
     blocks, n = packed_blocks(docs), buckets(docs)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -251,5 +253,5 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     second = finished(blocks, first, lambda block, answers: _asked_strings(block, answers, length, n),
                       "block long, bucket int, counts binary, docs binary, texts binary")
     second = second.groupBy("bucket").applyInArrow(lambda messages: _answered_strings(messages, length), reply)
-    return finished(blocks, first.union(second), lambda block, answers: _cleaned(block, answers, length, n),
-                    "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return finished(blocks, first.union(second), lambda block, answers: _cleaned(block, answers, length, n, as_text),
+                    f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")

@@ -6,13 +6,14 @@ start of each text, so numpy handles thousands of texts per call.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from fareline.session import scratch_path
 
@@ -151,6 +152,21 @@ def shingle_sets(data: np.ndarray, starts: np.ndarray, width: int = 5
     return (np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)), np.array(offsets, np.int64)
 
 
+def appended(docs: DataFrame, columns: dict[str, str], text_col: str,
+             compute: Callable[[np.ndarray, np.ndarray], Sequence[pa.Array]]) -> DataFrame:
+    """``docs`` with new ``columns`` (name to type), computed from the texts of each batch by
+    ``compute(bytes, starts)``.  A column of ``docs`` with such a name is replaced."""
+    docs = docs.drop(*columns)
+
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = compute(*text_bytes(batch.column(text_col)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, *columns])
+
+    schema = StructType([*docs.schema, *(StructField(n, DataType.fromDDL(t)) for n, t in columns.items())])
+    return docs.mapInArrow(computed, schema)
+
+
 class Scratch:
     """Intermediate tables of one run, written to the shared folder so that a lost executor
     costs no recomputation of what lies behind them."""

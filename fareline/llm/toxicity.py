@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.texts import Scratch, spans, text_bytes
+from fareline.llm.texts import Scratch, appended, spans, text_bytes
 
 #: At most about this many labelled documents of each kind are learned from.
 SAMPLE = 5_000
@@ -184,7 +184,8 @@ def learn(docs: DataFrame, labels: DataFrame, exceptions: Sequence[str] = (), sa
             F.broadcast(starts), F.expr("startswith(phrase, start)")).select("phrase").distinct()
         plain |= {r.phrase for r in clean.orderBy("phrase").limit(LEXICON_SIZE).collect()}
     lexicon = Lexicon(weights, plain)
-    seen = texts.mapInArrow(_evidence_of(lexicon, ["toxic"]), "toxic int, evidence double").toPandas()
+    seen = appended(texts, {"evidence": "double"}, "text", lambda data, starts: [
+        pa.array(lexicon.evidence(fold(data, starts), lexicon.automaton()))]).select("toxic", "evidence").toPandas()
     lexicon.cut = _best_cut(seen["evidence"].to_numpy(), seen["toxic"].to_numpy())
     return lexicon
 
@@ -199,17 +200,10 @@ def _best_cut(evidence: np.ndarray, toxic: np.ndarray) -> float:
     return max(float(sums[best] + above) / 2, 1e-3)
 
 
-def _evidence_of(lexicon: Lexicon, keep: list[str]):
-    def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = lexicon.automaton()
-        for batch in batches:
-            sums = lexicon.evidence(fold(*text_bytes(batch.column("text"))), automaton)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(sums)], [*keep, "evidence"])
-    return evidence
+def with_toxicity(docs: DataFrame, lexicon: Lexicon, column: str = "toxicity") -> DataFrame:
+    """``docs`` with each text's toxicity: 0 to 1, higher if likelier toxic; null and empty texts 0."""
 
+    def scores(data: np.ndarray, starts: np.ndarray) -> list[pa.Array]:
+        return [pa.array(lexicon.score(lexicon.evidence(fold(data, starts), lexicon.automaton())))]
 
-def toxicity_scores(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """(doc_id, score) for each document: 0 to 1, higher if likelier toxic; null and empty texts 0."""
-    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _evidence_of(lexicon, ["doc_id"]), "doc_id long, evidence double")
-    return scored.select("doc_id", (F.col("evidence") / (F.col("evidence") + lexicon.cut * (1 / DECISION - 1))).alias("score"))
+    return appended(docs, {column: "double"}, "text", scores)
