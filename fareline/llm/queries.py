@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import bpe, chat, context_tree, language, lattice, minhash, packing, repeats, toxicity
+from fareline.llm import binary_search, bpe, chat, context_tree, language, lattice, minhash, packing, repeats, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -103,3 +103,10 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of all documents without passages that an earlier one has."""
     cleaned = repeats.without_repeats(_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest binary codes among all embeddings for every hundredth one."""
+    codes = binary_search.with_codes(_table(spark, data_dir, "embeddings"))
+    found = binary_search.nearest_codes(codes, codes.where("id % 100 = 0"), k=10)
+    return found.withColumnRenamed("id", "vec_id")
