@@ -20,14 +20,19 @@ from pyspark.sql import functions as F
 
 from fareline.llm.texts import spans, text_bytes
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
+#: Finished documents leave a block in batches of so many rows, so that no step holds them all.
+BATCH_ROWS = 512
 BLOCK_SCHEMA = "block long, ids binary, marks binary, starts binary, data binary"
 
 
+_CODEC = pa.Codec("zstd", 6)
+
+
 def squeeze(values: np.ndarray | bytes) -> bytes:
     """Compressed bytes of an array, its length first."""
     raw = np.ascontiguousarray(values).tobytes() if isinstance(values, np.ndarray) else values
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+    return len(raw).to_bytes(8, "little") + _CODEC.compress(raw, asbytes=True)
 
 
 def expand(packed: bytes, dtype=np.uint8) -> np.ndarray:
@@ -100,4 +105,8 @@ def buckets(df: DataFrame) -> int:
 def finished(blocks: DataFrame, answers: DataFrame, finish: Callable[[pa.Table, pa.Table], pa.Table],
              schema: str) -> DataFrame:
     """Bring each block together with the answers to its messages."""
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+
+    def in_batches(block, own):
+        return pa.Table.from_batches(finish(block, own).combine_chunks().to_batches(max_chunksize=BATCH_ROWS))
+
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(in_batches, schema)

@@ -28,6 +28,7 @@ from fareline.llm.texts import Scratch, mix, powers, shingle_sets, spans, text_b
 SHINGLE_WORDS = 5
 PERCENT = 75
 BANDS, ROWS = 28, 4
+CONFIRMED_AT_ONCE = 256
 
 
 def scatter(x: np.ndarray) -> np.ndarray:
@@ -76,19 +77,24 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "low", "high", "bands"])
 
 
+def _similar(pairs: pa.RecordBatch) -> np.ndarray:
+    (x, xs), (y, ys) = (shingle_sets(*text_bytes(pairs.column(c)), SHINGLE_WORDS) for c in ("text_a", "text_b"))
+    linked = np.zeros(pairs.num_rows, bool)
+    for i in range(pairs.num_rows):
+        p, q = x[xs[i]:xs[i + 1]], y[ys[i]:ys[i + 1]]
+        if 100 * min(len(p), len(q)) >= PERCENT * max(len(p), len(q)):
+            both = np.sort(np.concatenate([p, q]))
+            common = int(np.count_nonzero(both[1:] == both[:-1]))
+            linked[i] = 100 * common >= PERCENT * (len(both) - common)
+    return linked
+
+
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sides = [shingle_sets(*text_bytes(batch.column(c)), SHINGLE_WORDS) for c in ("text_a", "text_b")]
-        (x, xs), (y, ys) = sides
-        linked = np.zeros(batch.num_rows, bool)
-        for i in range(batch.num_rows):
-            p, q = x[xs[i]:xs[i + 1]], y[ys[i]:ys[i + 1]]
-            if 100 * min(len(p), len(q)) >= PERCENT * max(len(p), len(q)):
-                both = np.sort(np.concatenate([p, q]))
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                linked[i] = 100 * common >= PERCENT * (len(both) - common)
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked)],
-                                         ["a", "b", "linked"])
+        for first in range(0, batch.num_rows, CONFIRMED_AT_ONCE):
+            pairs = batch.slice(first, CONFIRMED_AT_ONCE)
+            yield pa.RecordBatch.from_arrays(
+                [pairs.column("a"), pairs.column("b"), pa.array(_similar(pairs))], ["a", "b", "linked"])
 
 
 def _unsettled(members: DataFrame, reach: int) -> DataFrame:

@@ -221,17 +221,19 @@ def _cleaned(block: pa.Table, answers: pa.Table, length: int, n: int, as_text: b
     strings = (np.repeat(own.first[run[part]], counts) + inside)[hit]
     np.add.at(change, strings, 1)
     np.add.at(change, strings + length, -1)
-    gone = np.cumsum(change[:-1]) > 0
+    gone = np.cumsum(change[:-1], dtype=np.int32) > 0
+    del change
 
     starts = own.starts
     begins = gone & np.append(True, ~gone[:-1])[:len(gone)]
     heads = starts[:-1][starts[:-1] < len(gone)]
     begins[heads] = gone[heads]
-    removed, runs = (np.append(0, np.cumsum(x)) for x in (gone, begins))
+    removed, runs = (np.append(np.int32(0), np.cumsum(x, dtype=np.int32)).astype(np.int32) for x in (gone, begins))
     kept = own.data[~gone].tobytes()
     left = (starts - removed[starts]).tolist()
     return pa.table({
-        "doc_id": own.ids, "n_bytes": np.diff(starts), "n_removed": np.diff(removed[starts]), "n_spans": np.diff(runs[starts]),
+        "doc_id": own.ids, "n_bytes": np.diff(starts), "n_removed": np.diff(removed[starts]).astype(np.int64),
+        "n_spans": np.diff(runs[starts]).astype(np.int64),
         "kept": (pa.array([kept[a:b].decode(errors="ignore") for a, b in zip(left, left[1:])], pa.string()) if as_text
                  else pa.array([kept[a:b] for a, b in zip(left, left[1:])], pa.binary()))})
 
