@@ -7,10 +7,9 @@ agree on a whole band of coordinates are candidates, and every candidate link is
 the full shingle sets.
 
 Equal sets are one class from the start, so a text repeated a million times costs one row.
-Within a band's bucket the members are first compared with its smallest one; only members that
-are still in different components are compared further, a widening ring of neighbours at a
-time, until every pair that could still join two components has been tried.  So no bucket emits
-all its pairs unless its members really are unlinked, and none is cut short.
+Within a band's bucket the members are first compared with its smallest one.  Members that are
+then still in different components are compared if they share one of their rarest shingles, which
+linked sets must.  So no bucket emits all its pairs, and none is cut short.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm.components import components
@@ -29,6 +28,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 BANDS, ROWS = 28, 4
 CONFIRMED_AT_ONCE = 256
+#: Shingles are counted in so many slots (a power of two) to tell rare ones from common ones.
+RARITY_BITS = 18
 
 
 def scatter(x: np.ndarray) -> np.ndarray:
@@ -97,32 +98,52 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pairs.column("a"), pairs.column("b"), pa.array(_similar(pairs))], ["a", "b", "linked"])
 
 
-def _unsettled(members: DataFrame, reach: int) -> DataFrame:
-    """(band, key, n) of the buckets that hold several components and more members than a ring
-    of ``reach`` neighbours compares with each other."""
-    sizes = members.groupBy("band", "key").agg(
-        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    return sizes.where(f"low != high and n > {max(2, 2 * reach + 1)}").select("band", "key", "n")
-
-
-def _candidates(members: DataFrame, reach: int) -> DataFrame:
-    """Pairs (a, b) to try next.  Members have columns band, key, doc_id and component.  With
-    reach 0, each member and the smallest of its bucket; beyond, each member and the next
-    ``reach`` ones around the bucket's ring, if in different components."""
-    bucket = ["band", "key"]
-    if reach == 0:
-        least = members.groupBy(*bucket).agg(F.min("doc_id").alias("b"))
-        pairs = members.join(least, bucket).select(F.col("doc_id").alias("a"), "b")
-        return pairs.where("a != b").distinct()
-    place = members.join(_unsettled(members, reach // 4), bucket).withColumn(
-        "place", F.row_number().over(Window.partitionBy(*bucket).orderBy("doc_id")) - 1)
-    steps = place.withColumn("step", F.explode(F.sequence(
-        F.lit(reach // 4 + 1), F.least(F.lit(reach), F.expr("n div 2").cast("int")))))
-    left = steps.select(*bucket, F.expr("pmod(place + step, n)").alias("place"),
-                        F.col("doc_id").alias("x"), F.col("component").alias("own"))
-    return (left.join(place.select(*bucket, "place", "doc_id", "component"), [*bucket, "place"])
-            .where("own != component")
-            .select(F.greatest("x", "doc_id").alias("a"), F.least("x", "doc_id").alias("b")).distinct())
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << RARITY_BITS, np.int64)
+    for batch in batches:
+        hashes, _ = shingle_sets(*text_bytes(batch.column("text")), SHINGLE_WORDS)
+        counts += np.bincount(_slots(hashes), minlength=len(counts))
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+
+def _rarest_of(common):
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rarest shingles of each text, as many as a linked text must share one of."""
+        for batch in batches:
+            hashes, firsts = shingle_sets(*text_bytes(batch.column("text")), SHINGLE_WORDS)
+            counts, kept = common.value[_slots(hashes)], []
+            for a, b in zip(firsts.tolist(), firsts[1:].tolist()):
+                need = b - a - -(-PERCENT * (b - a) // 100) + 1
+                kept.append(a + np.lexsort((hashes[a:b], counts[a:b]))[:need])
+            sizes = [len(k) for k in kept]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(batch.column("doc_id").to_numpy(), sizes)),
+                 pa.array(np.repeat(batch.column("component").to_numpy(), sizes)),
+                 pa.array(hashes[np.concatenate(kept)].view(np.int64))], ["doc_id", "component", "shingle"])
+    return rarest
+
+
+def _left_over(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that could still be linked: members of buckets with
+    more than two members and several components that share one of their rarest shingles.  Texts
+    with little more in common than a frequent passage share none of those."""
+    mixed = members.groupBy("band", "key").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
+    ).where("low != high and n > 2").select("band", "key")
+    open_ = members.join(mixed, ["band", "key"]).select("doc_id", "component").distinct().join(texts, "doc_id")
+    table = np.zeros(1 << RARITY_BITS, np.int64)
+    counts = open_.select("text").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    table[counts["slot"]] = counts["n"]
+    rare = open_.mapInArrow(_rarest_of(members.sparkSession.sparkContext.broadcast(table)),
+                            "doc_id long, component long, shingle long")
+    other = rare.select(F.col("doc_id").alias("b"), F.col("component").alias("other"), "shingle")
+    return (rare.withColumnRenamed("doc_id", "a").join(other, "shingle")
+            .where("a > b and component != other").select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -146,25 +167,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = scratch.keep(banded.join(shared, ["band", "key"]), "members")
     texts = scratch.keep(rows.join(members.select("doc_id").distinct(), "doc_id"), "texts")
 
-    links = tried = None
-    labelled, reach = members.withColumn("component", F.col("doc_id")), 0
-    while True:
-        pairs = _candidates(labelled, reach)
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        checked = scratch.keep(
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        return scratch.keep(
             pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .mapInArrow(_confirmed, "a long, b long, linked boolean"), f"checked-{reach}")
-        tried = checked.drop("linked") if tried is None else tried.union(checked.drop("linked"))
-        found = checked.where("linked").drop("linked")
-        links = found if links is None else links.union(found)
-        joined = components(links, scratch, f"components-{reach}")
-        labelled = (members.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                    .select("band", "key", "doc_id", F.coalesce("component_id", "doc_id").alias("component")))
-        if _unsettled(labelled, reach).isEmpty():
-            break
-        reach = reach * 4 if reach else 3
+            .mapInArrow(_confirmed, "a long, b long, linked boolean"), name)
+
+    least = members.groupBy("band", "key").agg(F.min("doc_id").alias("b"))
+    stars = members.join(least, ["band", "key"]).select(F.col("doc_id").alias("a"), "b").where("a != b").distinct()
+    first = confirmed(stars, "stars")
+    joined = components(first.where("linked").select("a", "b"), scratch, "joined")
+    labelled = (members.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                .select("band", "key", "doc_id", F.coalesce("component_id", "doc_id").alias("component")))
+    rest = confirmed(_left_over(labelled, texts).join(first, ["a", "b"], "left_anti"), "rest")
+    joined = components(first.union(rest).where("linked").select("a", "b"), scratch, "components")
 
     classes = leaders.join(joined.withColumnRenamed("id", "leader"), "leader", "left").select(
         *alike, F.coalesce("component_id", "leader").alias("component_id"))
