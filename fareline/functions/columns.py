@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Schema of the part of a geocoder reply that is used: the coordinates of each hit.
-REPLY_SCHEMA = "data array<struct<longitude:double,latitude:double>>"
 
 
 def _col(c: Column | str) -> Column:
@@ -49,7 +48,14 @@ def reply_hit(reply: Column | str) -> Column:
     element has numeric ``longitude`` and ``latitude``.  Errors, ``[]``, ``[[]]``, non-JSON text
     and missing replies give NULL; malformed input never fails.
     """
-    first = F.get(F.from_json(_col(reply), REPLY_SCHEMA)["data"], 0)
-    return F.when(first["longitude"].isNotNull() & first["latitude"].isNotNull(),
-                  F.struct(first["longitude"].alias("longitude"),
-                           first["latitude"].alias("latitude")))
+    parsed = F.try_parse_json(_col(reply))
+
+    def number(name: str) -> Column:
+        path = f"$.data[0].{name}"
+        kind = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+        return F.when(kind.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"),
+                      F.try_variant_get(parsed, path, "double"))
+
+    longitude, latitude = number("longitude"), number("latitude")
+    return F.when(longitude.isNotNull() & latitude.isNotNull(),
+                  F.struct(longitude.alias("longitude"), latitude.alias("latitude")))

@@ -56,27 +56,26 @@ def parse_replies(replies: DataFrame) -> DataFrame:
                           h["longitude"].alias("longitude"), h["latitude"].alias("latitude"))
 
 
-def first_hits(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Per query, the coordinates and attempt of its earliest hit within ``max_attempts``.
+def first_hits(replies: DataFrame) -> DataFrame:
+    """Per query, the coordinates and attempt of its earliest hit, however late.
 
     ``min_by`` aggregates partially in the map tasks, so a query with many attempts is no
     hotter than any other.
     """
-    hits = parse_replies(replies).where(F.col("hit") & (F.col("attempt") <= max_attempts))
+    hits = parse_replies(replies).where("hit")
     best = F.min_by(F.struct("longitude", "latitude", "attempt"), F.col("attempt"))
     return (hits.groupBy("query").agg(best.alias("_h"))
             .select("query", "_h.longitude", "_h.latitude", "_h.attempt"))
 
 
-def geocode_from_log(addresses: DataFrame, replies: DataFrame,
-                     max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def geocode_from_log(addresses: DataFrame, replies: DataFrame) -> DataFrame:
     """``city, longitude, latitude, attempt`` for each address; NULLs when there is no hit.
 
     Both sides are distinct-address sized; the planner sizes the join at run time.
     """
     if "query" not in addresses.columns:
         addresses = addresses.withColumn("query", geocode_query("city"))
-    return (addresses.join(first_hits(replies, max_attempts), "query", "left")
+    return (addresses.join(first_hits(replies), "query", "left")
             .select("city", "longitude", "latitude", "attempt"))
 
 
@@ -86,30 +85,27 @@ def cache_misses(addresses: DataFrame, cache: DataFrame) -> DataFrame:
     return addresses.join(cache.select("city"), "city", "left_anti")
 
 
-def coordinates(addresses: DataFrame, cache: DataFrame, replies: DataFrame,
-                max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def coordinates(addresses: DataFrame, cache: DataFrame, replies: DataFrame) -> DataFrame:
     """One row per address: cached values as stored, else the first logged hit, else NULL."""
     cached = addresses.join(cache, "city", "inner").select("city", "longitude", "latitude")
-    fetched = geocode_from_log(cache_misses(addresses, cache), replies, max_attempts)
+    fetched = geocode_from_log(cache_misses(addresses, cache), replies)
     return cached.unionByName(fetched.select("city", "longitude", "latitude"))
 
 
-def merge_cache(cache: DataFrame, addresses: DataFrame, replies: DataFrame,
-                max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def merge_cache(cache: DataFrame, addresses: DataFrame, replies: DataFrame) -> DataFrame:
     """The cache plus every missing address that has a hit; addresses without one are left out,
     so a later run asks again.  Merging twice gives the same table."""
-    fetched = geocode_from_log(cache_misses(addresses, cache), replies, max_attempts)
+    fetched = geocode_from_log(cache_misses(addresses, cache), replies)
     new = fetched.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
     return cache.select("city", "longitude", "latitude").unionByName(
         new.select("city", "longitude", "latitude"))
 
 
-def address_coordinates(trips: DataFrame, cache: DataFrame, replies: DataFrame,
-                        max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def address_coordinates(trips: DataFrame, cache: DataFrame, replies: DataFrame) -> DataFrame:
     """Coordinates for every address a trip may carry: the whole cache (whatever the borough)
     plus the known addresses it lacks, geocoded from the log.  Unique on ``city``."""
     misses = cache_misses(known_addresses(trips), cache)
-    fetched = geocode_from_log(misses, replies, max_attempts)
+    fetched = geocode_from_log(misses, replies)
     return cache.select("city", "longitude", "latitude").unionByName(
         fetched.select("city", "longitude", "latitude"))
 

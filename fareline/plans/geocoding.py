@@ -48,7 +48,7 @@ coords AS (
 hits AS (
   SELECT query, arg_min(longitude, attempt) AS longitude, arg_min(latitude, attempt) AS latitude,
          min(attempt) AS attempt
-  FROM coords WHERE hit AND attempt <= {G.MAX_ATTEMPTS} GROUP BY query)
+  FROM coords WHERE hit GROUP BY query)
 """
 
 

@@ -116,10 +116,9 @@ def clean_once(spark: SparkSession, raw_path: str, folder: str, fmt: str = "parq
     return materialize_once(spark, folder, CLEANED_OUTPUTS, build, fmt)
 
 
-def coordinates_for(trips: DataFrame, cache: DataFrame, replies: DataFrame,
-                    max_attempts: int = G.MAX_ATTEMPTS) -> DataFrame:
+def coordinates_for(trips: DataFrame, cache: DataFrame, replies: DataFrame) -> DataFrame:
     """Coordinates for every address the trips may carry (see ``address_coordinates``)."""
-    return G.address_coordinates(trips, cache, replies, max_attempts)
+    return G.address_coordinates(trips, cache, replies)
 
 
 def refresh_geo_cache(spark: SparkSession, trips: DataFrame, cache: DataFrame,
@@ -143,8 +142,7 @@ def refresh_geo_cache(spark: SparkSession, trips: DataFrame, cache: DataFrame,
         "replies": G.fetch_replies(misses, provider, max_attempts, partitions,
                                    backoff_seconds)})["replies"]
     return materialize_once(spark, cache_path, ["cache"], lambda: {
-        "cache": G.merge_cache(cache, misses.select("city", "query"), replies,
-                               max_attempts)})["cache"]
+        "cache": G.merge_cache(cache, misses.select("city", "query"), replies)})["cache"]
 
 
 def integrate(cleaned: DataFrame, lookup: DataFrame, coords: DataFrame) -> DataFrame:

@@ -253,25 +253,6 @@ def _side_by_side(parts: list[DataFrame], cols: dict[str, str]) -> DataFrame:
     return out.agg(*[F.max(c).alias(c) for c in cols])
 
 
-def cleaning_summary_of(raw: DataFrame) -> DataFrame:
-    """The summary for any raw trip frame; the vocabulary counts a missing place as one value.
-
-    One scan and one whole-row shuffle: the distinct rows carry their copy counts, so raw and
-    distinct totals come from the same aggregate, and the place vocabulary is taken from the
-    distinct rows (the same set of values, far fewer rows).
-    """
-    grouped = _with_copies(raw)
-    stats = grouped.agg(
-        F.sum("_copies").cast("bigint").alias("raw_rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_if(R.duration(grouped) < 0).alias("negative_durations"))
-    places = (grouped.select(F.explode(F.array("pu_location", "do_location")).alias("place"))
-              .distinct().agg(F.count(F.lit(1)).alias("location_values")))
-    return _side_by_side([stats, places], {
-        "raw_rows": "bigint", "distinct_rows": "bigint", "location_values": "bigint",
-        "negative_durations": "bigint"})
-
-
 def _with_copies(raw: DataFrame) -> DataFrame:
     rows = nan_to_null(raw)
     return rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns]).agg(

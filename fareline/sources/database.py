@@ -15,11 +15,13 @@ load can leave a partial table that ``ignore`` then keeps, so recover with ``ove
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.session import checkpoint_dir
+from fareline.sources.files import fs_path, is_complete, path_exists
 
 
 @dataclass
@@ -44,7 +46,12 @@ class TableSink:
         elif self.catalog_database:
             df.write.mode(mode).saveAsTable(f"`{self.catalog_database}`.`{table}`")
         elif self.folder:
-            df.write.mode(mode).parquet(self.table_path(table))
+            spark, path = df.sparkSession, self.table_path(table)
+            if mode == "ignore" and path_exists(spark, path) and not is_complete(spark, path):
+                # An interrupted load: set it aside and fill the table.
+                fs, started = fs_path(spark, path)
+                fs.rename(started, fs_path(spark, f"{path}.incomplete-{uuid.uuid4().hex[:12]}")[1])
+            df.write.mode(mode).parquet(path)
         else:
             raise ValueError("the sink names no database, catalog or folder")
 

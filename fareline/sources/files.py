@@ -35,9 +35,10 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV folder with a header; a missing value is an empty field, text with commas or quotes
-    is quoted with doubled quotes, wall-clock times keep the feed's format.  An existing
+    is quoted with doubled quotes, blanks at its ends stay, wall-clock times keep the feed's format.  An existing
     ``path`` is an error unless another ``mode`` is asked for."""
     (df.write.mode(mode).option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", WALLCLOCK_WRITE_FORMAT).csv(path))
 
 
@@ -53,11 +54,14 @@ def write_outputs(outputs: Mapping[str, DataFrame], folder: str, fmt: str = "par
 
 
 def source_key(spark: SparkSession, path: str) -> str:
-    """A short key naming ``path`` and its current size and modification time, so that outputs
-    derived from it are rebuilt when the input changes."""
+    """A short key naming ``path`` and the size and modification time of every file below it, so
+    that outputs derived from it are rebuilt when the input changes, in whatever subfolder."""
     fs, p = fs_path(spark, path)
-    status = fs.getFileStatus(p)
-    text = f"{path.rstrip('/')}|{status.getLen()}|{status.getModificationTime()}"
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+    text = "\n".join([path.rstrip("/"), *sorted(found)])
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -69,9 +73,9 @@ def materialize_once(spark: SparkSession, folder: str, names: list[str],
     When every output has its completion marker nothing is computed.  Otherwise all of them are
     built into a fresh staging folder beside ``folder`` and the staging folder is renamed to
     ``folder`` in one step, so readers see both outputs or neither: a crash between two writes
-    leaves only an unused staging folder, and the next run builds again.  If ``folder`` is
-    occupied by an incomplete earlier attempt, it is left alone and the fresh staging folder is
-    used instead.
+    leaves only an unused staging folder, and the next run builds again.  If ``folder`` exists
+    without complete outputs, they are moved into it one by one, and what an interrupted attempt
+    left under their names is set aside beside them.
     """
     folder = folder.rstrip("/")
 
@@ -91,8 +95,15 @@ def materialize_once(spark: SparkSession, folder: str, names: list[str],
         if parent is not None and not fs.exists(parent):
             fs.mkdirs(parent)
         _, src = fs_path(spark, staging)
-        if fs.exists(dst) or not fs.rename(src, dst):
-            target = folder if complete(folder) else staging
+        if not fs.exists(dst):
+            fs.rename(src, dst)
+        elif not complete(folder):
+            for name in names:
+                part = fs_path(spark, f"{folder}/{name}")[1]
+                if fs.exists(part):
+                    fs.rename(part, fs_path(spark, f"{folder}/{name}.incomplete-{uuid.uuid4().hex[:12]}")[1])
+                fs.rename(fs_path(spark, f"{staging}/{name}")[1], part)
+        target = folder if complete(folder) else staging
     return {n: read_output(spark, f"{target}/{n}", fmt) for n in names}
 
 

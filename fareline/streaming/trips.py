@@ -10,6 +10,7 @@ rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,8 +48,9 @@ def distinct_stream(stream: DataFrame, event_time: str | None = None,
 
     By default the state keeps every distinct row, which is exact for copies arriving at any
     distance.  With ``event_time`` (a timestamp column) and ``max_delay`` (such as
-    ``"3 days"``), state older than the watermark is dropped; a copy arriving later than the
-    delay is then emitted again, so use this only when the feed guarantees the bound.
+    ``"3 days"``), state older than the watermark is dropped, and so is every row that arrives
+    later than the delay, even the first copy of its trip; use this only when the feed
+    guarantees the bound.
     """
     if event_time is None:
         return stream.dropDuplicates()
@@ -120,13 +122,13 @@ def append_to_files(stream: DataFrame, path: str, checkpoint: str, available_now
 def keep_current(result: DataFrame, path: str, checkpoint: str, available_now: bool = True):
     """Keep a running aggregate's complete result in a file table.
 
-    Every micro-batch writes the complete result into its own folder ``<path>/batch=<id>``.
-    A batch that Spark replays after a failure finds its folder committed and writes nothing,
-    so no row is counted twice and no earlier output is removed; :func:`read_current` reads the
-    newest committed batch.
+    Every attempt at a micro-batch writes the complete result into a new folder
+    ``<path>/batch=<id>-<attempt>``, so a batch that Spark replays after a failure runs again
+    whatever the first attempt left, no row is counted twice and no earlier output is removed;
+    :func:`read_current` reads the newest committed attempt of the last batch.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("ignore").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+        batch.write.parquet(f"{path.rstrip('/')}/batch={batch_id}-{uuid.uuid4().hex[:12]}")
 
     writer = (result.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -143,10 +145,11 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
         if status.isDirectory() and name.startswith("batch="):
             folder = f"{path.rstrip('/')}/{name}"
             if is_complete(spark, folder):
-                batches.append((int(name.split("=", 1)[1]), folder))
+                number = int(name.removeprefix("batch=").split("-")[0])
+                batches.append((number, status.getModificationTime(), folder))
     if not batches:
         raise FileNotFoundError(f"no committed result under {path}")
-    return spark.read.parquet(max(batches)[1])
+    return spark.read.parquet(max(batches)[2])
 
 
 def run_until_caught_up(start: Callable[[], object]) -> None:
