@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Schema of the part of a geocoder reply that is used: the coordinates of each hit.
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -47,15 +45,19 @@ def reply_hit(reply: Column | str) -> Column:
     A reply is a hit when it is a JSON object whose ``data`` array is non-empty and whose first
     element has numeric ``longitude`` and ``latitude``.  Errors, ``[]``, ``[[]]``, non-JSON text
     and missing replies give NULL; malformed input never fails.
+
+    The parser ignores what follows a complete value, so the reply is parsed inside a list and
+    inside an object: only a text that is one JSON value closes both.
     """
-    parsed = F.try_parse_json(_col(reply))
+    parsed = F.try_parse_json(F.concat(F.lit("["), _col(reply), F.lit("]")))
+    whole = F.try_parse_json(F.concat(F.lit('{"reply":'), _col(reply), F.lit("}"))).isNotNull()
 
     def number(name: str) -> Column:
-        path = f"$.data[0].{name}"
+        path = f"$[0].data[0].{name}"
         kind = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
         return F.when(kind.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"),
                       F.try_variant_get(parsed, path, "double"))
 
     longitude, latitude = number("longitude"), number("latitude")
-    return F.when(longitude.isNotNull() & latitude.isNotNull(),
+    return F.when(whole & longitude.isNotNull() & latitude.isNotNull(),
                   F.struct(longitude.alias("longitude"), latitude.alias("latitude")))

@@ -184,9 +184,10 @@ def lookup_table(spark: SparkSession, fitted: DataFrame) -> DataFrame:
 
 
 def dictionary_values(dictionary: DataFrame, sizes: dict, attribute: str,
-                      max_categories: int) -> list[str]:
-    """Non-missing values of a fitted attribute in code order (checked against the limit)."""
-    if sizes.get(attribute, 0) > max_categories + 1:
+                      max_categories: int | None = None) -> list[str]:
+    """Non-missing values of a fitted attribute in code order; more than ``max_categories``, if
+    given, is an error."""
+    if max_categories is not None and sizes.get(attribute, 0) > max_categories + 1:
         raise ValueError(f"{attribute} has more than {max_categories} categories; "
                          "pass them explicitly")
     rows = (dictionary.where((F.col(ATTRIBUTE) == attribute) & F.col(VALUE).isNotNull())
@@ -194,20 +195,21 @@ def dictionary_values(dictionary: DataFrame, sizes: dict, attribute: str,
     return [r[0] for r in rows]
 
 
-def category_values(df: DataFrame, column: str, max_categories: int) -> list[str]:
-    """Sorted distinct non-missing values of ``column``; more than ``max_categories`` is an error."""
-    rows = (df.where(F.col(column).isNotNull()).select(column).distinct()
-            .orderBy(column).limit(max_categories + 1).collect())
-    if len(rows) > max_categories:
+def category_values(df: DataFrame, column: str, max_categories: int | None = None) -> list[str]:
+    """Sorted distinct non-missing values of ``column``; more than ``max_categories``, if given, is
+    an error."""
+    values = df.where(F.col(column).isNotNull()).select(column).distinct().orderBy(column)
+    rows = (values if max_categories is None else values.limit(max_categories + 1)).collect()
+    if max_categories is not None and len(rows) > max_categories:
         raise ValueError(f"{column} has more than {max_categories} categories; pass them explicitly")
     return [r[0] for r in rows]
 
 
 def one_hot(df: DataFrame, column: str, categories: Iterable[str] | None = None,
-            prefix: str = "", max_categories: int = 1000, case_sensitive: bool = False) -> DataFrame:
+            prefix: str = "", max_categories: int | None = None, case_sensitive: bool = False) -> DataFrame:
     """Replace ``column`` by one boolean column per category, named ``prefix + value``.
 
-    Categories default to the sorted distinct values (checked against ``max_categories``).  A
+    Categories default to the sorted distinct values (at most ``max_categories``, if given).  A
     missing value gives false everywhere.  Names that would clash with each other (ignoring case
     unless ``case_sensitive``) or with other columns are an error.
     """

@@ -19,6 +19,7 @@ from fareline.functions.columns import (
     is_weekend,
     week_of_month,
 )
+from fareline.operators.joins import checked_broadcast
 from fareline.operators.trips import PASSENGER_FILL
 from fareline.sources.trips import DROPOFF, PICKUP, wallclock
 
@@ -213,14 +214,17 @@ def voided_twin_summary(trips: DataFrame, sign_column: str = "total_amount") ->
 
     A voided twin is a copy of a trip with every dollar column negated.  Rows are grouped by
     their values with dollar amounts taken as absolute values, so a trip and its twin fall in
-    one group; a voided row is matched when its group also holds a non-negative row.  One
-    aggregate over the distinct rows, no pairing of rows.
+    one group; a voided row is matched when its group also holds a non-negative row.  Only rows
+    whose values hash like a voided row's are grouped, so most trips are never shuffled, and no
+    rows are paired.
     """
     dollars = [c for c in DOLLAR_COLUMNS if c in trips.columns]
     keys = [F.abs(F.col(c)).alias(c) if c in dollars else F.col(f"`{c}`") for c in trips.columns]
     negative = F.coalesce(F.col(sign_column) < 0, F.lit(False))
-    groups = trips.groupBy(*keys).agg(F.count_if(negative).alias("_voided"),
-                                      F.count_if(~negative).alias("_kept"))
+    hashed = trips.withColumn("_values", F.xxhash64(*keys))
+    voided = checked_broadcast(hashed.where(negative).select("_values").distinct())
+    groups = hashed.join(voided, "_values", "left_semi").groupBy(*keys).agg(
+        F.count_if(negative).alias("_voided"), F.count_if(~negative).alias("_kept"))
     return groups.agg(
         F.sum("_voided").cast("bigint").alias("voided_rows"),
         F.sum(F.when(F.col("_kept") > 0, F.col("_voided")).otherwise(0)).cast("bigint")

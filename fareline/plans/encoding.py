@@ -181,19 +181,6 @@ SELECT a.column_name AS attribute, a.rows::BIGINT AS rows, (a.rows - r.n)::BIGIN
 FROM a JOIN r USING (column_name) LEFT JOIN cc USING (column_name) LEFT JOIN cv USING (column_name)"""
 
 
-def build_trip_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaning job's encoding dictionary (fixed flag rows plus fitted attributes)."""
-    dictionary, _ = E.fit_dictionary(read_raw_trips(spark, data_dir))
-    return E.lookup_table(spark, dictionary)
-
-
-BUILD_TRIP_LOOKUP_SQL = DISTINCT_TRIPS_SQL + FRESH_DICTIONARY_SQL + """
-SELECT * FROM dict
-UNION ALL SELECT * FROM (VALUES ('store_and_fwd_flag', 'N', 0::BIGINT),
-  ('store_and_fwd_flag', 'Y', 1::BIGINT), ('ordered_through_phone_or_app', 'Street-hail', 0::BIGINT),
-  ('ordered_through_phone_or_app', 'Dispatch', 1::BIGINT)) v(column_name, original_value, imputed_value)"""
-
-
 def location_dictionary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
     return E.fit_dictionary(read_raw_trips(spark, data_dir),
                             {"location": E.TRIP_DICTIONARY_SOURCES["location"]})
@@ -250,7 +237,7 @@ LEFT JOIN dict d ON d.column_name = 'location' AND d.original_value IS NOT DISTI
 def trips_by_rate_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trips per rate type, with the code a fresh fit gives the value."""
     counts = distinct_trips(spark, data_dir).groupBy("rate_type").agg(
-        F.count(F.lit(1)).alias("trips"))
+        F.count(F.lit(1)).alias("trips")).cache()
     numbered, _ = E.number_values(counts, group=None, value="rate_type", code="rate_type_code")
     return numbered.select("rate_type", "rate_type_code", "trips")
 
@@ -286,7 +273,7 @@ WHERE trip_type IS NOT NULL AND trip_type NOT IN ('Street-hail', 'Dispatch') GRO
 def vendor_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor values that become one-hot columns, their column position and their trips."""
     counts = (distinct_trips(spark, data_dir).where(F.col("vendor").isNotNull())
-              .groupBy("vendor").agg(F.count(F.lit(1)).alias("trips")))
+              .groupBy("vendor").agg(F.count(F.lit(1)).alias("trips")).cache())
     numbered, _ = E.number_values(counts, group=None, value="vendor", code="position")
     return numbered.select("vendor", F.col("position").cast("int"), "trips")
 

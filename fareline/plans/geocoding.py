@@ -10,7 +10,8 @@ from fareline.operators import geocoding as G
 from fareline.operators.trips import with_times
 from fareline.plans.common import DISTINCT_TRIPS_SQL, distinct_trips, table
 from fareline.sources.trips import read_raw_trips
-from fareline.session import scratch_path
+from fareline.session import checkpoint_dir
+from fareline.sources.files import materialize_once, source_key
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -91,16 +92,26 @@ GEOCODE_CACHE_MISSES_SQL = GEOCODING_SQL + """
 SELECT city, query FROM known WHERE city NOT IN (SELECT city FROM geo_cache)"""
 
 
+def saved_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered cache plus the missing known addresses that have a logged hit, stored under
+    the shared folder once for each state of the trips, the cache and the reply log."""
+    paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in ("green_trips", "geo_cache", "geocoder_replies")]
+    folder = f"{checkpoint_dir(spark)}/geo-cache-{'-'.join(source_key(spark, p) for p in paths)}"
+
+    def build():
+        trips, cache, replies = _inputs(spark, data_dir)
+        return {"cache": G.merge_cache(cache, G.known_addresses(trips), replies)}
+    return materialize_once(spark, folder, ["cache"], build)["cache"]
+
+
 def build_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates of every known address: cached, else first logged hit, else missing.
 
-    New hits are added to a fresh copy of the cache under the shared folder.
+    New hits are added to the saved cache, which a later call over the same tables reads.
     """
-    trips, cache, replies = _inputs(spark, data_dir)
-    known = G.known_addresses(trips)
-    merged = G.merge_cache(cache, known, replies)
-    merged.write.parquet(scratch_path(spark, "geo_cache"))
-    return G.coordinates(known.select("city"), cache, replies)
+    known = G.known_addresses(read_raw_trips(spark, data_dir)).select("city")
+    return known.join(saved_cache(spark, data_dir), "city", "left").select(
+        "city", "longitude", "latitude")
 
 
 BUILD_COORDINATES_SQL = GEOCODING_SQL + """
@@ -112,12 +123,8 @@ WHERE k.city NOT IN (SELECT city FROM geo_cache)"""
 
 def merge_geo_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cache plus the missing known addresses that have a hit, written back as the new
-    saved cache (a fresh folder under the shared folder) and read from there."""
-    trips, cache, replies = _inputs(spark, data_dir)
-    merged = G.merge_cache(cache, G.known_addresses(trips), replies)
-    path = scratch_path(spark, "geo_cache")
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
+    saved cache and read from there."""
+    return saved_cache(spark, data_dir)
 
 
 MERGE_GEO_CACHE_SQL = GEOCODING_SQL + """

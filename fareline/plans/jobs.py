@@ -13,6 +13,8 @@ job and the report read them from there, as the original task chain reads the cl
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,22 +26,19 @@ from fareline.operators.cleaning import drop_duplicate_rows
 from fareline.operators.joins import dimension_join, dimension_rows
 from fareline.operators.trips import add_features, clean_measures, with_times
 from fareline.plans.common import DISTINCT_TRIPS_SQL, distinct_trips, table
-from fareline.plans.encoding import decode_locations
+from fareline.plans.encoding import FRESH_DICTIONARY_SQL, decode_locations
 from fareline.session import checkpoint_dir, scratch_path
 from fareline.sources.database import TableSink, load_parquet_table as load_parquet
 from fareline.sources.database import load_table, session_sink
-from fareline.sources.files import materialize_once, source_key, write_outputs
+from fareline.sources.files import is_complete, materialize_once, source_key, write_outputs
 from fareline.sources.trips import RAW_TRIP_SCHEMA, ingest_trips, normalized_names, read_trips
 
-# Database tables the integration job fills.
+# Database tables that the integration job fills unless it is given others.
 TRIPS_TABLE = "M4_green_taxis_11_2017"
 LOOKUP_TABLE = "lookup_table"
 
 CLEANED_OUTPUTS = ["trips", "lookup"]
 
-# Most vendor values that become one-hot columns; more is an error rather than a wide table.
-MAX_VENDORS = 1000
-
 
 # ---------------------------------------------------------------------------------------------
 # Jobs
@@ -62,10 +61,10 @@ def clean_trips(raw: DataFrame, vendors: list[str] | None = None,
         dictionary, sizes = E.fit_dictionary(raw, {**E.TRIP_DICTIONARY_SOURCES,
                                                    "vendor": ("vendor",)})
         cats = vendors if vendors is not None else E.dictionary_values(
-            dictionary, sizes, "vendor", MAX_VENDORS)
+            dictionary, sizes, "vendor")
         dictionary = dictionary.where(F.col(E.ATTRIBUTE) != "vendor")
     else:
-        cats = vendors if vendors is not None else E.category_values(raw, "vendor", MAX_VENDORS)
+        cats = vendors if vendors is not None else E.category_values(raw, "vendor")
     distinct = raw if deduplicated else drop_duplicate_rows(raw)
     features = add_features(clean_measures(distinct))
     encoded = E.one_hot(features, "vendor", cats)
@@ -127,22 +126,43 @@ def refresh_geo_cache(spark: SparkSession, trips: DataFrame, cache: DataFrame,
                       backoff_seconds: float = 0.0) -> DataFrame:
     """Geocode the known addresses the cache lacks with a live ``provider`` and save the result.
 
-    Only cache misses are sent.  Each request is logged; the log is stored once as
-    ``<log_path>/replies`` and read back, so later steps never repeat a request and the choice
-    of hit is made in Spark from the stored replies.  Hits are appended to a new cache stored as
-    ``<cache_path>/cache``; addresses without a hit are not cached, so a later refresh asks
-    again.  With a warm cache the provider is never called.
+    Only places without coordinates are sent.  Each refresh that asks stores its requests once,
+    the first as ``<log_path>/replies`` and later ones as ``<log_path>/<number>/replies``, and
+    reads them back, so later steps never repeat a request.  The cache is saved as ``<cache_path>/<logs merged>/cache`` and the next refresh
+    starts from the newest one: it asks for new places and again for those without a hit, and
+    for nothing when all are known.
 
-    The job is restartable: both outputs are committed by renaming a staging folder, and a run
-    that finds a complete log reuses it instead of asking the provider again, so a job that died
-    after the requests only redoes the merge.
+    The job is restartable: outputs are committed by renaming a staging folder, and replies
+    that no saved cache has merged yet are merged instead of asked for again.
     """
-    misses = G.cache_misses(G.known_addresses(trips), cache)
-    replies = materialize_once(spark, log_path, ["replies"], lambda: {
-        "replies": G.fetch_replies(misses, provider, max_attempts, partitions,
-                                   backoff_seconds)})["replies"]
-    return materialize_once(spark, cache_path, ["cache"], lambda: {
-        "cache": G.merge_cache(cache, misses.select("city", "query"), replies)})["cache"]
+    log_path, cache_path = log_path.rstrip("/"), cache_path.rstrip("/")
+
+    def log(number: int) -> str:
+        return f"{log_path}/{number:06d}" if number else log_path
+
+    logged = 0
+    while is_complete(spark, f"{log(logged)}/replies"):
+        logged += 1
+    merged = next((n for n in range(logged, -1, -1)
+                   if is_complete(spark, f"{cache_path}/{n:06d}/cache")), None)
+    if merged is not None:
+        saved = spark.read.parquet(f"{cache_path}/{merged:06d}/cache")
+        cache = saved.unionByName(cache.select(saved.columns).join(saved, "city", "left_anti"))
+    misses = G.cache_misses(G.known_addresses(trips), cache).select("city", "query").cache()
+    pending = [spark.read.parquet(f"{log(n)}/replies") for n in range(merged or 0, logged)]
+    unasked = misses
+    for replies in pending:
+        unasked = unasked.join(replies, "query", "left_anti")
+    if not logged or not unasked.isEmpty():
+        pending.append(materialize_once(spark, log(logged), ["replies"], lambda: {
+            "replies": G.fetch_replies(unasked, provider, max_attempts, partitions,
+                                       backoff_seconds)})["replies"])
+        logged += 1
+    if merged == logged:
+        return cache
+    replies = reduce(DataFrame.unionByName, pending)
+    return materialize_once(spark, f"{cache_path}/{logged:06d}", ["cache"], lambda: {
+        "cache": G.merge_cache(cache, misses, replies)})["cache"]
 
 
 def integrate(cleaned: DataFrame, lookup: DataFrame, coords: DataFrame) -> DataFrame:
@@ -169,11 +189,15 @@ def integrate(cleaned: DataFrame, lookup: DataFrame, coords: DataFrame) -> DataF
 
 
 def integrate_and_load(integrated: DataFrame, lookup: DataFrame, sink: TableSink | None = None,
-                       full_lookup: bool = False) -> None:
-    """Load the integrated trips and the lookup (location rows unless ``full_lookup``) once."""
+                       full_lookup: bool = False, trips_table: str = TRIPS_TABLE,
+                       lookup_table: str = LOOKUP_TABLE) -> None:
+    """Load the integrated trips and the lookup (location rows unless ``full_lookup``) once.
+
+    Codes belong to one fit, so give each month's trips and lookup tables of their own.
+    """
     rows = lookup if full_lookup else lookup.where(F.col(E.ATTRIBUTE) == "location")
-    load_table(integrated, TRIPS_TABLE, sink)
-    load_table(rows, LOOKUP_TABLE, sink)
+    load_table(integrated, trips_table, sink)
+    load_table(rows, lookup_table, sink)
 
 
 def trip_report(cleaned: DataFrame, exclude_boroughs: list[str] | None = None
@@ -359,6 +383,19 @@ def clean_trips_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned_outputs(spark, data_dir)["trips"]
 
 
+def build_trip_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning job's encoding dictionary (fixed flag rows plus fitted attributes), stored
+    beside the cleaned trips that it decodes."""
+    return cleaned_outputs(spark, data_dir)["lookup"]
+
+
+BUILD_TRIP_LOOKUP_SQL = DISTINCT_TRIPS_SQL + FRESH_DICTIONARY_SQL + """
+SELECT * FROM dict
+UNION ALL SELECT * FROM (VALUES ('store_and_fwd_flag', 'N', 0::BIGINT),
+  ('store_and_fwd_flag', 'Y', 1::BIGINT), ('ordered_through_phone_or_app', 'Street-hail', 0::BIGINT),
+  ('ordered_through_phone_or_app', 'Dispatch', 1::BIGINT)) v(column_name, original_value, imputed_value)"""
+
+
 def materialize_cleaned_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restartable cleaning: skipped when the stored trips and lookup are both complete."""
     return cleaned_outputs(spark, data_dir)["trips"]

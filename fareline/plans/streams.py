@@ -57,7 +57,7 @@ def stream_clean_trips_to_table(spark: SparkSession, data_dir: str) -> DataFrame
     """
     raw = read_raw_trips(spark, data_dir)
     dictionary, sizes = E.fit_dictionary(raw, {**E.TRIP_DICTIONARY_SOURCES, "vendor": ("vendor",)})
-    vendors = E.dictionary_values(dictionary, sizes, "vendor", 1000)
+    vendors = E.dictionary_values(dictionary, sizes, "vendor")
     dictionary = dictionary.where(F.col(E.ATTRIBUTE) != "vendor")
     folder = scratch_path(spark, "stream-clean")
     cleaned = S.clean_stream(S.read_trip_stream(spark, _source(data_dir)), dictionary, sizes,

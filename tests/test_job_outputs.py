@@ -2,9 +2,10 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from fareline.plans import geocoding, jobs, streams
+from fareline.plans import geocoding, jobs, reports, streams
 from fareline.plans.common import distinct_trips
 from fareline.sources.database import session_sink
 
@@ -57,3 +58,22 @@ def test_loads_create_a_table_once(spark, data_root):
 def test_streaming_cleaner_matches_the_batch_cleaner(spark, data_root):
     d = os.path.join(data_root, "odd")
     _same(streams.stream_clean_trips_to_table(spark, d), jobs.cleaned_outputs(spark, d)["trips"])
+
+
+def test_loaded_trips_are_the_integrated_ones(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    _same(jobs.load_integrated_trips(spark, d), jobs.integrate_trips(spark, d))
+
+
+def test_report_table_holds_the_reports(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    table = {(r.section, r.key): r.value for r in jobs.trip_report_query(spark, d).collect()}
+    assert table["trips", None] == distinct_trips(spark, d).count()
+    days = {str(r.day): r.avg_tip for r in reports.avg_tip_by_day(spark, d).collect()}
+    shown = {key: value for (section, key), value in table.items() if section == "avg_tip_by_day"}
+    assert shown == pytest.approx(days)
+
+
+def test_coordinates_are_saved_once_and_read_again(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    assert set(geocoding.saved_cache(spark, d).inputFiles()) == set(geocoding.merge_geo_cache(spark, d).inputFiles())

@@ -5,10 +5,12 @@ import os
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fareline.operators import encoding as E
 from fareline.plans import jobs, reports
 from fareline.plans.common import distinct_trips
+from fareline.sources.database import TableSink
 
 
 def _fake_geocoder(query):
@@ -80,6 +82,36 @@ def test_refresh_restart_reuses_the_stored_log_and_asks_no_one(spark, scratch_di
     assert sorted(map(tuple, kept.collect())) == expected
 
 
+def test_a_later_refresh_asks_only_for_new_places(spark, scratch_dir):
+    cache = spark.createDataFrame([], "city string, longitude double, latitude double")
+    log, saved = os.path.join(scratch_dir, "log6"), os.path.join(scratch_dir, "cache6")
+    places = "pu_location string, do_location string"
+    jobs.refresh_geo_cache(spark, spark.createDataFrame([("Bronx,A", "Queens,B")], places), cache,
+                           _fake_geocoder, log, saved)
+    later = spark.createDataFrame([("Bronx,A", "Bronx,New")], places)
+    out = jobs.refresh_geo_cache(spark, later, cache, _fake_geocoder, log, saved)
+    assert {r.city for r in out.collect()} == {"Bronx,A", "Queens,B", "Bronx,New"}
+    asked = spark.read.parquet(os.path.join(log, "000001", "replies")).collect()
+    assert [r["query"] for r in asked] == ["Bronx,New"]
+    again = jobs.refresh_geo_cache(spark, later, cache, _fake_geocoder, log, saved)
+    assert again.count() == 3 and not os.path.exists(os.path.join(log, "000002"))
+
+
+def test_more_than_a_thousand_vendors_are_encoded(spark):
+    rows = spark.range(1100).select(F.format_string("v%04d", "id").alias("vendor"))
+    assert len(E.one_hot(rows, "vendor").columns) == 1100
+
+
+def test_two_months_load_into_tables_of_their_own(spark, scratch_dir):
+    sink = TableSink(folder=os.path.join(scratch_dir, "months"))
+    for month in (1, 2):
+        trips = spark.createDataFrame([(month,)], "pu_location int")
+        lookup = spark.createDataFrame([("location", f"Bronx,{month}", month)],
+                                       "column_name string, original_value string, imputed_value int")
+        jobs.integrate_and_load(trips, lookup, sink, trips_table=f"trips_{month}", lookup_table=f"lookup_{month}")
+    assert sink.read(spark, "trips_2").first()[0] == sink.read(spark, "lookup_2").first().imputed_value == 2
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -66,6 +66,7 @@ def test_late_attempts_and_odd_replies(spark):
     # Made-up reply bodies.
     replies = {hit: True, '{"data":[{"longitude":1,"latitude":2},5]}': True, '{"data":[{"longitude":1,"latitude":2},[]]}': True,
                '{"data":[{"longitude":"NaN","latitude":2}]}': False, "{'data':[{'longitude':1,'latitude':2}]}": False,
+               f"{hit} busy": False, f"{hit}{hit}": False, f"{hit},{hit}": False, f"{hit}] x": False, f"{hit}}} x": False, f" {hit} ": True,
                '{"data":[[]]}': False, "": False, "busy": False}
     rows = spark.createDataFrame([(r,) for r in replies], "reply string").select("reply", reply_hit("reply").alias("hit"))
     assert {r.reply: r.hit is not None for r in rows.collect()} == replies
