@@ -7,9 +7,11 @@ agree on a whole band of coordinates are candidates, and every candidate link is
 the full shingle sets.
 
 Equal sets are one class from the start, so a text repeated a million times costs one row.
-Within a band's bucket the members are first compared with its smallest one.  Members that are
-then still in different components are compared if they share one of their rarest shingles, which
-linked sets must.  So no bucket emits all its pairs, and none is cut short.
+Within a band's bucket the members are first compared with its hub, the member that meets most
+documents over all bands.  Edited copies of one text lie round that text, so the hub links most of
+them.  Members that are then still in different components are compared if they share one of their
+rarest shingles early enough, which linked sets must.  So no bucket emits all its pairs, and none
+is cut short.
 """
 
 from __future__ import annotations
@@ -113,7 +115,8 @@ def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _rarest_of(common):
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The rarest shingles of each text, as many as a linked text must share one of."""
+        """The rarest shingles of each text, as many as a linked text must share one of, with
+        their places from the rarest on and the size of the text's set."""
         for batch in batches:
             hashes, firsts = shingle_sets(*text_bytes(batch.column("text")), SHINGLE_WORDS)
             counts, kept = common.value[_slots(hashes)], []
@@ -124,14 +127,18 @@ def _rarest_of(common):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(batch.column("doc_id").to_numpy(), sizes)),
                  pa.array(np.repeat(batch.column("component").to_numpy(), sizes)),
-                 pa.array(hashes[np.concatenate(kept)].view(np.int64))], ["doc_id", "component", "shingle"])
+                 pa.array(hashes[np.concatenate(kept)].view(np.int64)),
+                 pa.array(np.concatenate([np.arange(n) for n in sizes])),
+                 pa.array(np.repeat(np.diff(firsts), sizes))],
+                ["doc_id", "component", "shingle", "place", "size"])
     return rarest
 
 
 def _left_over(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (a, b) of different components that could still be linked: members of buckets with
-    more than two members and several components that share one of their rarest shingles.  Texts
-    with little more in common than a frequent passage share none of those."""
+    more than two members and several components that share one of their rarest shingles.  All
+    sets rank shingles alike, so two sets have in common at most what follows their first shared
+    one; it must be enough for a link."""
     mixed = members.groupBy("band", "key").agg(
         F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
     ).where("low != high and n > 2").select("band", "key")
@@ -140,10 +147,13 @@ def _left_over(members: DataFrame, texts: DataFrame) -> DataFrame:
     counts = open_.select("text").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     table[counts["slot"]] = counts["n"]
     rare = open_.mapInArrow(_rarest_of(members.sparkSession.sparkContext.broadcast(table)),
-                            "doc_id long, component long, shingle long")
-    other = rare.select(F.col("doc_id").alias("b"), F.col("component").alias("other"), "shingle")
+                            "doc_id long, component long, shingle long, place long, size long")
+    other = rare.select(F.col("doc_id").alias("b"), F.col("component").alias("other"), "shingle",
+                        F.col("place").alias("other_place"), F.col("size").alias("other_size"))
+    enough = (F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")) * (100 + PERCENT)
+              >= PERCENT * (F.col("size") + F.col("other_size")))
     return (rare.withColumnRenamed("doc_id", "a").join(other, "shingle")
-            .where("a > b and component != other").select("a", "b").distinct())
+            .where("a > b and component != other").where(enough).select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -163,7 +173,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     leaders = signed.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("leader"))
     banded = (signed.join(leaders, alike).where("doc_id = leader")
               .select("doc_id", F.posexplode("bands").alias("band", "key")))
-    shared = banded.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = banded.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     members = scratch.keep(banded.join(shared, ["band", "key"]), "members")
     texts = scratch.keep(rows.join(members.select("doc_id").distinct(), "doc_id"), "texts")
 
@@ -173,8 +183,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .mapInArrow(_confirmed, "a long, b long, linked boolean"), name)
 
-    least = members.groupBy("band", "key").agg(F.min("doc_id").alias("b"))
-    stars = members.join(least, ["band", "key"]).select(F.col("doc_id").alias("a"), "b").where("a != b").distinct()
+    met = members.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    hubs = members.join(met, "doc_id").groupBy("band", "key").agg(
+        F.max_by("doc_id", F.struct("met", "doc_id")).alias("hub"))
+    stars = (members.join(hubs, ["band", "key"]).where("doc_id != hub")
+             .select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct())
     first = confirmed(stars, "stars")
     joined = components(first.where("linked").select("a", "b"), scratch, "joined")
     labelled = (members.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
