@@ -45,22 +45,48 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_near_duplicates_match_all_pairs(docs, empty):
+def all_pairs_groups(texts):
+    """(shingles, smallest linked id, kept) of each text, from comparing all pairs."""
     sets = []
-    for text in made_texts():
+    for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets.append({tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set())
+    links = [(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets[:a])
+             if x and y and 100 * len(x & y) >= 75 * len(x | y)]
     label = list(range(len(sets)))
     for _ in sets:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= 75 * len(x | y):
-                    label[a] = label[b] = min(label[a], label[b])
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in minhash.near_duplicates(docs).collect()}
-    assert got == {i: (len(s), label[i], label[i] == i) for i, s in enumerate(sets)}
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    return {i: (len(s), label[i], label[i] == i) for i, s in enumerate(sets)}
+
+
+def groups_found(docs):
+    return {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in minhash.near_duplicates(docs).collect()}
+
+
+def test_near_duplicates_match_all_pairs(docs, empty):
+    assert groups_found(docs) == all_pairs_groups(made_texts())
     assert minhash.near_duplicates(empty).count() == 0
 
 
+def test_edited_copies_of_one_text_match_all_pairs(spark):
+    """Made-up copies with few to many changed words: some link with the text in their middle,
+    some only with each other, some with nothing."""
+    rng = random.Random(11)
+    base, texts = [f"w{rng.randrange(5000)}" for _ in range(200)], []
+    for i in range(150):
+        copy = list(base)
+        for at in rng.sample(range(200), rng.randrange(1, 14)):
+            copy[at] = f"x{rng.randrange(5000)}"
+        texts.append(" ".join(copy[:200 - i % 7]))
+        if i % 10 == 0:
+            texts.append(texts[-1] + " and more")
+    expected = all_pairs_groups(texts)
+    assert 1 < len({component for _, component, _ in expected.values()}) < len(texts)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert groups_found(rows) == expected
+
+
 def test_repeats_match_a_scan_of_all_strings(docs, empty):
     first, want = set(), {}
     for i, text in enumerate(made_texts()):
