@@ -413,8 +413,10 @@ def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _integrated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     outputs = cleaned_outputs(spark, data_dir)
-    coords = coordinates_for(read_trips(spark, f"{data_dir.rstrip('/')}/green_trips.parquet"),
-                             table(spark, data_dir, "geo_cache"),
+    # The lookup lists every place of the trips, so they need no scan of their own here.
+    places = outputs["lookup"].where(F.col(E.ATTRIBUTE) == "location").select(
+        *[F.col(E.VALUE).alias(c) for c in G.TRIP_ADDRESS_COLUMNS])
+    coords = coordinates_for(places, table(spark, data_dir, "geo_cache"),
                              table(spark, data_dir, "geocoder_replies"))
     return integrate(outputs["trips"], outputs["lookup"], coords), outputs["lookup"]
 
