@@ -24,8 +24,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language; a document without a language gets the one it is found in."""
-    found = language.with_language(docs, language.learn(docs), "lang_found", "lang_found_score")
+    """Drop documents in no language; a document without a language gets the one it is found in.
+
+    If no document has a language, none can be found: texts with a letter stay as they are."""
+    filters = language.learn(docs)
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.with_language(docs, filters, "lang_found", "lang_found_score")
     return (found.where(F.col("lang_found") != language.UNKNOWN)
             .withColumn("lang", F.coalesce("lang", "lang_found")).select(*docs.columns))
 

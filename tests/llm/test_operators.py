@@ -217,6 +217,13 @@ def test_unlabelled_and_empty_tables(docs, empty, spark):
     assert {r.lang_pred for r in found.select("lang_pred").distinct().collect()} == {language.UNKNOWN}
 
 
+def test_documents_stay_when_no_language_is_known(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.drop_unreadable(docs.sparkSession, unlabelled, "").collect()
+    assert {r.doc_id for r in kept} == {i for i, t in enumerate(made_texts()) if t and t.strip()}
+    assert {r.lang for r in kept} == {None}
+
+
 def test_pipeline_runs_on_odd_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     packed = corpus_pipeline.run(spark, folder)
