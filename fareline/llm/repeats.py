@@ -32,7 +32,6 @@ from fareline.llm.texts import RollingHash, mix, spans
 LENGTH = 50
 SEED = 20
 _HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
-_WHOLE_BYTES = 5
 
 EARLIER, OPEN = 1, 2
 
@@ -95,7 +94,7 @@ def seeds_of(block: pa.Table, length: int) -> Seeds:
         run = np.flatnonzero(np.append(True, (seed[1:] != seed[:-1]) | (row[1:] != row[:-1])))
         count, first, seed = np.diff(np.append(run, len(string))), string[run], seed[run]
         whole = mix(hashes.of(first, first + count - 1 + length) + (seed - first).astype(np.uint64))
-        parts.append((grams[seed], whole >> np.uint64(64 - 8 * _WHOLE_BYTES), row[run], first + starts[begin], count))
+        parts.append((grams[seed], whole, row[run], first + starts[begin], count))
     empty = (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3
     return Seeds(ids, starts, data, *(np.concatenate(p) for p in zip(*parts or [empty])))
 
@@ -111,8 +110,7 @@ def _asked_surroundings(block: pa.Table, length: int, n: int) -> pa.Table:
     out: dict[str, list] = {"bucket": [], "seeds": [], "wholes": [], "docs": []}
     for bucket, groups in own.by_bucket(n):
         lead = own.leads[groups]
-        wholes = own.whole[lead].view(np.uint8).reshape(-1, 8)[:, :_WHOLE_BYTES]
-        for name, value in (("seeds", np.diff(own.seed[lead], prepend=np.uint64(0))), ("wholes", wholes),
+        for name, value in (("seeds", np.diff(own.seed[lead], prepend=np.uint64(0))), ("wholes", own.whole[lead]),
                             ("docs", own.ids[own.row[lead]])):
             out[name].append(squeeze(value))
         out["bucket"].append(bucket)
@@ -123,8 +121,7 @@ def _answered_surroundings(messages: pa.Table) -> pa.Table:
     seeds = [np.cumsum(expand(m.as_py(), np.uint64), dtype=np.uint64) for m in messages["seeds"]]
     ends = np.cumsum([len(s) for s in seeds])
     seed = np.concatenate(seeds)
-    whole = np.zeros((len(seed), 8), np.uint8)
-    whole[:, :_WHOLE_BYTES] = np.concatenate([expand(m.as_py()) for m in messages["wholes"]]).reshape(-1, _WHOLE_BYTES)
+    whole = np.concatenate([expand(m.as_py(), np.uint64) for m in messages["wholes"]])
     doc = np.concatenate([expand(m.as_py(), np.int64) for m in messages["docs"]])
     flags = np.zeros(len(seed), np.uint8)
     order = np.argsort(seed)
@@ -132,7 +129,6 @@ def _answered_surroundings(messages: pa.Table) -> pa.Table:
     alone &= np.append(alone[1:], True)
     order = order[~alone]  # seeds that occur once need no more
     if len(order):
-        whole = whole.view(np.uint64).ravel()
         order = order[np.lexsort((doc[order], whole[order], seed[order]))]
         seed, whole = seed[order], whole[order]
         new_seed = np.append(True, seed[1:] != seed[:-1])

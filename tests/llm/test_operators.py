@@ -103,6 +103,15 @@ def test_repeats_match_a_scan_of_all_strings(docs, empty):
     assert repeats.without_repeats(empty).count() == 0
 
 
+def test_different_text_beside_a_common_line_stays(spark):
+    """Made-up texts, chosen because the hashes of what surrounds their common line agree in 40 bits."""
+    line = "read the terms before you go on: "
+    pairs = [("tcygzfmlrxzryooegqnltcyhryzvbl", "reyjuiwxjajbjltwkpcqnnginjlnye"),
+             ("wapacmjmrsuenbdzzyjlvmrasfxbci", "ybbrrklqsydivundknclnfehygcmob")]
+    rows = spark.createDataFrame([(i, line + end) for i, end in enumerate(sum(pairs, ()))], "doc_id long, text string")
+    assert {r.n_removed for r in repeats.without_repeats(rows).collect()} == {0}
+
+
 def test_bpe_matches_the_library_and_decodes(docs, empty):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     library = tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.token_bytes(ranks), special_tokens={})
