@@ -30,7 +30,7 @@ def drop_unreadable(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     filters = language.learn(docs)
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.with_language(docs, filters, "lang_found", "lang_found_score")
+    found = language.with_language(docs, filters, "lang_found", "lang_found_score", strict=True)
     return (found.where(F.col("lang_found") != language.UNKNOWN)
             .withColumn("lang", F.coalesce("lang", "lang_found")).select(*docs.columns))
 

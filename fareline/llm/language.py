@@ -49,11 +49,13 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 @dataclass
 class LanguageFilters:
     """``masks[g][slot]`` has bit i if language 64 * g + i uses the slot; ``chance`` is how often
-    each filter says yes to an n-gram it does not hold."""
+    each filter says yes to an n-gram it does not hold, ``shuffled`` how often to one of the
+    language's letters in random order."""
 
     languages: list[str]
     masks: list[np.ndarray]
     chance: np.ndarray
+    shuffled: np.ndarray
 
     def counts(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """(texts, languages): how many of each text's n-grams each language has."""
@@ -71,12 +73,17 @@ class LanguageFilters:
                     out[first:end, 64 * group + bit] = has[at[1:]] - has[at[:-1]]
         return out
 
-    def decide(self, data: np.ndarray, starts: np.ndarray, letters: np.ndarray) -> tuple[list[str], np.ndarray]:
-        """Each text's language, and by how much it leads: 1 alone, near 0.5 when two tie."""
+    def decide(self, data: np.ndarray, starts: np.ndarray, letters: np.ndarray, strict: bool = False
+               ) -> tuple[list[str], np.ndarray]:
+        """Each text's language, and by how much it leads: 1 alone, near 0.5 when two tie.  If
+        ``strict``, a text needs as many n-grams of a language as its letters show in random order."""
         if not self.languages:
             return [UNKNOWN] * len(letters), np.zeros(len(letters))
         sizes = np.diff(starts)[:, None]
-        counts = np.maximum((self.counts(data, starts) - sizes * self.chance) / (1 - self.chance), 0) + 0.5
+        found = self.counts(data, starts)
+        if strict:
+            letters = letters & (found >= sizes * self.shuffled).any(1)
+        counts = np.maximum((found - sizes * self.chance) / (1 - self.chance), 0) + 0.5
         best = counts.argmax(1)
         top = counts[np.arange(len(best)), best]
         second = np.partition(counts, -2, axis=1)[:, -2] if counts.shape[1] > 1 else np.zeros(len(best))
@@ -118,27 +125,34 @@ def learn(docs: DataFrame, sample: int = SAMPLE) -> LanguageFilters:
         "place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
     found = kept.where(F.col("place") <= SLOTS // 8).select("lang", "gram").toPandas()
     masks = [np.zeros(SLOTS, np.uint8 if len(languages) <= 8 else np.uint64) for _ in range(0, len(languages), 64)]
-    chance = np.zeros(len(languages))
+    chance, shuffled = np.zeros(len(languages)), np.zeros(len(languages))
+    letters = counted.groupBy("lang", F.expr("gram & 255").alias("letter")).agg(F.sum("n").alias("n")).toPandas()
     for i, language in enumerate(languages):
         mask = masks[i // 64]
         bit = mask.dtype.type(1 << i % 64)
-        slots = _slots(found["gram"][found["lang"] == language].to_numpy(np.uint32))
+        grams = found["gram"][found["lang"] == language].to_numpy(np.uint32)
+        slots = _slots(grams)
         for own in slots:
             mask[own] |= bit
         chance[i] = np.mean(mask & bit != 0) ** len(slots)
-    return LanguageFilters(languages, masks, chance)
+        own, share = letters[letters["lang"] == language], np.zeros(256)
+        share[own["letter"]] = own["n"] / max(own["n"].sum(), 1)
+        held = share[grams.view(np.uint8).reshape(-1, 4)].prod(1).sum()
+        shuffled[i] = held + (1 - held) * chance[i]
+    return LanguageFilters(languages, masks, chance, shuffled)
 
 
 def with_language(docs: DataFrame, filters: LanguageFilters, language: str = "lang_pred",
-                  score: str = "lang_score") -> DataFrame:
+                  score: str = "lang_score", strict: bool = False) -> DataFrame:
     """``docs`` with each text's language and by how much it leads, 0 to 1; a text that is null or
-    has no letter is ``und`` with score 0."""
+    has no letter is ``und`` with score 0.  If ``strict``, so is a text that has fewer n-grams of
+    every language than that language's letters show in random order."""
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def decided(data: np.ndarray, starts: np.ndarray) -> list[pa.Array]:
         raw = data.tobytes()
         letters = np.array([_LETTER(raw[a:b].decode()) is not None for a, b in zip(starts.tolist(), starts[1:].tolist())], bool)
-        languages, scores = shared.value.decide(data, starts, letters)
+        languages, scores = shared.value.decide(data, starts, letters, strict)
         return [pa.array(languages, pa.string()), pa.array(scores)]
 
     return appended(docs, {language: "string", score: "double"}, "text", decided)

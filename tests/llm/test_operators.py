@@ -233,6 +233,19 @@ def test_documents_stay_when_no_language_is_known(docs):
     assert {r.lang for r in kept} == {None}
 
 
+def test_texts_in_no_known_language_are_dropped(spark, data_root):
+    """Held-out documents all stay; made-up random letters and a text in another script go."""
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    readable, rng = docs.where(F.col("text").rlike(r"\p{L}")), random.Random(5)
+    odd = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n)) for n in (100, 5000)] + ["我能吞下玻璃而不伤身体。"]
+    odd_rows = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(odd)], "doc_id long, text string, lang string")
+    held_out = readable.where("doc_id % 4 = 2").union(odd_rows)
+    found = language.with_language(held_out, language.learn(docs.where("doc_id % 4 != 2")), strict=True)
+    assert {r.doc_id for r in found.where(F.col("lang_pred") == language.UNKNOWN).collect()} == {-1, -2, -3}
+    kept = corpus_pipeline.drop_unreadable(spark, readable.union(odd_rows), "")
+    assert kept.where("doc_id < 0").count() == 0 and kept.count() == readable.count()
+
+
 def test_pipeline_runs_on_odd_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     packed = corpus_pipeline.run(spark, folder)
