@@ -35,8 +35,22 @@ def drop_unreadable(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
             .withColumn("lang", F.coalesce("lang", "lang_found")).select(*docs.columns))
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with the smallest row of each id; rows without an id are left out."""
+    docs = docs.where("doc_id is not null")
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs
+    others = [c for c in docs.columns if c != "doc_id"]
+    first = docs.groupBy("doc_id").agg(F.min(F.struct(*others)).alias("row"))
+    return Scratch(docs.sparkSession, "distinct-documents").keep(
+        first.select("doc_id", "row.*").select(*docs.columns), "documents")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, and one row of each document.
+
+    The later stages join on the id, so a document without one is dropped here."""
+    docs = one_row_per_id(docs)
     kept = minhash.near_duplicates(docs).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 

@@ -246,6 +246,13 @@ def test_texts_in_no_known_language_are_dropped(spark, data_root):
     assert kept.where("doc_id < 0").count() == 0 and kept.count() == readable.count()
 
 
+def test_repeated_rows_leave_one_and_rows_without_id_none(docs):
+    kept = corpus_pipeline.drop_near_duplicates(docs.sparkSession, docs, "")
+    no_id = docs.limit(2).withColumn("doc_id", F.lit(None).cast("long"))
+    again = corpus_pipeline.drop_near_duplicates(docs.sparkSession, docs.union(docs).union(no_id), "")
+    assert again.columns == docs.columns and set(again.collect()) == set(kept.collect()) and again.count() == kept.count()
+
+
 def test_pipeline_runs_on_odd_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     packed = corpus_pipeline.run(spark, folder)
