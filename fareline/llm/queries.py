@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import binary_search, bpe, chat, context_tree, language, lattice, minhash, packing, repeats, toxicity
+from fareline.llm import (
+    alignment, binary_search, bpe, chat, collocations, context_tree, html_text, language, lattice, minhash, packing, repeats, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -110,3 +111,23 @@ def nearest_embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = binary_search.with_codes(_table(spark, data_dir, "embeddings"))
     found = binary_search.nearest_codes(codes, codes.where("id % 100 = 0"), k=10)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's strongest phrases of two and three words among all documents."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of all pages."""
+    return html_text.with_main_text(_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in all documents, the groups as a digest."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as byte_level, open(
+            os.path.join(folder, "piece_bpe_32k.model"), "rb") as pieces:
+        aligned = alignment.align(_table(spark, data_dir, "documents"), byte_level.read(), pieces.read())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
