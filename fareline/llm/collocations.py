@@ -26,11 +26,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.llm.blocks import BLOCK_BYTES, buckets, expand, expand_words, finished, squeeze, squeeze_words
+from fareline.llm.blocks import buckets, expand, expand_words, finished, squeeze, squeeze_words
 from fareline.llm.texts import RollingHash, Scratch, mix, spans, text_bytes
 
 #: Signs that end a piece; no phrase reaches across them.  Blanks and tabs part words.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
+#: Bytes of text in a block.
+BLOCK_BYTES = 6 << 20
 UNKNOWN_LANGUAGE = "und"
 
 _ENDS_PIECE = np.isin(np.arange(256), np.frombuffer(PIECE_ENDS, np.uint8))
@@ -69,7 +71,7 @@ def _words(data: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, np.ndarray,
     offsets = np.append(0, np.cumsum(end - begin))
     words = pa.LargeStringArray.from_buffers(len(begin), pa.py_buffer(offsets), pa.py_buffer(data[inside]))
     text = np.searchsorted(starts, begin, "right") - 1
-    ended = np.cumsum(_ENDS_PIECE[data], dtype=np.int64)[begin] if len(begin) else np.zeros(0, np.int64)
+    ended = np.searchsorted(np.flatnonzero(_ENDS_PIECE[data]), begin)
     return words, text, np.arange(len(begin)) + ended + text
 
 
