@@ -11,6 +11,7 @@ no frequent item is ever a hot key: an item costs one entry per block that has i
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,7 @@ def expand_words(packed: bytes) -> list[str]:
         n, pa.py_buffer(offsets), pa.py_buffer(raw[8 + 4 * n:])).to_pylist()
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     task, count = TaskContext.get().partitionId() << 32, 0
     held: list[tuple[np.ndarray, ...]] = []
 
@@ -71,10 +72,10 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
         marks = batch.column("mark").to_numpy(zero_copy_only=False).astype(bool)
         data, starts = text_bytes(batch.column("text"))
-        for first, end in spans(starts, BLOCK_BYTES):
+        for first, end in spans(starts, size):
             held.append((ids[first:end], marks[first:end], np.diff(starts[first:end + 1]),
                          data[starts[first]:starts[end]].copy()))
-            if sum(len(h[3]) for h in held) >= BLOCK_BYTES // 2:
+            if sum(len(h[3]) for h in held) >= size // 2:
                 yield block()
                 held, count = [], count + 1
     if held:
@@ -82,13 +83,13 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def packed_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  mark: Column | None = None) -> DataFrame:
-    """One row per block of about :data:`BLOCK_BYTES` of text, dealt out by block.  ``mark`` is a
+                  mark: Column | None = None, size: int = BLOCK_BYTES) -> DataFrame:
+    """One row per block of about ``size`` bytes of text, dealt out by block.  ``mark`` is a
     condition that is kept for each document."""
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                        F.coalesce(F.lit(False) if mark is None else mark, F.lit(False)).alias("mark"))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.mapInArrow(_packed, BLOCK_SCHEMA).repartition(partitions, "block")
+    return rows.mapInArrow(partial(_packed, size=size), BLOCK_SCHEMA).repartition(partitions, "block")
 
 
 def opened(block: pa.Table, row: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

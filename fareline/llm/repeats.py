@@ -31,6 +31,8 @@ from fareline.llm.texts import RollingHash, mix, spans
 
 LENGTH = 50
 SEED = 20
+#: Bytes of text in a block; finishing one takes about twenty times as much memory.
+BLOCK_BYTES = 6 << 20
 _HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
 
 EARLIER, OPEN = 1, 2
@@ -242,7 +244,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False
     250) stay whole.  Cuts fall between bytes, so ``kept`` can hold parts of a character; with
     ``as_text`` it is text without them.
     """
-    blocks, n = packed_blocks(docs), buckets(docs)
+    blocks, n = packed_blocks(docs, size=BLOCK_BYTES), buckets(docs)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     reply = "block long, bucket int, flags binary, masks binary"
     first = (blocks.groupBy("block").applyInArrow(

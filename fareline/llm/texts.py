@@ -19,6 +19,8 @@ from fareline.session import scratch_path
 
 #: Bytes that separate words: blank, tab, newline, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
+#: Bytes of text for which new columns are computed at a time.
+COMPUTED_AT_ONCE = 4 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -160,8 +162,11 @@ def appended(docs: DataFrame, columns: dict[str, str], text_col: str,
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = compute(*text_bytes(batch.column(text_col)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, *columns])
+            data, starts = text_bytes(batch.column(text_col))
+            for first, end in spans(starts, COMPUTED_AT_ONCE):
+                found = compute(data[starts[first]:starts[end]], starts[first:end + 1] - starts[first])
+                yield pa.RecordBatch.from_arrays([*batch.slice(first, end - first).columns, *found],
+                                                 [*batch.schema.names, *columns])
 
     schema = StructType([*docs.schema, *(StructField(n, DataType.fromDDL(t)) for n, t in columns.items())])
     return docs.mapInArrow(computed, schema)
