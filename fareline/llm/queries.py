@@ -126,8 +126,8 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in all documents, the groups as a digest."""
     folder = os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as byte_level, open(
-            os.path.join(folder, "piece_bpe_32k.model"), "rb") as pieces:
-        aligned = alignment.align(_table(spark, data_dir, "documents"), byte_level.read(), pieces.read())
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as pieces:
+        aligned = alignment.align(_table(spark, data_dir, "documents"),
+                                  bpe.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")), pieces.read())
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))

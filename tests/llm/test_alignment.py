@@ -10,20 +10,27 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from fareline.llm import alignment
+from fareline.llm import alignment, bpe
 
 
 @pytest.fixture(scope="module")
 def files():
+    """The byte-level tokenizer's ranks, and the piece tokenizer's model."""
     folder = os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as a, open(
-            os.path.join(folder, "piece_bpe_32k.model"), "rb") as b:
-        return a.read(), b.read()
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as pieces:
+        return bpe.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")), pieces.read()
+
+
+def byte_alphabet():
+    """The letter that the tokenizer's own file writes for each byte."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in set(visible)]
+    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
 def plain_groups(text, byte_level, pieces):
     """Groups of (a ids, b ids) of a whole text."""
-    letters = alignment.byte_alphabet()
+    letters = byte_alphabet()
     encoding = byte_level.encode(" " + text, add_special_tokens=False)
     a = [(i, bytes(letters[c] for c in t)) for i, t in zip(encoding.ids, encoding.tokens)]
     b = [(i, bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode())
@@ -63,7 +70,8 @@ def made_texts():
 
 def test_alignment_equals_plain_version(spark, files):
     texts = made_texts()
-    byte_level, pieces = Tokenizer.from_str(files[0]), sentencepiece.SentencePieceProcessor(model_proto=files[1])
+    byte_level = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=files[1])
     byte_level.encode_special_tokens = True
     docs = spark.createDataFrame([(i + 2 ** 60, t, "x", 1) for i, t in enumerate(texts)],
                                  "doc_id long, text string, groups string, pair int").repartition(4)
