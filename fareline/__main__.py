@@ -19,7 +19,7 @@ import inspect
 from pyspark.sql import DataFrame
 
 from fareline.plans import encoding, geocoding, jobs, reports, streams
-from fareline.session import build_session, checkpoint_dir
+from fareline.session import build_session, storage_dir
 
 MODULES = (reports, encoding, geocoding, jobs, streams)
 
@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     if args.command == "clean":
         jobs.cleaned_outputs(spark, args.data_dir)
-        print(f"cleaned trips and lookup stored under {checkpoint_dir(spark)}")
+        print(f"cleaned trips and lookup stored under {storage_dir(spark)}")
     elif args.command == "clean-file":
         out = jobs.clean_once(spark, args.input, args.output, fmt=args.output_format,
                               input_format=args.input_format)

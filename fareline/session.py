@@ -31,6 +31,10 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Name of the folder with stored results.  The number changes when a release stores other columns or
+# values, so that it does not take an earlier one's results for its own.
+STORAGE_FOLDER = "fareline-stored-1"
+
 
 def build_session(master: str | None = None, app_name: str = "fareline",
                   shuffle_partitions: int | None = None,
@@ -72,6 +76,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def storage_dir(spark: SparkSession) -> str:
+    """The shared folder for results that later sessions find again.
+
+    Spark gives each session a checkpoint folder of its own below ``spark.checkpoint.dir``; stored
+    results lie beside those folders, under a name that stays the same.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return f"{(configured or checkpoint_dir(spark).rpartition('/')[0]).rstrip('/')}/{STORAGE_FOLDER}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run of job ``name``."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

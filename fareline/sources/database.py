@@ -6,7 +6,7 @@ cluster and against files in tests:
 * ``spark.fareline.database.url`` (with optional ``.user``, ``.password``, ``.driver``):
   Spark's JDBC writer, one connection per partition, ``batchsize`` rows per round trip;
 * ``spark.fareline.database.catalog``: a database of the session catalog (``saveAsTable``);
-* otherwise a folder of Parquet tables under the shared checkpoint folder.
+* otherwise a folder of Parquet tables beside the checkpoint folders, which later sessions find.
 
 The default mode ``ignore`` creates and fills a table only when it does not exist yet; an
 existing table is left untouched.  A JDBC load is not atomic across partitions: a failed first
@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.session import checkpoint_dir
+from fareline.session import storage_dir
 from fareline.sources.files import fs_path, is_complete, path_exists
 
 
@@ -77,7 +77,7 @@ def session_sink(spark: SparkSession) -> TableSink:
     catalog = conf.get("spark.fareline.database.catalog", None)
     if catalog:
         return TableSink(catalog_database=catalog)
-    return TableSink(folder=f"{checkpoint_dir(spark)}/database")
+    return TableSink(folder=f"{storage_dir(spark)}/database")
 
 
 def load_table(df: DataFrame, table: str, sink: TableSink | None = None,
