@@ -57,3 +57,22 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     if missing:
         raise ValueError(f"cannot rename unknown columns {missing}")
     return df.withColumnsRenamed(dict(mapping))
+
+
+def drop_voided(distinct: DataFrame, amounts: Iterable[str]) -> DataFrame:
+    """``distinct`` rows without pairs that void each other: all ``amounts`` of one are the negatives
+    of the other's, and all other columns are equal (missing equal to missing).
+
+    Both rows of a pair become equal when all amounts are turned so that the first one that is not 0
+    is positive.  So one aggregate finds them, and no row is joined with another.  Each amount keeps
+    its sum.
+    """
+    amounts = list(amounts)
+    signs = [F.when(F.col(f"`{c}`") != 0, F.signum(F.col(f"`{c}`"))) for c in amounts]
+    turned = distinct.withColumn("_sign", F.coalesce(*signs, F.lit(1.0)))
+    turned = turned.select("_sign", *[
+        (F.col(f"`{c}`") * F.col("_sign")).alias(c) if c in amounts else F.col(f"`{c}`") for c in distinct.columns])
+    alone = (turned.groupBy(*[F.col(f"`{c}`") for c in distinct.columns])
+             .agg(F.count("*").alias("_rows"), F.first("_sign").alias("_sign")).where("_rows = 1"))
+    return alone.select(*[
+        (F.col(f"`{c}`") * F.col("_sign")).alias(c) if c in amounts else F.col(f"`{c}`") for c in distinct.columns])

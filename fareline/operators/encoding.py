@@ -205,24 +205,85 @@ def category_values(df: DataFrame, column: str, max_categories: int | None = Non
     return [r[0] for r in rows]
 
 
+def column_names(values: Iterable[str], taken: Iterable[str] = (), prefix: str = "") -> dict[str, str]:
+    """A column name for each value: the exact text after ``prefix``.
+
+    Spark and its file formats tell column names apart without regard to case, so a value that equals
+    an earlier one but for case gets a number behind it: ``METRO (2)``.  A value that would take the
+    name of another column is an error.
+    """
+    taken, names, used = {t.lower() for t in taken}, {}, set()
+    for value in values:
+        name, n = prefix + value, 1
+        if name.lower() in taken:
+            raise ValueError(f"one-hot column name {name!r} clashes with another column")
+        while name.lower() in used | taken:
+            n += 1
+            name = f"{prefix}{value} ({n})"
+        used.add(name.lower())
+        names[value] = name
+    return names
+
+
 def one_hot(df: DataFrame, column: str, categories: Iterable[str] | None = None,
-            prefix: str = "", max_categories: int | None = None, case_sensitive: bool = False) -> DataFrame:
-    """Replace ``column`` by one boolean column per category, named ``prefix + value``.
+            prefix: str = "", max_categories: int | None = None) -> DataFrame:
+    """Replace ``column`` by one boolean column per category, named by :func:`column_names`.
 
     Categories default to the sorted distinct values (at most ``max_categories``, if given).  A
-    missing value gives false everywhere.  Names that would clash with each other (ignoring case
-    unless ``case_sensitive``) or with other columns are an error.
+    missing value gives false everywhere.
     """
-    cats = list(categories) if categories is not None else category_values(df, column,
-                                                                            max_categories)
-    names = [prefix + c for c in cats]
-    fold = (lambda s: s) if case_sensitive else str.lower
-    taken = {fold(c) for c in df.columns if c != column}
-    seen: set[str] = set()
-    for n in names:
-        if fold(n) in taken or fold(n) in seen:
-            raise ValueError(f"one-hot column name {n!r} clashes with another column")
-        seen.add(fold(n))
+    cats = list(categories) if categories is not None else category_values(df, column, max_categories)
+    others = [c for c in df.columns if c != column]
+    names = column_names(cats, others, prefix)
     src = F.col(f"`{column}`")
-    indicators = [F.coalesce(src == F.lit(c), F.lit(False)).alias(n) for c, n in zip(cats, names)]
-    return df.select(*[F.col(f"`{c}`") for c in df.columns if c != column], *indicators)
+    indicators = [F.coalesce(src == F.lit(c), F.lit(False)).alias(n) for c, n in names.items()]
+    return df.select(*[F.col(f"`{c}`") for c in others], *indicators)
+
+
+def encode_trips(features: DataFrame, dictionary: DataFrame, vendors: Sequence[str],
+                 sizes: Mapping[str, int] | None = None) -> DataFrame:
+    """Trips with one column per vendor, the fixed codes and those of ``dictionary``.
+
+    ``sizes`` has the number of values of each attribute, if known; without it, repeated dictionary
+    rows are read as one."""
+    others = [c for c in features.columns if c != "vendor"]
+    encoded = one_hot(features, "vendor", vendors).withColumn(
+        "store_and_fwd_flag", fixed_code("store_and_fwd_flag", STORE_AND_FWD_MAPPING))
+    for attribute, columns in TRIP_DICTIONARY_SOURCES.items():
+        encoded = apply_dictionary(encoded, dictionary, attribute, {c: c for c in columns},
+                                   rows=(sizes or {}).get(attribute), dedupe=sizes is None)
+    encoded = encoded.withColumn("ordered_through_phone_or_app", fixed_code("trip_type", TRIP_TYPE_MAPPING))
+    order = [c for c in others if c != "trip_type"] + list(column_names(vendors, others).values())
+    return encoded.select(*[F.col(f"`{c}`") for c in order], "ordered_through_phone_or_app")
+
+
+def extend_dictionary(saved: DataFrame, df: DataFrame,
+                      sources: Mapping[str, Sequence[str]] = TRIP_DICTIONARY_SOURCES) -> tuple[DataFrame, int]:
+    """``(added, rows)``: a dictionary row for each value of ``df`` that ``saved`` lacks, and their number.
+
+    An attribute's new values are numbered after its greatest saved code (from 0 without one) in
+    code-point order, missing last.  Saved rows are never changed, so what they encoded still decodes,
+    and adding the rows to ``saved`` leaves nothing to add.
+    """
+    known = saved.select(F.col(ATTRIBUTE).alias("_a"), F.col(VALUE).alias("_v")).distinct()
+    values = vocabulary(df, sources)
+    new = values.join(known, (values[ATTRIBUTE] == known["_a"]) & values[VALUE].eqNullSafe(known["_v"]), "left_anti").cache()
+    numbered, sizes = number_values(new)
+    # One row for each attribute.
+    last = saved.groupBy(F.col(ATTRIBUTE).alias("_a")).agg((F.max(CODE) + 1).alias("_next"))
+    added = numbered.join(F.broadcast(last.where(F.col("_a").isin(list(sources)))), F.col(ATTRIBUTE) == F.col("_a"), "left")
+    return added.select(ATTRIBUTE, VALUE, (F.col(CODE) + F.coalesce("_next", F.lit(0))).cast("long").alias(CODE)), sum(sizes.values())
+
+
+def agreed_spellings(trips: DataFrame, columns: Sequence[str] = ("pu_location", "do_location")) -> DataFrame:
+    """``(spelling, place, trip_ends)`` for each distinct text of ``columns``.
+
+    Texts name one place if they differ only in case and white space.  ``place`` is the text that most
+    trip ends use, the first in code-point order among equals.
+    """
+    spellings = (trips.select(F.explode(F.array(*columns)).alias("spelling")).where("spelling is not null")
+                 .groupBy("spelling").agg(F.count("*").alias("trip_ends")))
+    same = F.lower(F.trim(F.regexp_replace("spelling", r"(?U)\s+", " ")))
+    spellings = spellings.withColumn("_same", same)
+    places = spellings.groupBy("_same").agg(F.min_by("spelling", F.struct(-F.col("trip_ends"), "spelling")).alias("place"))
+    return spellings.join(places, "_same").select("spelling", "place", "trip_ends")

@@ -152,13 +152,26 @@ def stale_entries(cache: DataFrame, trips: DataFrame) -> DataFrame:
         "city", "longitude", "latitude")
 
 
+def _strict(pairs: list[tuple[str, object]]) -> dict[str, object]:
+    if len({name for name, _ in pairs}) < len(pairs):
+        raise ValueError("a name is repeated")
+    return dict(pairs)
+
+
+def _no_number(text: str) -> None:
+    raise ValueError(f"{text} is no JSON number")
+
+
 def is_hit(reply: str | None) -> bool:
-    """Python twin of :func:`fareline.functions.columns.reply_hit`, used to stop retrying."""
+    """Python twin of :func:`fareline.functions.columns.reply_hit`, used to stop retrying.
+
+    Like it, this takes no reply with a repeated name, NaN or Infinity, so an address is asked for
+    again until its reply can be used."""
     if reply is None:
         return False
     try:
-        doc = json.loads(reply)
-    except ValueError:
+        doc = json.loads(reply, object_pairs_hook=_strict, parse_constant=_no_number)
+    except (ValueError, RecursionError):
         return False
     data = doc.get("data") if isinstance(doc, dict) else None
     if not isinstance(data, list) or not data or not isinstance(data[0], dict):
@@ -175,7 +188,7 @@ def fetch_replies(misses: DataFrame, provider: Callable[[str], str | None],
     """Ask ``provider`` for each distinct query of ``misses``, retrying up to ``max_attempts``.
 
     Returns one log row per request.  A provider error is logged as a missing reply and never
-    fails the job.  ``partitions`` bounds the number of concurrent callers; after a reply without
+    fails the job; a provider that raises ``StopIteration`` has no more replies for the query.  ``partitions`` bounds the number of concurrent callers; after a reply without
     a hit a task waits ``backoff_seconds`` times 1, 2, 4, ... before the next attempt, so a
     rate-limited geocoder is not hammered.  The result should be written once and read back
     before use, since Spark may re-run tasks.
@@ -191,6 +204,8 @@ def fetch_replies(misses: DataFrame, provider: Callable[[str], str | None],
                 for attempt in range(1, max_attempts + 1):
                     try:
                         reply = provider(query)
+                    except StopIteration:
+                        break
                     except Exception:
                         reply = None
                     rows.append((query, attempt, datetime.now(timezone.utc), reply))

@@ -293,3 +293,15 @@ def store_and_forward_by_vendor(trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
         F.count_if(held).alias("held_trips"),
         (F.lit(100.0) * F.count_if(held) / F.count(F.lit(1))).alias("held_rate"))
+
+
+def demand_profile(trips: DataFrame, pickup: str = "lpep_pickup_datetime", place: str = "pu_location") -> DataFrame:
+    """``pickups`` of each place by weekday (1 Monday to 7 Sunday) and hour, and their mean over all
+    dates of that weekday on which anything was picked up, whether at this place or not."""
+    timed = trips.where(F.col(pickup).isNotNull() & F.col(place).isNotNull()).select(
+        place, (F.weekday(pickup) + 1).alias("weekday"), F.hour(pickup).alias("hour"), F.to_date(pickup).alias("date"))
+    # Seven rows at most.
+    dates = timed.groupBy("weekday").agg(F.count_distinct("date").alias("dates"))
+    return (timed.groupBy(place, "weekday", "hour").agg(F.count("*").alias("pickups"))
+            .join(F.broadcast(dates), "weekday")
+            .select(place, "weekday", "hour", "pickups", (F.col("pickups") / F.col("dates")).alias("avg_pickups")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.operators.cleaning import drop_duplicate_rows
-from fareline.session import checkpoint_dir
+from fareline.session import storage_dir
 from fareline.sources.files import materialize_once, source_key
 from fareline.sources.trips import read_table, read_trips
 
@@ -21,13 +21,19 @@ def distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{data_dir.rstrip('/')}/green_trips.parquet"
     if spark.conf.get("spark.fareline.reuseDistinctTrips", "true").lower() != "true":
         return drop_duplicate_rows(read_trips(spark, path))
-    folder = f"{checkpoint_dir(spark)}/distinct-trips-{source_key(spark, path)}"
+    folder = f"{storage_dir(spark)}/distinct-trips-{source_key(spark, path)}"
     stored = materialize_once(
         spark, folder, ["trips"],
         lambda: {"trips": drop_duplicate_rows(read_trips(spark, path))})
     return stored["trips"]
 
 
+def table_name(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``name`` with a key of the delivery that fills the table: tables are created once, so another
+    month's trips need a table of their own."""
+    return f"{name}_{source_key(spark, f'{data_dir.rstrip("/")}/green_trips.parquet')}"
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 

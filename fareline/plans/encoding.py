@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators import encoding as E
 from fareline.operators.joins import dimension_join, dimension_rows
-from fareline.plans.common import DISTINCT_TRIPS_SQL, distinct_trips, table
+from fareline.plans.common import DISTINCT_TRIPS_SQL, distinct_trips, table, table_name
 from fareline.sources.database import load_table
 from fareline.sources.trips import read_raw_trips
 
@@ -193,7 +193,7 @@ def location_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dictionary, _ = location_dictionary(spark, data_dir)
     rows = dictionary.select(E.ATTRIBUTE, E.VALUE, E.CODE)
-    load_table(rows, "lookup_table")
+    load_table(rows, table_name(spark, data_dir, "lookup_table"))
     return rows
 
 
@@ -286,3 +286,30 @@ FROM trips WHERE vendor IS NOT NULL GROUP BY vendor"""
 def vendor_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trips with ``vendor`` replaced by one boolean column per vendor value."""
     return E.one_hot(distinct_trips(spark, data_dir), "vendor")
+
+
+def cleaned_trips_by_vendor_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of each one-hot vendor column.
+
+    The columns are kept as rows (column, trip), one for each trip with a vendor, so there can be any
+    number of them, and values that differ only in case stay apart."""
+    trips = distinct_trips(spark, data_dir).where("vendor is not null")
+    return trips.groupBy(F.col("vendor").alias("vendor_column")).agg(F.count("*").alias("trips"))
+
+
+CLEANED_TRIPS_BY_VENDOR_COLUMN_SQL = DISTINCT_TRIPS_SQL + """
+SELECT vendor AS vendor_column, count(*)::BIGINT AS trips FROM trips WHERE vendor IS NOT NULL GROUP BY vendor"""
+
+
+def merge_place_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agreed spelling for each raw spelling of a place."""
+    return E.agreed_spellings(distinct_trips(spark, data_dir))
+
+
+MERGE_PLACE_SPELLINGS_SQL = DISTINCT_TRIPS_SQL + """,
+spellings AS (
+  SELECT spelling, lower(trim(regexp_replace(spelling, '\\s+', ' ', 'g'))) AS same, count(*)::BIGINT AS trip_ends
+  FROM (SELECT pu_location AS spelling FROM trips UNION ALL SELECT do_location FROM trips)
+  WHERE spelling IS NOT NULL GROUP BY spelling)
+SELECT spelling, first_value(spelling) OVER (PARTITION BY same ORDER BY trip_ends DESC, spelling) AS place, trip_ends
+FROM spellings"""

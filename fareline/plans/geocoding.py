@@ -10,7 +10,7 @@ from fareline.operators import geocoding as G
 from fareline.operators.trips import with_times
 from fareline.plans.common import DISTINCT_TRIPS_SQL, distinct_trips, table
 from fareline.sources.trips import read_raw_trips
-from fareline.session import checkpoint_dir
+from fareline.session import storage_dir
 from fareline.sources.files import materialize_once, source_key
 
 
@@ -96,7 +96,7 @@ def saved_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered cache plus the missing known addresses that have a logged hit, stored under
     the shared folder once for each state of the trips, the cache and the reply log."""
     paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in ("green_trips", "geo_cache", "geocoder_replies")]
-    folder = f"{checkpoint_dir(spark)}/geo-cache-{'-'.join(source_key(spark, p) for p in paths)}"
+    folder = f"{storage_dir(spark)}/geo-cache-{'-'.join(source_key(spark, p) for p in paths)}"
 
     def build():
         trips, cache, replies = _inputs(spark, data_dir)

@@ -25,12 +25,13 @@ from fareline.operators import reports as R
 from fareline.operators.cleaning import drop_duplicate_rows
 from fareline.operators.joins import dimension_join, dimension_rows
 from fareline.operators.trips import add_features, clean_measures, with_times
-from fareline.plans.common import DISTINCT_TRIPS_SQL, distinct_trips, table
+from fareline.plans.common import DISTINCT_TRIPS_SQL, distinct_trips, table, table_name
 from fareline.plans.encoding import FRESH_DICTIONARY_SQL, decode_locations
-from fareline.session import checkpoint_dir, scratch_path
+from fareline.session import storage_dir
 from fareline.sources.database import TableSink, load_parquet_table as load_parquet
 from fareline.sources.database import load_table, session_sink
 from fareline.sources.files import is_complete, materialize_once, source_key, write_outputs
+from fareline.sources.versions import Version, publish
 from fareline.sources.trips import RAW_TRIP_SCHEMA, ingest_trips, normalized_names, read_trips
 
 # Database tables that the integration job fills unless it is given others.
@@ -67,18 +68,7 @@ def clean_trips(raw: DataFrame, vendors: list[str] | None = None,
         cats = vendors if vendors is not None else E.category_values(raw, "vendor")
     distinct = raw if deduplicated else drop_duplicate_rows(raw)
     features = add_features(clean_measures(distinct))
-    encoded = E.one_hot(features, "vendor", cats)
-    encoded = encoded.withColumn("store_and_fwd_flag",
-                                 E.fixed_code("store_and_fwd_flag", E.STORE_AND_FWD_MAPPING))
-    for attribute, columns in E.TRIP_DICTIONARY_SOURCES.items():
-        encoded = E.apply_dictionary(encoded, dictionary, attribute, {c: c for c in columns},
-                                     rows=(sizes or {}).get(attribute),
-                                     dedupe=sizes is None)
-    encoded = encoded.withColumn("ordered_through_phone_or_app",
-                                 E.fixed_code("trip_type", E.TRIP_TYPE_MAPPING))
-    order = [c for c in features.columns if c not in ("vendor", "trip_type")] + cats + [
-        "ordered_through_phone_or_app"]
-    cleaned = encoded.select(*[F.col(f"`{c}`") for c in order])
+    cleaned = E.encode_trips(features, dictionary, cats, sizes)
     lookup = E.lookup_table(raw.sparkSession, dictionary)
     if sizes:
         fixed = len(E.STORE_AND_FWD_MAPPING) + len(E.TRIP_TYPE_MAPPING)
@@ -120,6 +110,16 @@ def coordinates_for(trips: DataFrame, cache: DataFrame, replies: DataFrame) -> D
     return G.address_coordinates(trips, cache, replies)
 
 
+def log_geocoder_replies(spark: SparkSession, trips: DataFrame, cache: DataFrame, provider, log_path: str,
+                         max_attempts: int = G.MAX_ATTEMPTS, partitions: int | None = None,
+                         backoff_seconds: float = 0.0) -> DataFrame:
+    """Ask ``provider`` for the known addresses that ``cache`` lacks, and return the log as written.
+
+    A complete log under ``log_path`` is returned as it is, so a restart asks nobody twice."""
+    return materialize_once(spark, log_path, ["replies"], lambda: {"replies": G.fetch_replies(
+        G.cache_misses(G.known_addresses(trips), cache), provider, max_attempts, partitions, backoff_seconds)})["replies"]
+
+
 def refresh_geo_cache(spark: SparkSession, trips: DataFrame, cache: DataFrame,
                       provider, log_path: str, cache_path: str,
                       max_attempts: int = G.MAX_ATTEMPTS, partitions: int | None = None,
@@ -369,7 +369,7 @@ def cleaned_outputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     interrupted build is redone as a whole.
     """
     path = f"{data_dir.rstrip('/')}/green_trips.parquet"
-    folder = f"{checkpoint_dir(spark)}/cleaned-{source_key(spark, path)}"
+    folder = f"{storage_dir(spark)}/cleaned-{source_key(spark, path)}"
 
     def build():
         distinct = distinct_trips(spark, data_dir)
@@ -401,14 +401,62 @@ def materialize_cleaned_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned_outputs(spark, data_dir)["trips"]
 
 
-def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned trips and lookup as CSV folders with a header; returns the trips read back."""
+def export_csv(spark: SparkSession, cleaned: DataFrame, lookup: DataFrame, folder: str) -> Version:
+    """Cleaned trips and lookup as CSV with a header, in place of an earlier export to ``folder``.
+
+    Readers get the folders of the current export from ``current_version``; nothing of an earlier one
+    is among them."""
+    return publish(spark, folder, {"trips": cleaned, "lookup": lookup}, fmt="csv")
+
+
+def _exported(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Export the cleaned trips and the lookup, and read both back."""
     outputs = cleaned_outputs(spark, data_dir)
-    folder = scratch_path(spark, "cleaned-csv")
-    write_cleaned(outputs["trips"], outputs["lookup"], folder, fmt="csv")
-    return (spark.read.schema(outputs["trips"].schema).option("header", True)
-            .option("escape", '"').option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-            .csv(f"{folder}/trips"))
+    key = source_key(spark, f"{data_dir.rstrip('/')}/green_trips.parquet")
+    export = export_csv(spark, outputs["trips"], outputs["lookup"], f"{storage_dir(spark)}/cleaned-csv-{key}")
+    return tuple(export.read(spark, name, outputs[name].schema) for name in ("trips", "lookup"))
+
+
+def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trips and lookup as CSV in place of the last export; returns the trips read back."""
+    return _exported(spark, data_dir)[0]
+
+
+def decode_trips(cleaned: DataFrame, lookup: DataFrame, vendors: dict[str, str]) -> DataFrame:
+    """The texts that cleaned trips were encoded from, with their times, passengers and tip.
+
+    ``vendors`` has the column of each vendor value.  A raw text outside the fixed mappings has no
+    code, so it comes back as missing.
+    """
+    out = cleaned
+    for attribute, columns in {**{a: {c: c for c in cs} for a, cs in E.TRIP_DICTIONARY_SOURCES.items()},
+                               "store_and_fwd_flag": {"store_and_fwd_flag": "store_and_fwd_flag"},
+                               "ordered_through_phone_or_app": {"ordered_through_phone_or_app": "trip_type"}}.items():
+        codes = lookup.where(F.col(E.ATTRIBUTE) == attribute).select(
+            F.col(E.CODE).alias("_code"), F.col(E.VALUE).alias("_text"))
+        codes, n = dimension_rows(codes)
+        for source, target in columns.items():
+            out = dimension_join(out, codes, source, "_code", rows=n).drop(source).withColumnRenamed("_text", target)
+    vendor = F.coalesce(*[F.when(F.col(f"`{name}`"), F.lit(value)) for value, name in vendors.items()], F.lit(None).cast("string"))
+    return out.withColumn("vendor", vendor).select(
+        "vendor", "lpep_pickup_datetime", "lpep_dropoff_datetime", "store_and_fwd_flag", "rate_type", "pu_location",
+        "do_location", "passenger_count", "tip_amount", "payment_type", "trip_type")
+
+
+def restore_trips_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export cleaned trips and lookup as CSV over the last export, read both back and decode them."""
+    trips, lookup = _exported(spark, data_dir)
+    vendors = E.category_values(distinct_trips(spark, data_dir), "vendor")
+    return decode_trips(trips, lookup, E.column_names(vendors))
+
+
+RESTORE_TRIPS_FROM_CSV_SQL = DISTINCT_TRIPS_SQL + """
+SELECT vendor, pickup_ts AS lpep_pickup_datetime, dropoff_ts AS lpep_dropoff_datetime,
+  CASE WHEN store_and_fwd_flag IN ('N', 'Y') THEN store_and_fwd_flag END AS store_and_fwd_flag,
+  rate_type, pu_location, do_location, coalesce(abs(passenger_count), 1.0)::DOUBLE AS passenger_count,
+  abs(tip_amount) AS tip_amount, payment_type,
+  CASE WHEN trip_type IN ('Street-hail', 'Dispatch') THEN trip_type END AS trip_type
+FROM timed"""
 
 
 def _integrated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -424,23 +472,25 @@ def _integrated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 def integrate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips with addresses and coordinates; loads trips and location lookup once."""
     integrated, lookup = _integrated(spark, data_dir)
-    integrate_and_load(integrated, lookup, session_sink(spark))
-    return integrated
+    sink, name = session_sink(spark), table_name(spark, data_dir, TRIPS_TABLE)
+    integrate_and_load(integrated, lookup, sink, trips_table=name,
+                       lookup_table=table_name(spark, data_dir, LOOKUP_TABLE))
+    return sink.read(spark, name)
 
 
 def load_integrated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill the integrated-trips table once; returns the table as stored."""
     integrated, _ = _integrated(spark, data_dir)
-    sink = session_sink(spark)
-    load_table(integrated, TRIPS_TABLE, sink)
-    return sink.read(spark, TRIPS_TABLE)
+    sink, name = session_sink(spark), table_name(spark, data_dir, TRIPS_TABLE)
+    load_table(integrated, name, sink)
+    return sink.read(spark, name)
 
 
 def load_parquet_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the whole raw trip table into the database table ``green_trips`` once."""
-    sink = session_sink(spark)
-    load_parquet(spark, f"{data_dir.rstrip('/')}/green_trips.parquet", "green_trips", sink)
-    return sink.read(spark, "green_trips")
+    """Load the whole raw trip table into a database table of its own once."""
+    sink, name = session_sink(spark), table_name(spark, data_dir, "green_trips")
+    load_parquet(spark, f"{data_dir.rstrip('/')}/green_trips.parquet", name, sink)
+    return sink.read(spark, name)
 
 
 def trip_report_query(spark: SparkSession, data_dir: str) -> DataFrame:

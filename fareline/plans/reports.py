@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators import reports as R
-from fareline.operators.trips import negative_durations
+from fareline.operators.cleaning import drop_voided
+from fareline.operators.reports import demand_profile
+from fareline.operators.trips import negative_durations, with_times
 from fareline.plans.common import DISTINCT_TRIPS_SQL, distinct_trips
 from fareline.sources.trips import nan_to_null, read_raw_trips
 
@@ -386,3 +388,35 @@ SELECT vendor, count(*)::BIGINT AS trips,
        (100.0::DOUBLE * count(*) FILTER (WHERE store_and_fwd_flag = 'Y') / count(*))::DOUBLE
          AS held_rate
 FROM trips GROUP BY 1"""
+
+
+DOLLAR_COLUMNS = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge",
+                  "total_amount", "congestion_surcharge")
+
+
+def settle_voided_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trips without voided ones and the copies that void them."""
+    return drop_voided(distinct_trips(spark, data_dir), DOLLAR_COLUMNS)
+
+
+SETTLE_VOIDED_TRIPS_SQL = DISTINCT_TRIPS_SQL + f"""
+SELECT t.* FROM trips t WHERE NOT (
+  greatest({", ".join(f"coalesce(abs(t.{c}), 0)" for c in DOLLAR_COLUMNS)}) > 0
+  AND EXISTS (SELECT 1 FROM trips u WHERE
+    {" AND ".join(f"u.{c} IS NOT DISTINCT FROM (-t.{c})" for c in DOLLAR_COLUMNS)}
+    AND {" AND ".join(f"u.{c} IS NOT DISTINCT FROM t.{c}" for c in (
+        "vendor", "lpep_pickup_datetime", "lpep_dropoff_datetime", "store_and_fwd_flag", "rate_type", "pu_location",
+        "do_location", "passenger_count", "trip_distance", "payment_type", "trip_type"))}))"""
+
+
+def pickup_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups to expect at each place by weekday and hour."""
+    return demand_profile(with_times(distinct_trips(spark, data_dir)))
+
+
+PICKUP_DEMAND_PROFILE_SQL = DISTINCT_TRIPS_SQL + """,
+placed AS (SELECT pu_location, isodow(pickup_ts)::INTEGER AS weekday, hour(pickup_ts)::INTEGER AS hour, pickup_ts::DATE AS d
+  FROM timed WHERE pickup_ts IS NOT NULL AND pu_location IS NOT NULL)
+SELECT pu_location, weekday, hour, count(*)::BIGINT AS pickups,
+  count(*) / (SELECT count(DISTINCT d) FROM placed p WHERE p.weekday = placed.weekday)::DOUBLE AS avg_pickups
+FROM placed GROUP BY pu_location, weekday, hour"""

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 WALLCLOCK_WRITE_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -34,9 +35,10 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """CSV folder with a header; a missing value is an empty field, text with commas or quotes
-    is quoted with doubled quotes, blanks at its ends stay, wall-clock times keep the feed's format.  An existing
-    ``path`` is an error unless another ``mode`` is asked for."""
+    """CSV folder with a header; a missing value is an empty field, text with commas, quotes or line
+    breaks is quoted with doubled quotes, blanks at its ends stay, wall-clock times keep the feed's
+    format.  :func:`read_csv` gives every value back.  An existing ``path`` is an error unless another
+    ``mode`` is asked for."""
     (df.write.mode(mode).option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", WALLCLOCK_WRITE_FORMAT).csv(path))
@@ -107,8 +109,17 @@ def materialize_once(spark: SparkSession, folder: str, names: list[str],
     return {n: read_output(spark, f"{target}/{n}", fmt) for n in names}
 
 
-def read_output(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read an output written by :func:`write_outputs` (CSV columns come back as text)."""
+def read_csv(spark: SparkSession, *paths: str, schema: StructType | None = None) -> DataFrame:
+    """CSV with a header, as text or with the types of ``schema``.
+
+    A line break may stand in a quoted field, so a file cannot be split: one task reads each."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return (reader.option("header", True).option("escape", '"').option("multiLine", True)
+            .option("timestampNTZFormat", WALLCLOCK_WRITE_FORMAT).csv(list(paths)))
+
+
+def read_output(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
+    """Read an output written by :func:`write_outputs` (without ``schema``, CSV columns come back as text)."""
     if fmt == "csv":
-        return spark.read.option("header", True).option("escape", '"').csv(path)
+        return read_csv(spark, path, schema=schema)
     return spark.read.format(fmt).load(path)

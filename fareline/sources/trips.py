@@ -9,11 +9,14 @@ normalised names.  No reader infers types from the data.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareline.sources.files import read_csv
+
 # Columns of the green-taxi trip feed, by normalised name, with their declared types.
 RAW_TRIP_SCHEMA = T.StructType([
     T.StructField("vendor", T.StringType()),
@@ -106,15 +109,16 @@ def nan_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFram
         for n in df.columns])
 
 
-def conform(df: DataFrame, schema: T.StructType = RAW_TRIP_SCHEMA) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType = RAW_TRIP_SCHEMA, partial: bool = False) -> DataFrame:
     """Normalise names, then cast every declared column to its declared type.
 
-    Columns missing from the input are an error; undeclared columns pass through unchanged.
+    Columns missing from the input are an error unless ``partial``; undeclared columns pass through
+    unchanged.  A value that its column's type cannot hold fails the job (under ANSI mode).
     """
     df = normalize_columns(df)
     declared = {f.name: f.dataType for f in schema.fields}
     missing = [n for n in declared if n not in df.columns]
-    if missing:
+    if missing and not partial:
         raise ValueError(f"input lacks declared columns {missing}; pass the schema it follows")
     current = {f.name: f.dataType for f in df.schema.fields}
     return df.select(*[
@@ -133,10 +137,10 @@ def read_trips(spark: SparkSession, path: str, fmt: str = "parquet",
     tokens become NULL, and the declared columns are cast (a bad number fails under ANSI mode).
     """
     if fmt == "parquet":
-        df = spark.read.parquet(path)
+        # Files of one folder may differ in columns; what a file lacks is missing in its rows.
+        df = spark.read.option("mergeSchema", True).parquet(path)
     elif fmt == "csv":
-        df = (spark.read.option("header", True).option("inferSchema", False)
-              .option("escape", '"').option("multiLine", False).csv(path))
+        df = read_csv(spark, path)
         tokens = list(null_tokens)
         df = df.select(*[
             F.when(~F.col(f"`{n}`").isin(tokens), F.col(f"`{n}`")).alias(n)
@@ -146,6 +150,22 @@ def read_trips(spark: SparkSession, path: str, fmt: str = "parquet",
     return nan_to_null(conform(df, schema))
 
 
+def read_layouts(spark: SparkSession, paths: Iterable[str], fmt: str = "parquet",
+                 schema: T.StructType = RAW_TRIP_SCHEMA) -> DataFrame:
+    """Raw trips from files or folders that differ in layout: names, order and types of columns.
+
+    Each path is read by itself and conformed; all rows are put together by column name.  Declared
+    columns come first, in the schema's order, then others in order of name.  A declared column that
+    no path has is missing in all rows.
+    """
+    frames = [nan_to_null(conform(
+        spark.read.option("mergeSchema", True).parquet(p) if fmt == "parquet" else read_csv(spark, p), schema, partial=True))
+        for p in paths]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    declared = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return rows.select(*declared, *[F.col(f"`{n}`") for n in sorted(set(rows.columns) - set(schema.names))])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -97,17 +97,7 @@ def clean_stream(stream: DataFrame, dictionary: DataFrame, sizes: dict | None,
     """Distinct trips cleaned and encoded as the batch job does, with a fixed dictionary and
     vendor list (values unknown to them get NULL codes / no indicator)."""
     features = add_features(clean_measures(distinct_stream(stream)))
-    encoded = E.one_hot(features, "vendor", vendors)
-    encoded = encoded.withColumn("store_and_fwd_flag",
-                                 E.fixed_code("store_and_fwd_flag", E.STORE_AND_FWD_MAPPING))
-    for attribute, columns in E.TRIP_DICTIONARY_SOURCES.items():
-        encoded = E.apply_dictionary(encoded, dictionary, attribute, {c: c for c in columns},
-                                     rows=(sizes or {}).get(attribute), dedupe=sizes is None)
-    encoded = encoded.withColumn("ordered_through_phone_or_app",
-                                 E.fixed_code("trip_type", E.TRIP_TYPE_MAPPING))
-    order = [c for c in features.columns if c not in ("vendor", "trip_type")] + vendors + [
-        "ordered_through_phone_or_app"]
-    return encoded.select(*[F.col(f"`{c}`") for c in order])
+    return E.encode_trips(features, dictionary, vendors, sizes)
 
 
 def append_to_files(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareline.plans import geocoding, jobs, reports, streams
-from fareline.plans.common import distinct_trips
-from fareline.sources.database import session_sink
+from fareline.plans.common import distinct_trips, table_name
+from fareline.sources.database import load_table, session_sink
 
 
 def _same(a, b):
@@ -40,7 +40,7 @@ def test_integrated_trips_decode_and_locate_every_trip(spark, data_root):
     cols = ["pu_location_address", "do_location_address", "pu_longitude", "pu_latitude",
             "do_longitude", "do_latitude"]
     _same(integrated.select(*cols), geocoding.attach_trip_coordinates(spark, d).select(*cols))
-    lookup = session_sink(spark).read(spark, jobs.LOOKUP_TABLE)
+    lookup = session_sink(spark).read(spark, table_name(spark, d, jobs.LOOKUP_TABLE))
     assert {r[0] for r in lookup.select("column_name").distinct().collect()} == {"location"}
 
 
@@ -49,10 +49,15 @@ def test_loads_create_a_table_once(spark, data_root):
     first = jobs.load_parquet_table(spark, d).count()
     raw = spark.read.parquet(os.path.join(d, "green_trips.parquet"))
     assert first == raw.count()
-    # A second load from other data leaves the existing table as it was.
-    again = jobs.load_parquet_table(spark, os.path.join(data_root, "odd"))
+    # A second load leaves the existing table as it was, whatever data it brings.
+    name = table_name(spark, d, "green_trips")
+    load_table(spark.read.parquet(os.path.join(data_root, "odd", "green_trips.parquet")), name)
+    again = jobs.load_parquet_table(spark, d)
     assert again.count() == first
     _same(again, raw)
+    # Another delivery gets a table of its own.
+    other = os.path.join(data_root, "odd")
+    _same(jobs.load_parquet_table(spark, other), spark.read.parquet(os.path.join(other, "green_trips.parquet")))
 
 
 def test_streaming_cleaner_matches_the_batch_cleaner(spark, data_root):

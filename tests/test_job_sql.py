@@ -14,6 +14,7 @@ CASES = [
     (Q.derive_trip_features, Q.DERIVE_TRIP_FEATURES_SQL),
     (Q.build_trip_lookup, Q.BUILD_TRIP_LOOKUP_SQL),
     (Q.normalize_column_names, Q.NORMALIZE_COLUMN_NAMES_SQL),
+    (Q.restore_trips_from_csv, Q.RESTORE_TRIPS_FROM_CSV_SQL),
 ]
 
 

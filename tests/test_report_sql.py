@@ -32,6 +32,8 @@ CASES = [
     (Q.trips_by_distance_band, Q.TRIPS_BY_DISTANCE_BAND_SQL),
     (Q.store_and_forward_by_vendor, Q.STORE_AND_FORWARD_BY_VENDOR_SQL),
     (Q.trip_count_by_dropoff_borough, Q.TRIP_COUNT_BY_DROPOFF_BOROUGH_SQL),
+    (Q.settle_voided_trips, Q.SETTLE_VOIDED_TRIPS_SQL),
+    (Q.pickup_demand_profile, Q.PICKUP_DEMAND_PROFILE_SQL),
 ]
 
 
