@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.texts import Scratch, appended, spans, text_bytes
@@ -21,6 +21,7 @@ from fareline.llm.texts import Scratch, appended, spans, text_bytes
 UNKNOWN = "und"
 #: At most about this many documents of each language are learned from.
 SAMPLE = 3_000
+#: Slots of the filters, at least; there are eight for each n-gram of the language with most of them.
 SLOTS = 1 << 20
 HASHES = (0x9E3779B1, 0x85EBCA77)
 #: An n-gram is in a language's filter if it is at least this common there, compared with the
@@ -41,8 +42,8 @@ def ngrams(data: np.ndarray) -> np.ndarray:
     return codes[:n] | codes[1:n + 1] << np.uint32(8) | codes[2:n + 2] << np.uint32(16) | codes[3:n + 3] << np.uint32(24)
 
 
-def _slots(grams: np.ndarray) -> list[np.ndarray]:
-    shift = np.uint32(32 - (SLOTS.bit_length() - 1))
+def _slots(grams: np.ndarray, size: int) -> list[np.ndarray]:
+    shift = np.uint32(32 - (size.bit_length() - 1))
     return [(grams * np.uint32(m)) >> shift for m in HASHES]
 
 
@@ -64,7 +65,7 @@ class LanguageFilters:
             part, at = data[starts[first]:starts[end]], starts[first:end + 1] - starts[first]
             if not len(part):
                 continue
-            slots = _slots(ngrams(part))
+            slots = _slots(ngrams(part), len(self.masks[0]))
             for group, mask in enumerate(self.masks):
                 found = np.bitwise_and.reduce([mask[s] for s in slots])
                 for bit in range(min(64, len(self.languages) - 64 * group)):
@@ -107,7 +108,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn(docs: DataFrame, sample: int = SAMPLE) -> LanguageFilters:
     """Filters from documents with columns doc_id, text and lang; rows without text or lang are
     not used.  About ``sample`` documents of each language are learned from, chosen by a hash of
-    their ids."""
+    their ids; all their telling n-grams are kept."""
     scratch = Scratch(docs.sparkSession, "language")
     rows = docs.where("text is not null and lang is not null")
     sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -121,17 +122,17 @@ def learn(docs: DataFrame, sample: int = SAMPLE) -> LanguageFilters:
     totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
     rates = counted.join(F.broadcast(totals), "lang").withColumn("rate", F.col("n") / F.col("total"))
     most = rates.groupBy("gram").agg(F.max("rate").alias("most"), F.sum("n").alias("seen"))
-    kept = rates.join(most, "gram").where(f"seen >= 2 and rate >= {SHARE} * most").withColumn(
-        "place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
-    found = kept.where(F.col("place") <= SLOTS // 8).select("lang", "gram").toPandas()
-    masks = [np.zeros(SLOTS, np.uint8 if len(languages) <= 8 else np.uint64) for _ in range(0, len(languages), 64)]
+    # No more than the sampled documents have.
+    found = rates.join(most, "gram").where(f"seen >= 2 and rate >= {SHARE} * most").select("lang", "gram").toPandas()
+    size = max(SLOTS, 1 << int(8 * found["lang"].value_counts().max() - 1).bit_length()) if len(found) else SLOTS
+    masks = [np.zeros(size, np.uint8 if len(languages) <= 8 else np.uint64) for _ in range(0, len(languages), 64)]
     chance, shuffled = np.zeros(len(languages)), np.zeros(len(languages))
     letters = counted.groupBy("lang", F.expr("gram & 255").alias("letter")).agg(F.sum("n").alias("n")).toPandas()
     for i, language in enumerate(languages):
         mask = masks[i // 64]
         bit = mask.dtype.type(1 << i % 64)
         grams = found["gram"][found["lang"] == language].to_numpy(np.uint32)
-        slots = _slots(grams)
+        slots = _slots(grams, size)
         for own in slots:
             mask[own] |= bit
         chance[i] = np.mean(mask & bit != 0) ** len(slots)

@@ -1,7 +1,8 @@
 """Toxic texts by a weighted lexicon.
 
-Texts are folded first: lower case, letters without accents, look-alike letters of other scripts
-and digits that stand for letters as plain Latin letters, all else as blanks.  A lexicon of word
+Texts are folded first: lower case, Latin letters without accents, all other signs as blanks.  In a word
+with Latin letters, look-alike letters of other scripts and digits that stand for letters become Latin
+letters too; words of another script keep theirs, so the lexicon learns them as well.  A lexicon of word
 beginnings, each weighted by how much likelier it is in toxic texts, is learned from labelled
 documents and matched in one pass by an Aho-Corasick automaton.  Matches inside an exception
 phrase do not count.  The sum of weights is set against the text's length.
@@ -26,7 +27,6 @@ from fareline.llm.texts import Scratch, appended, spans, text_bytes
 
 #: At most about this many labelled documents of each kind are learned from.
 SAMPLE = 5_000
-LEXICON_SIZE = 5_000
 PREFIX_LETTERS = range(4, 13)
 #: Log odds from which on a word beginning enters the lexicon.
 LEAST_WEIGHT = 2.5
@@ -40,23 +40,34 @@ LOOKALIKES = {
 }
 
 
-def _folding() -> np.ndarray:
-    table = np.full(0x110000, ord(" "), np.uint8)
-    for code in range(0x250):
+def _folding() -> tuple[np.ndarray, np.ndarray]:
+    """What each character becomes by itself, and in a word with Latin letters."""
+    alone = np.full(0x110000, ord(" "), np.uint32)
+    for code in range(0xA0, 0x110000):
+        letter = chr(code)
+        if letter.isalpha():
+            alone[code] = ord(letter.lower()[0])
+    for code in [*range(0x250), *range(0xFF21, 0xFF5B)]:  # Latin letters, and the full-width ones
         plain = unicodedata.normalize("NFKD", chr(code).lower())[0]
         if "a" <= plain <= "z":
-            table[code] = ord(plain)
-    for code in range(0xFF21, 0xFF5B):  # full-width letters
-        plain = unicodedata.normalize("NFKC", chr(code)).lower()
-        if "a" <= plain <= "z":
-            table[code] = ord(plain)
+            alone[code] = ord(plain)
+    among = np.where(alone < 128, alone, ord(" ")).astype(np.uint32)
     for letter, others in LOOKALIKES.items():
         for other in others:
-            table[[ord(other), ord(other.upper()[0])]] = ord(letter)
-    return table
+            among[[ord(other), ord(other.upper()[0])]] = ord(letter)
+    return alone, among
+
 
+_ALONE, _AMONG_LATIN = _folding()
 
-_FOLDED = _folding()
+
+def _folded(codes: np.ndarray) -> str:
+    alone, among = _ALONE[codes], _AMONG_LATIN[codes]
+    blank = (alone == ord(" ")) & (among == ord(" "))
+    word = np.cumsum(blank)
+    latin = np.zeros(int(word[-1]) + 1 if len(word) else 0, bool)
+    latin[word[(alone < 128) & (alone != ord(" "))]] = True
+    return np.where(latin[word], among, alone).tobytes().decode("utf-32-le")
 
 
 def fold(data: np.ndarray, starts: np.ndarray) -> list[str]:
@@ -64,7 +75,7 @@ def fold(data: np.ndarray, starts: np.ndarray) -> list[str]:
     out = []
     for first, end in spans(starts, 1 << 20):
         raw = data[starts[first]:starts[end]]
-        folded = _FOLDED[np.frombuffer(raw.tobytes().decode().encode("utf-32-le"), np.uint32)].tobytes().decode("ascii")
+        folded = _folded(np.frombuffer(raw.tobytes().decode().encode("utf-32-le"), np.uint32))
         ahead = np.zeros(len(raw) + 1, np.int64)
         np.cumsum((raw & 0xC0) != 0x80, out=ahead[1:])
         at = ahead[starts[first:end + 1] - starts[first]].tolist()
@@ -146,7 +157,8 @@ def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn(docs: DataFrame, labels: DataFrame, exceptions: Sequence[str] = (), sample: int = SAMPLE) -> Lexicon:
     """A lexicon from documents (doc_id, text) and labels (doc_id, toxic 0 or 1; null: not used).
 
-    About ``sample`` documents of each kind are learned from, chosen by a hash of their ids.
+    About ``sample`` documents of each kind are learned from, chosen by a hash of their ids.  That
+    bounds the lexicon; all its entries and exceptions are kept.
     ``exceptions`` are phrases in which nothing counts; words that only clean texts have join them
     if they begin like a lexicon entry.  Without labels of both kinds the lexicon is empty.
     """
@@ -168,7 +180,7 @@ def learn(docs: DataFrame, labels: DataFrame, exceptions: Sequence[str] = (), sa
     # An entry must be in more toxic texts than one of many rare words is by chance.
     support = max(3, math.ceil(9 / math.log((n[0] + n[1]) / n[1])))
     likely = (counted.withColumn("weight", weight).where(f"weight >= {LEAST_WEIGHT} and toxic >= {support}")
-            .orderBy(F.desc("toxic"), F.length("phrase"), "phrase").limit(LEXICON_SIZE * len(PREFIX_LETTERS)))
+            .select("phrase", "weight", "toxic"))
     # Copies of one toxic text share all its words; an insult stands among different neighbours.
     places = texts.where("toxic = 1").mapInArrow(
         _neighbours_of({r.phrase for r in likely.collect()}), "phrase string, neighbours long")
@@ -176,13 +188,13 @@ def learn(docs: DataFrame, labels: DataFrame, exceptions: Sequence[str] = (), sa
     best = likely.join(varied, "phrase").where("places >= toxic / 3")
     weights: dict[str, float] = {}
     for row in sorted(best.collect(), key=lambda r: (len(r.phrase), r.phrase)):
-        if len(weights) < LEXICON_SIZE and not any(row.phrase[:k] in weights for k in range(2, len(row.phrase))):
+        if not any(row.phrase[:k] in weights for k in range(2, len(row.phrase))):
             weights[row.phrase] = row.weight
     starts = docs.sparkSession.createDataFrame([(k,) for k in weights], "start string") if weights else None
     if starts is not None:
         clean = counted.where("phrase like '% ' and toxic = 0 and other >= 2").join(
             F.broadcast(starts), F.expr("startswith(phrase, start)")).select("phrase").distinct()
-        plain |= {r.phrase for r in clean.orderBy("phrase").limit(LEXICON_SIZE).collect()}
+        plain |= {r.phrase for r in clean.collect()}
     lexicon = Lexicon(weights, plain)
     seen = appended(texts, {"evidence": "double"}, "text", lambda data, starts: [
         pa.array(lexicon.evidence(fold(data, starts), lexicon.automaton()))]).select("toxic", "evidence").toPandas()
@@ -203,7 +215,11 @@ def _best_cut(evidence: np.ndarray, toxic: np.ndarray) -> float:
 def with_toxicity(docs: DataFrame, lexicon: Lexicon, column: str = "toxicity") -> DataFrame:
     """``docs`` with each text's toxicity: 0 to 1, higher if likelier toxic; null and empty texts 0."""
 
+    built: list[ahocorasick.Automaton | None] = []  # once in each task
+
     def scores(data: np.ndarray, starts: np.ndarray) -> list[pa.Array]:
-        return [pa.array(lexicon.score(lexicon.evidence(fold(data, starts), lexicon.automaton())))]
+        if not built:
+            built.append(lexicon.automaton())
+        return [pa.array(lexicon.score(lexicon.evidence(fold(data, starts), built[0])))]
 
     return appended(docs, {column: "double"}, "text", scores)

@@ -258,3 +258,15 @@ def test_pipeline_runs_on_odd_rows(spark, data_root):
     packed = corpus_pipeline.run(spark, folder)
     kept = packed.select("doc_id").distinct().count()
     assert 0.5 * 200 < kept <= 200
+
+
+def test_toxicity_learns_words_of_any_script(spark):
+    # Made-up Cyrillic and Greek words; half of the texts hold one that marks them as toxic.
+    rng = random.Random(11)
+    plain = ["".join(rng.choice("абвгдежзиклмнопрстуфхцчшщ") for _ in range(6)) for _ in range(80)]
+    rows = [(i, " ".join(rng.choices(plain, k=20) + (["мерзавец"] if i % 2 else ["κακός"]) + rng.choices(plain, k=5)), i % 2)
+            for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn(docs.select("doc_id", "text").where("doc_id < 300"), docs.select("doc_id", "toxic"))
+    scored = toxicity.with_toxicity(docs.where("doc_id >= 300"), lexicon).collect()
+    assert all((r.toxicity >= toxicity.DECISION) == bool(r.toxic) for r in scored)
