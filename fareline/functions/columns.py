@@ -49,15 +49,25 @@ def reply_hit(reply: Column | str) -> Column:
     The parser ignores what follows a complete value, so the reply is parsed inside a list and
     inside an object: only a text that is one JSON value closes both.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), _col(reply), F.lit("]")))
+    parsed = _whole_reply(reply)
+    longitude, latitude = (_number(parsed, f"$[0].data[0].{name}") for name in ("longitude", "latitude"))
+    return F.when(longitude.isNotNull() & latitude.isNotNull(),
+                  F.struct(longitude.alias("longitude"), latitude.alias("latitude")))
+
+
+def _whole_reply(reply: Column | str) -> Column:
+    """A list with the reply's value, or NULL if the reply is not one JSON value."""
     whole = F.try_parse_json(F.concat(F.lit('{"reply":'), _col(reply), F.lit("}"))).isNotNull()
+    return F.when(whole, F.try_parse_json(F.concat(F.lit("["), _col(reply), F.lit("]"))))
 
-    def number(name: str) -> Column:
-        path = f"$[0].data[0].{name}"
-        kind = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
-        return F.when(kind.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"),
-                      F.try_variant_get(parsed, path, "double"))
 
-    longitude, latitude = number("longitude"), number("latitude")
-    return F.when(whole & longitude.isNotNull() & latitude.isNotNull(),
-                  F.struct(longitude.alias("longitude"), latitude.alias("latitude")))
+def _number(parsed: Column, path: str) -> Column:
+    kind = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+    return F.when(kind.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), F.try_variant_get(parsed, path, "double"))
+
+
+def reply_points(reply: Column | str) -> Column:
+    """All hits of a geocoder reply in order, as an array; a hit without numbers has missing ones."""
+    hits = F.try_variant_get(_whole_reply(reply), "$[0].data", "array<variant>")
+    return F.transform(hits, lambda hit: F.struct(
+        _number(hit, "$.longitude").alias("longitude"), _number(hit, "$.latitude").alias("latitude")))

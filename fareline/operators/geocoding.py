@@ -15,11 +15,11 @@ from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareline.functions.columns import address_borough, geocode_query, reply_hit
+from fareline.functions.columns import address_borough, geocode_query, reply_hit, reply_points
 from fareline.operators.joins import dimension_join, dimension_rows
 from fareline.sources.trips import GEOCODER_REPLIES_SCHEMA
 
@@ -139,6 +139,28 @@ def outside_box(cache: DataFrame, box: dict[str, float] = CITY_BOX) -> DataFrame
         "city", "longitude", "latitude")
 
 
+def repair_cache(cache: DataFrame, replies: DataFrame, box: dict[str, float] = CITY_BOX) -> DataFrame:
+    """The cache without points outside the box: ``city, longitude, latitude, outcome``.
+
+    A city with a point in the box keeps it (``kept``).  Any other takes the first logged hit in the box,
+    by attempt and then by place in the reply (``repaired``), or else loses its point (``cleared``).
+    Repairing the result again changes nothing.
+    """
+    def inside(lon: Column, lat: Column) -> Column:
+        return F.coalesce(lon.between(box["min_longitude"], box["max_longitude"])
+                          & lat.between(box["min_latitude"], box["max_latitude"]), F.lit(False))
+
+    hits = replies.select("query", "attempt", F.posexplode(reply_points("reply")).alias("place", "point"))
+    best = hits.where(inside(F.col("point.longitude"), F.col("point.latitude"))).groupBy("query").agg(
+        F.min_by("point", F.struct("attempt", "place")).alias("point"))
+    kept = inside(F.col("longitude"), F.col("latitude"))
+    joined = cache.withColumn("query", geocode_query("city")).join(best, "query", "left")
+    return joined.select(
+        "city", F.when(kept, F.col("longitude")).otherwise(F.col("point.longitude")).alias("longitude"),
+        F.when(kept, F.col("latitude")).otherwise(F.col("point.latitude")).alias("latitude"),
+        F.when(kept, "kept").when(F.col("point").isNotNull(), "repaired").otherwise("cleared").alias("outcome"))
+
+
 def shared_points(cache: DataFrame) -> DataFrame:
     """Points given to two or more cities, with the number of cities."""
     return (cache.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.columns import (
@@ -305,3 +305,52 @@ def demand_profile(trips: DataFrame, pickup: str = "lpep_pickup_datetime", place
     return (timed.groupBy(place, "weekday", "hour").agg(F.count("*").alias("pickups"))
             .join(F.broadcast(dates), "weekday")
             .select(place, "weekday", "hour", "pickups", (F.col("pickups") / F.col("dates")).alias("avg_pickups")))
+
+
+def under_way(trips: DataFrame, pickup: str = "lpep_pickup_datetime", dropoff: str = "lpep_dropoff_datetime") -> DataFrame:
+    """How many trips are under way in each clock hour: ``hour_start``, ``peak_trips`` and when it was first
+    reached (``peak_at``), and the hours that all trips together were under way (``busy_hours``).
+
+    A trip counts from its pickup until just before its drop-off.  Trips become changes of the count, one
+    row per second at most; the count at the start of each hour then lets every hour be worked out alone.
+    """
+    hour = F.date_trunc("hour", "at").cast("timestamp_ntz")
+    changes = (trips.where(F.col(dropoff) > F.col(pickup))
+               .select(F.explode(F.array(F.struct(F.col(pickup).alias("at"), F.lit(1).alias("change")),
+                                         F.struct(F.col(dropoff).alias("at"), F.lit(-1).alias("change")))).alias("_c")).select("_c.*")
+               .groupBy("at").agg(F.sum("change").alias("change")).withColumn("hour_start", hour))
+    # One row per hour from here on.
+    net = changes.groupBy("hour_start").agg(F.sum("change").alias("net"))
+    hours = net.agg(F.min("hour_start").alias("a"), F.max("hour_start").alias("b")).select(
+        F.explode(F.expr("sequence(a, b, interval 1 hour)")).alias("hour_start"))
+    before = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)
+    begun = hours.join(net, "hour_start", "left").select(
+        "hour_start", F.coalesce(F.sum("net").over(before), F.lit(0)).alias("change")).withColumn("at", F.col("hour_start"))
+    in_hour = Window.partitionBy("hour_start").orderBy("at")
+    moments = (changes.unionByName(begun).groupBy("hour_start", "at").agg(F.sum("change").alias("change"))
+               .withColumn("trips", F.sum("change").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("until", F.coalesce(F.lead("at").over(in_hour), F.col("hour_start") + F.expr("interval 1 hour"))))
+    return moments.groupBy("hour_start").agg(
+        F.max("trips").alias("peak_trips"), F.min_by("at", F.struct(-F.col("trips"), "at")).alias("peak_at"),
+        (F.sum(F.col("trips") * duration_seconds("at", "until")) / 3600).alias("busy_hours")).where("peak_trips > 0")
+
+
+def private_groups(trips: DataFrame, least: int = 10) -> DataFrame:
+    """Trips and mean fare of groups of ``least`` trips or more, each trip in the finest group that is
+    large enough: ``detail`` 1 by both places and date, 2 by both boroughs and date, 3 by both boroughs.
+    Other trips are withheld."""
+    sums = [F.sum(c).alias(c) for c in ("trips", "fares", "fare")]
+    groups = trips.groupBy(F.col("pu_location").alias("pick_up"), F.col("do_location").alias("drop_off"),
+                           F.to_date("lpep_pickup_datetime").alias("pickup_date")).agg(
+        F.count("*").alias("trips"), F.count("fare_amount").alias("fares"), F.sum("fare_amount").alias("fare"))
+    released = []
+    for detail in (1, 2, 3):
+        if detail > 1:
+            date = F.col("pickup_date") if detail == 2 else F.lit(None).cast("date").alias("pickup_date")
+            groups = groups.where(F.col("trips") < least).select(
+                address_borough("pick_up").alias("pick_up"), address_borough("drop_off").alias("drop_off"), date,
+                "trips", "fares", "fare").groupBy("pick_up", "drop_off", "pickup_date").agg(*sums)
+        released.append(groups.where(F.col("trips") >= least).select(
+            F.lit(detail).alias("detail"), "pick_up", "drop_off", "pickup_date", "trips",
+            F.try_divide("fare", "fares").alias("avg_fare")))
+    return released[0].union(released[1]).union(released[2])

@@ -213,3 +213,30 @@ SELECT split_part(t.do_location, ',', 1) AS drop_off_borough, count(*)::BIGINT A
        (count(*) FILTER (WHERE d.longitude IS NOT NULL AND d.latitude IS NOT NULL))::BIGINT
          AS located_trips
 FROM trips t LEFT JOIN dim d ON d.city = t.do_location GROUP BY 1""")
+
+
+def repair_geo_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cache with points outside the city replaced from the reply log, stored where later runs
+    read it."""
+    paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in ("geo_cache", "geocoder_replies")]
+    folder = f"{storage_dir(spark)}/repaired-cache-{'-'.join(source_key(spark, p) for p in paths)}"
+    return materialize_once(spark, folder, ["cache"], lambda: {"cache": G.repair_cache(
+        table(spark, data_dir, "geo_cache"), table(spark, data_dir, "geocoder_replies"))})["cache"]
+
+
+REPAIR_GEO_CACHE_SQL = """
+WITH hits AS (
+  SELECT query, attempt, i, json_extract(reply, '$.data[' || i || ']') AS hit
+  FROM (SELECT query, attempt, CASE WHEN json_valid(reply) THEN reply END AS reply FROM geocoder_replies), range(0, 50) t(i)
+  WHERE json_type(reply) = 'OBJECT' AND json_type(reply, '$.data') = 'ARRAY' AND i < json_array_length(reply, '$.data')),
+points AS (
+  SELECT query, attempt, i, (hit->'$.longitude')::DOUBLE AS longitude, (hit->'$.latitude')::DOUBLE AS latitude FROM hits
+  WHERE json_type(hit, '$.longitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT') AND json_type(hit, '$.latitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT')),
+best AS (
+  SELECT query, first(longitude ORDER BY attempt, i) AS longitude, first(latitude ORDER BY attempt, i) AS latitude FROM points
+  WHERE longitude BETWEEN -74.30 AND -73.65 AND latitude BETWEEN 40.45 AND 40.95 GROUP BY query),
+judged AS (SELECT *, coalesce(longitude BETWEEN -74.30 AND -73.65 AND latitude BETWEEN 40.45 AND 40.95, false) AS kept FROM geo_cache)
+SELECT city, CASE WHEN kept THEN j.longitude ELSE b.longitude END AS longitude,
+  CASE WHEN kept THEN j.latitude ELSE b.latitude END AS latitude,
+  CASE WHEN kept THEN 'kept' WHEN b.query IS NOT NULL THEN 'repaired' ELSE 'cleared' END AS outcome
+FROM judged j LEFT JOIN best b ON b.query = replace(replace(j.city, ' ', '%20'), '/', ',')"""

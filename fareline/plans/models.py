@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.functions.columns import address_borough
+from fareline.functions.columns import address_borough, duration_seconds
 from fareline.operators.trips import with_times
 from fareline.plans.common import distinct_trips
 
@@ -64,3 +64,34 @@ def predict_tipped_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         scored = fit_tip_model(earlier).transform(later).withColumn("probability", vector_to_array("chances")[1])
     return scored.select("lpep_pickup_datetime", "pu_location", "do_location", "payment_type", "tipped", "probability")
+
+
+#: Learned trips from which on a place has a range of its own, and the shares of trips below its bounds.
+PLACE_TRIPS = 300
+BOUNDS = (0.1, 0.5, 0.9)
+
+
+def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected duration of each trip from :data:`SCORED_FROM` on, and a range that four in five keep to.
+
+    They are the median and the outer tenths of the earlier trips from the same place at the same part of
+    the day, of the place if those are fewer than :data:`PLACE_TRIPS`, or else of all earlier trips; an hour
+    if there are none."""
+    time, part = F.col("lpep_pickup_datetime"), F.floor(F.hour("lpep_pickup_datetime") / 4)
+    trips = with_times(distinct_trips(spark, data_dir)).where("lpep_dropoff_datetime > lpep_pickup_datetime").select(
+        "lpep_pickup_datetime", "pu_location", "do_location", part.alias("part"),
+        duration_seconds("lpep_pickup_datetime", "lpep_dropoff_datetime").alias("duration"))
+    border = F.lit(SCORED_FROM).cast("timestamp_ntz")
+    ranges = F.percentile_approx("duration", [float(b) for b in BOUNDS], 10000)
+    earlier, scored = trips.where(time < border), trips.where(time >= border)
+    overall = earlier.agg(ranges).first()[0] or [3600.0] * len(BOUNDS)
+    found = []
+    for name, keys in (("at_time", ["pu_location", "part"]), ("at_place", ["pu_location"])):
+        own = earlier.where("pu_location is not null").groupBy(*keys).agg(ranges.alias(name), F.count("*").alias("n"))
+        # A row for each place, or each place and part of the day.
+        scored = scored.join(own.where(F.col("n") >= PLACE_TRIPS).drop("n"), keys, "left")
+        found.append(F.col(name))
+    chosen = F.coalesce(*found, F.array(*[F.lit(float(x)) for x in overall]))
+    low, expected, high = (chosen[i] for i in range(3))
+    return scored.select("lpep_pickup_datetime", "pu_location", "do_location", "duration", expected.alias("expected"),
+                         low.alias("low"), high.alias("high"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators import reports as R
-from fareline.operators.cleaning import drop_voided
+from fareline.operators.cleaning import abs_columns, drop_duplicate_rows, drop_voided
 from fareline.operators.reports import demand_profile
 from fareline.operators.trips import negative_durations, with_times
 from fareline.plans.common import DISTINCT_TRIPS_SQL, distinct_trips
@@ -420,3 +420,51 @@ placed AS (SELECT pu_location, isodow(pickup_ts)::INTEGER AS weekday, hour(picku
 SELECT pu_location, weekday, hour, count(*)::BIGINT AS pickups,
   count(*) / (SELECT count(DISTINCT d) FROM placed p WHERE p.weekday = placed.weekday)::DOUBLE AS avg_pickups
 FROM placed GROUP BY pu_location, weekday, hour"""
+
+
+def unsigned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trips with absolute amounts, so that a trip and the copy that voids it are one."""
+    return with_times(drop_duplicate_rows(abs_columns(distinct_trips(spark, data_dir))))
+
+
+UNSIGNED_TRIPS_SQL = DISTINCT_TRIPS_SQL + """,
+unsigned AS (SELECT DISTINCT * REPLACE (abs(passenger_count) AS passenger_count, abs(trip_distance) AS trip_distance,
+  abs(fare_amount) AS fare_amount, abs(extra) AS extra, abs(mta_tax) AS mta_tax, abs(tip_amount) AS tip_amount,
+  abs(tolls_amount) AS tolls_amount, abs(ehail_fee) AS ehail_fee, abs(improvement_surcharge) AS improvement_surcharge,
+  abs(total_amount) AS total_amount, abs(congestion_surcharge) AS congestion_surcharge) FROM timed)
+"""
+
+
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cabs that are busy at once, by clock hour."""
+    return R.under_way(unsigned_trips(spark, data_dir))
+
+
+# Each hour is compared with all trips that touch it, moment by moment.
+TRIPS_UNDER_WAY_SQL = UNSIGNED_TRIPS_SQL + """,
+ride AS (SELECT pickup_ts AS a, dropoff_ts AS b FROM unsigned WHERE dropoff_ts > pickup_ts),
+part AS (
+  SELECT h AS hour_start, greatest(a, h) AS a, least(b, h + INTERVAL 1 HOUR) AS b
+  FROM (SELECT a, b, unnest(generate_series(date_trunc('hour', a), b, INTERVAL 1 HOUR)) AS h FROM ride) WHERE h < b),
+step AS (SELECT hour_start, moment, sum(change) AS change FROM (
+  SELECT hour_start, a AS moment, 1 AS change FROM part UNION ALL SELECT hour_start, b, -1 FROM part) GROUP BY ALL),
+level AS (SELECT hour_start, moment, sum(change) OVER (PARTITION BY hour_start ORDER BY moment) AS n FROM step),
+busy AS (SELECT hour_start, sum(date_diff('second', a, b)) / 3600.0 AS busy_hours FROM part GROUP BY hour_start)
+SELECT hour_start, max(n)::BIGINT AS peak_trips, first(moment ORDER BY n DESC, moment) AS peak_at, any_value(busy_hours)::DOUBLE AS busy_hours
+FROM level JOIN busy USING (hour_start) GROUP BY hour_start"""
+
+
+def release_private_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip figures in which every group holds at least ten trips."""
+    return R.private_groups(unsigned_trips(spark, data_dir))
+
+
+RELEASE_PRIVATE_TRIPS_SQL = UNSIGNED_TRIPS_SQL + """,
+one AS (SELECT *, pickup_ts::DATE AS d, split_part(pu_location, ',', 1) AS p, split_part(do_location, ',', 1) AS q,
+  count(*) OVER (PARTITION BY pu_location, do_location, pickup_ts::DATE) AS n FROM unsigned),
+two AS (SELECT *, count(*) OVER (PARTITION BY p, q, d) AS m FROM one WHERE n < 10),
+three AS (SELECT *, count(*) OVER (PARTITION BY p, q) AS k FROM two WHERE m < 10)
+SELECT 1 AS detail, pu_location AS pick_up, do_location AS drop_off, d AS pickup_date, count(*)::BIGINT AS trips, avg(fare_amount) AS avg_fare
+FROM one WHERE n >= 10 GROUP BY ALL
+UNION ALL SELECT 2, p, q, d, count(*), avg(fare_amount) FROM two WHERE m >= 10 GROUP BY ALL
+UNION ALL SELECT 3, p, q, NULL, count(*), avg(fare_amount) FROM three WHERE k >= 10 GROUP BY p, q"""

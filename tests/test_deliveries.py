@@ -10,8 +10,9 @@ from fareline.functions.columns import reply_hit
 from fareline.operators import encoding as E
 from fareline.operators.cleaning import drop_voided
 from fareline.operators.geocoding import is_hit
+from fareline.operators.reports import under_way
 from fareline.plans import models
-from fareline.plans.deliveries import extend_lookup, load_delivery, loaded_trips
+from fareline.plans.deliveries import extend_lookup, load_delivery, loaded_trips, publish_month
 from fareline.plans.jobs import decode_trips, export_csv
 from fareline.plans.reports import DOLLAR_COLUMNS
 from fareline.sources.trips import RAW_TRIP_SCHEMA, read_layouts, read_trips
@@ -147,3 +148,34 @@ def test_tip_chances_of_later_trips(spark, data_root):
                                                  F.avg(F.col("tipped").cast("int")).alias("tipped"), F.avg(F.col("right").cast("int")).alias("right"))
     for row in by_type.where("n >= 1000").collect():
         assert abs(row.p - row.tipped) < 0.05 and row.right > max(row.tipped, 1 - row.tipped) - 0.02
+
+
+def test_expected_durations_of_later_trips(spark, data_root):
+    scored = models.predict_trip_duration(spark, f"{data_root}/sf0.1")
+    assert scored.where("not coalesce(0 <= low and low <= expected and expected <= high, false)").isEmpty()
+    held = F.avg(F.col("duration").between(F.col("low"), F.col("high")).cast("int"))
+    assert 0.75 <= scored.agg(held).first()[0] <= 0.85
+    places = scored.groupBy("pu_location").agg(F.count("*").alias("n"), held.alias("held")).where("n >= 1000").collect()
+    assert places and all(0.75 <= r.held <= 0.85 for r in places)
+
+
+def test_a_corrected_month_replaces_the_published_one(spark, folder):
+    def changes(rows):
+        return sorted((tuple(r) for r in publish_month(spark, trips(spark, rows), folder).collect()), key=str)
+
+    first = [trip(1), trip(1), trip(2), trip(None)]
+    assert [r[1:] for r in changes(first)] == [(0, 0, 1, 1)] * 3
+    correction = [trip(1), trip(2, payment_type="Cash"), trip(2), trip(2, tip_amount=9.0)]
+    assert [r[1:] for r in changes(correction)] == [(1, 1, 0, 0), (1, 0, 0, 1), (1, 0, 2, 3)]
+    assert [r[1] - r[4] for r in changes(correction)] == [0, 0]
+    assert current_version(spark, folder).read(spark, "trips").count() == 4
+
+
+def test_a_trip_over_midnight_is_under_way_in_each_hour(spark):
+    times = [("2017-11-01 22:30:00", "2017-11-02 01:00:00"), ("2017-11-01 22:45:00", "2017-11-01 23:00:00"),
+             ("2017-11-01 23:00:00", "2017-11-01 23:15:00"), ("2017-11-01 23:15:00", "2017-11-01 23:15:00"), (None, "2017-11-01 23:00:00"),
+             ("2017-11-02 05:00:00", "2017-11-02 05:00:30")]
+    rides = spark.createDataFrame(times, "a string, b string").selectExpr(
+        "cast(a as timestamp_ntz) lpep_pickup_datetime", "cast(b as timestamp_ntz) lpep_dropoff_datetime")
+    found = [(str(r.hour_start)[8:13], r.peak_trips, str(r.peak_at)[11:16], round(r.busy_hours * 3600)) for r in under_way(rides).collect()]
+    assert sorted(found) == [("01 22", 2, "22:45", 2700), ("01 23", 2, "23:00", 4500), ("02 00", 1, "00:00", 3600), ("02 05", 1, "05:00", 30)]

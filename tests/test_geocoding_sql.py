@@ -19,6 +19,7 @@ CASES = [
     (Q.stale_cache_entries, Q.STALE_CACHE_ENTRIES_SQL),
     (Q.attach_trip_coordinates, Q.ATTACH_TRIP_COORDINATES_SQL),
     (Q.geocode_coverage_by_borough, Q.GEOCODE_COVERAGE_BY_BOROUGH_SQL),
+    (Q.repair_geo_cache, Q.REPAIR_GEO_CACHE_SQL),
 ]
 
 

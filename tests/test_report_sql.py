@@ -34,6 +34,8 @@ CASES = [
     (Q.trip_count_by_dropoff_borough, Q.TRIP_COUNT_BY_DROPOFF_BOROUGH_SQL),
     (Q.settle_voided_trips, Q.SETTLE_VOIDED_TRIPS_SQL),
     (Q.pickup_demand_profile, Q.PICKUP_DEMAND_PROFILE_SQL),
+    (Q.trips_under_way, Q.TRIPS_UNDER_WAY_SQL),
+    (Q.release_private_trips, Q.RELEASE_PRIVATE_TRIPS_SQL),
 ]
 
 
