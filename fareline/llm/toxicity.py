@@ -64,7 +64,7 @@ _ALONE, _AMONG_LATIN = _folding()
 def _folded(codes: np.ndarray) -> str:
     alone, among = _ALONE[codes], _AMONG_LATIN[codes]
     blank = (alone == ord(" ")) & (among == ord(" "))
-    word = np.cumsum(blank)
+    word = np.cumsum(blank, dtype=np.int32)
     latin = np.zeros(int(word[-1]) + 1 if len(word) else 0, bool)
     latin[word[(alone < 128) & (alone != ord(" "))]] = True
     return np.where(latin[word], among, alone).tobytes().decode("utf-32-le")
@@ -73,7 +73,7 @@ def _folded(codes: np.ndarray) -> str:
 def fold(data: np.ndarray, starts: np.ndarray) -> list[str]:
     """Folded texts, each between two blanks; one sign for each character of the text."""
     out = []
-    for first, end in spans(starts, 1 << 20):
+    for first, end in spans(starts, 1 << 18):
         raw = data[starts[first]:starts[end]]
         folded = _folded(np.frombuffer(raw.tobytes().decode().encode("utf-32-le"), np.uint32))
         ahead = np.zeros(len(raw) + 1, np.int64)
