@@ -108,6 +108,7 @@ def finished(blocks: DataFrame, answers: DataFrame, finish: Callable[[pa.Table,
     """Bring each block together with the answers to its messages."""
 
     def in_batches(block, own):
-        return pa.Table.from_batches(finish(block, own).combine_chunks().to_batches(max_chunksize=BATCH_ROWS))
+        rows = finish(block, own).combine_chunks()
+        return pa.Table.from_batches(rows.to_batches(max_chunksize=BATCH_ROWS), rows.schema)
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(in_batches, schema)
