@@ -265,13 +265,17 @@ def extend_dictionary(saved: DataFrame, df: DataFrame,
     code-point order, missing last.  Saved rows are never changed, so what they encoded still decodes,
     and adding the rows to ``saved`` leaves nothing to add.
     """
+    return add_values(saved, vocabulary(df, sources), sources)
+
+
+def add_values(saved: DataFrame, values: DataFrame, attributes: Iterable[str]) -> tuple[DataFrame, int]:
+    """:func:`extend_dictionary` for distinct ``(column_name, original_value)`` pairs of ``attributes``."""
     known = saved.select(F.col(ATTRIBUTE).alias("_a"), F.col(VALUE).alias("_v")).distinct()
-    values = vocabulary(df, sources)
     new = values.join(known, (values[ATTRIBUTE] == known["_a"]) & values[VALUE].eqNullSafe(known["_v"]), "left_anti").cache()
     numbered, sizes = number_values(new)
     # One row for each attribute.
     last = saved.groupBy(F.col(ATTRIBUTE).alias("_a")).agg((F.max(CODE) + 1).alias("_next"))
-    added = numbered.join(F.broadcast(last.where(F.col("_a").isin(list(sources)))), F.col(ATTRIBUTE) == F.col("_a"), "left")
+    added = numbered.join(F.broadcast(last.where(F.col("_a").isin(list(attributes)))), F.col(ATTRIBUTE) == F.col("_a"), "left")
     return added.select(ATTRIBUTE, VALUE, (F.col(CODE) + F.coalesce("_next", F.lit(0))).cast("long").alias(CODE)), sum(sizes.values())
 
 

@@ -14,9 +14,19 @@ from fareline.session import storage_dir
 from fareline.sources.files import materialize_once, source_key
 
 
+def trip_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct addresses of the trips, under the names of both address columns.
+
+    They are stored once per input, so that one geocoding query scans the trips and the others do not."""
+    key = source_key(spark, f"{data_dir.rstrip('/')}/green_trips.parquet")
+    places = materialize_once(spark, f"{storage_dir(spark)}/trip-places-{key}", ["places"],
+                              lambda: {"places": G.trip_addresses(read_raw_trips(spark, data_dir))})["places"]
+    return places.select(*[F.col("city").alias(c) for c in G.TRIP_ADDRESS_COLUMNS])
+
+
 def _inputs(spark: SparkSession, data_dir: str):
-    """The raw trips (only their two address columns are read), the cache and the reply log."""
-    return (read_raw_trips(spark, data_dir), table(spark, data_dir, "geo_cache"),
+    """The addresses of the trips, the cache and the reply log."""
+    return (trip_places(spark, data_dir), table(spark, data_dir, "geo_cache"),
             table(spark, data_dir, "geocoder_replies"))
 
 
@@ -55,7 +65,7 @@ hits AS (
 
 def geocode_query_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known trip addresses (borough not ``Unknown``) with the geocoder query text."""
-    return G.known_addresses(read_raw_trips(spark, data_dir)).select("city", "query")
+    return G.known_addresses(trip_places(spark, data_dir)).select("city", "query")
 
 
 GEOCODE_QUERY_TEXT_SQL = GEOCODING_SQL + "SELECT city, query FROM known"
@@ -109,7 +119,7 @@ def build_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     New hits are added to the saved cache, which a later call over the same tables reads.
     """
-    known = G.known_addresses(read_raw_trips(spark, data_dir)).select("city")
+    known = G.known_addresses(trip_places(spark, data_dir)).select("city")
     return known.join(saved_cache(spark, data_dir), "city", "left").select(
         "city", "longitude", "latitude")
 

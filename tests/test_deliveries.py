@@ -12,7 +12,7 @@ from fareline.operators.cleaning import drop_voided
 from fareline.operators.geocoding import is_hit
 from fareline.operators.reports import under_way
 from fareline.plans import models
-from fareline.plans.deliveries import extend_lookup, load_delivery, loaded_trips, publish_month
+from fareline.plans.deliveries import extend_lookup, load_delivery, loaded_trips, merge_months, publish_month
 from fareline.plans.jobs import decode_trips, export_csv
 from fareline.plans.reports import DOLLAR_COLUMNS
 from fareline.sources.trips import RAW_TRIP_SCHEMA, read_layouts, read_trips
@@ -179,3 +179,24 @@ def test_a_trip_over_midnight_is_under_way_in_each_hour(spark):
         "cast(a as timestamp_ntz) lpep_pickup_datetime", "cast(b as timestamp_ntz) lpep_dropoff_datetime")
     found = [(str(r.hour_start)[8:13], r.peak_trips, str(r.peak_at)[11:16], round(r.busy_hours * 3600)) for r in under_way(rides).collect()]
     assert sorted(found) == [("01 22", 2, "22:45", 2700), ("01 23", 2, "23:00", 4500), ("02 00", 1, "00:00", 3600), ("02 05", 1, "05:00", 30)]
+
+
+def test_months_encoded_apart_are_read_as_one_table(spark, folder):
+    october = [trip(1, vendor="V", pu_location="b", rate_type="JFK"), trip(2, vendor="V", pu_location="c"), trip(3, vendor=None, pu_location="c")]
+    november = [trip(3, vendor=None, pu_location="c"), trip(4, vendor="v", pu_location="a", do_location="c"),
+                trip(5, vendor="V", pu_location="b", payment_type="Cash"), trip(5, vendor="A", pu_location=None)]
+    months = {"october": f"{folder}/10", "november": f"{folder}/11"}
+    for path, rows in zip(months.values(), (october, november)):
+        publish_month(spark, trips(spark, rows), path)
+    merged, lookup, vendors = merge_months(spark, months)
+    assert dict(merged.groupBy("month").count().collect()) == {"october": 3, "november": 3}
+    columns = ["vendor", "pu_location", "do_location", "rate_type", "payment_type"]
+    got = decode_trips(merged, lookup, vendors).select(*columns).collect()
+    want = [tuple(r.get(c) for c in columns) for r in [*october, *november[1:]]]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+    # The first month's trips keep their codes, and no code stands for two values.
+    first = current_version(spark, months["october"])
+    assert {tuple(r) for r in first.read(spark, "lookup").collect()} <= {tuple(r) for r in lookup.collect()}
+    assert lookup.groupBy(E.ATTRIBUTE, E.CODE).count().where("count > 1").isEmpty()
+    with pytest.raises(ValueError, match="nothing is published"):
+        merge_months(spark, {"december": f"{folder}/12"})
