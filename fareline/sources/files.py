@@ -12,10 +12,13 @@ import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 WALLCLOCK_WRITE_FORMAT = "yyyy-MM-dd HH:mm:ss"
+#: Tasks, at most, that sum up the files of a folder.
+LISTING_TASKS = 1_000
 
 
 def fs_path(spark: SparkSession, path: str):
@@ -57,14 +60,18 @@ def write_outputs(outputs: Mapping[str, DataFrame], folder: str, fmt: str = "par
 
 def source_key(spark: SparkSession, path: str) -> str:
     """A short key naming ``path`` and the size and modification time of every file below it, so
-    that outputs derived from it are rebuilt when the input changes, in whatever subfolder."""
+    that outputs derived from it are rebuilt when the input changes, in whatever subfolder.
+
+    The files of a folder are listed and summed up by Spark, since there may be millions."""
     fs, p = fs_path(spark, path)
-    files, found = fs.listFiles(p, True), []
-    while files.hasNext():
-        status = files.next()
-        found.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
-    text = "\n".join([path.rstrip("/"), *sorted(found)])
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
+    status = fs.getFileStatus(p)
+    if status.isFile():
+        state = (status.getLen(), status.getModificationTime())
+    else:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        state = tuple(files.select("path", "length", "modificationTime").coalesce(LISTING_TASKS).agg(
+            F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", F.unix_micros("modificationTime")))).first())
+    return hashlib.sha1(repr((path.rstrip("/"), *state)).encode()).hexdigest()[:16]
 
 
 def materialize_once(spark: SparkSession, folder: str, names: list[str],

@@ -9,7 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from fareline.sources import versions
-from fareline.sources.files import fs_path
+from fareline.sources.files import fs_path, source_key
 from fareline.sources.versions import PublishConflict, current_version, publish
 
 
@@ -85,3 +85,16 @@ def test_another_process_finds_what_was_stored(data_root, scratch_dir):
         files = {os.path.join(d, f) for d, _, names in os.walk(shared) for f in names}
         runs[-1].append(len(files))
     assert len(runs[0]) == 6 and runs[0] == runs[1]
+
+
+def test_an_input_has_a_new_key_when_a_file_below_it_changes(spark, scratch_dir):
+    path = f"{scratch_dir}/{uuid.uuid4().hex}"
+    spark.range(5).write.parquet(f"{path}/a/b")
+    keys = [source_key(spark, path), source_key(spark, f"{path}/")]
+    spark.range(5).write.parquet(f"{path}/a/c")
+    keys.append(source_key(spark, path))
+    spark.range(5).write.mode("overwrite").parquet(f"{path}/a/c")
+    keys += [source_key(spark, path), source_key(spark, path)]
+    assert keys[0] == keys[1] and keys[3] == keys[4] and len(set(keys)) == 3
+    file = next(f for f in spark.read.parquet(f"{path}/a/b").inputFiles())
+    assert source_key(spark, file) == source_key(spark, file) not in keys
