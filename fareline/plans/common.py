@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.operators.cleaning import drop_duplicate_rows
+from fareline.operators.cleaning import distinct_rows, drop_duplicate_rows
 from fareline.session import storage_dir
 from fareline.sources.files import materialize_once, source_key
 from fareline.sources.trips import read_table, read_trips
@@ -13,7 +13,7 @@ from fareline.sources.trips import read_table, read_trips
 def distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct raw trip records of ``green_trips`` (NaN read as NULL).
 
-    Deduplication is the one shuffle of whole trip rows, so it runs once per input: the result
+    Deduplication compares whole trip rows, so it runs once per input: the result
     is stored under the shared folder, keyed by the input's path, size and modification time,
     and every later query reads just the columns it needs from there.  Set
     ``spark.fareline.reuseDistinctTrips`` to ``false`` to deduplicate on every call instead.
@@ -24,7 +24,7 @@ def distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{storage_dir(spark)}/distinct-trips-{source_key(spark, path)}"
     stored = materialize_once(
         spark, folder, ["trips"],
-        lambda: {"trips": drop_duplicate_rows(read_trips(spark, path))})
+        lambda: {"trips": distinct_rows(read_trips(spark, path))})
     return stored["trips"]
 
 

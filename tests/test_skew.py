@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators import encoding as E
 from fareline.operators import reports as R
-from fareline.operators.cleaning import drop_duplicate_rows
+from fareline.operators.cleaning import distinct_rows, drop_duplicate_rows, drop_voided, repeated_apart
 from fareline.sources.trips import read_trips
 
 
@@ -77,3 +77,20 @@ def test_coordinates_join_without_broadcast_gives_the_same_rows(spark, data_root
     salted = G.attach_coordinates(trips, coords, rows=10 ** 9)
     assert salted.count() == trips.count()
     assert small.exceptAll(salted).count() == 0 and salted.exceptAll(small).count() == 0
+
+
+def test_rows_without_an_equal_are_not_shuffled(spark):
+    rows = spark.createDataFrame([(1, 0.0, "a"), (1, -0.0, "a"), (2, None, "a"), (None, 2.0, "a"), (3, 1.0, None), (3, 1.0, None)],
+                                 "k int, v double, t string")
+    single, others = repeated_apart(rows, rows.columns)
+    assert sorted(r.v or 0 for r in single.collect()) == [0, 2.0] and others.count() == 4
+    assert "Exchange hashpartitioning(k" not in single._jdf.queryExecution().executedPlan().toString()
+    for limit in (0, 10):
+        assert sorted(map(str, distinct_rows(rows, limit).collect())) == [
+            "Row(k=1, v=0.0, t='a')", "Row(k=2, v=None, t='a')", "Row(k=3, v=1.0, t=None)", "Row(k=None, v=2.0, t='a')"]
+
+
+def test_voided_pairs_go_whichever_way_they_are_found(spark):
+    rows = spark.createDataFrame([(1, 5.0), (1, -5.0), (2, -5.0), (3, 0.0)], "k int, v double")
+    for limit in (0, 10):
+        assert sorted((r.k, r.v) for r in drop_voided(rows, ["v"], limit).collect()) == [(2, -5.0), (3, 0.0)]
