@@ -1,9 +1,9 @@
 """Structured Streaming over a trip feed.
 
 Trip files land in a folder (or a single file is replayed); each micro-batch is conformed like a
-batch read.  Deduplication keeps every distinct row in the state store (RocksDB, spilling to
-local disk of the executors and checkpointed to the shared folder), because a copy may arrive
-any time later: no watermark can bound it without dropping valid repeats.  Every query writes
+batch read.  Deduplication keeps a key of every distinct row in the state store (RocksDB, on local
+disk of the executors and checkpointed to the shared folder), because a copy may arrive any time
+later: no watermark can bound it without dropping valid repeats.  Every query writes
 through a checkpoint, so a stopped query resumes where it left off without losing or repeating
 rows.
 """
@@ -19,8 +19,10 @@ from pyspark.sql import types as T
 
 from fareline.operators import encoding as E
 from fareline.operators import reports as R
+from fareline.operators.cleaning import row_key
 from fareline.operators.trips import add_features, clean_measures
 from fareline.functions.columns import address_borough
+from fareline.session import stream_settings
 from fareline.sources.files import fs_path, is_complete
 from fareline.sources.trips import DROPOFF, RAW_TRIP_SCHEMA, conform, nan_to_null, wallclock
 
@@ -44,22 +46,23 @@ def read_trip_stream(spark: SparkSession, path: str, schema: T.StructType = RAW_
 
 def distinct_stream(stream: DataFrame, event_time: str | None = None,
                     max_delay: str | None = None) -> DataFrame:
-    """Each distinct trip row once, whenever its copies arrive (state keyed by the whole row).
+    """Each distinct trip row once, whenever its copies arrive (state: 128 bits of each row).
 
-    By default the state keeps every distinct row, which is exact for copies arriving at any
+    By default the state keeps the key of every distinct row, so copies may arrive at any
     distance.  With ``event_time`` (a timestamp column) and ``max_delay`` (such as
     ``"3 days"``), state older than the watermark is dropped, and so is every row that arrives
     later than the delay, even the first copy of its trip; use this only when the feed
     guarantees the bound.
     """
+    keyed = stream.withColumn("_key", row_key(stream))
     if event_time is None:
-        return stream.dropDuplicates()
+        return keyed.dropDuplicates(["_key"]).drop("_key")
     # Watermarks need a zoned timestamp; it is derived from the wall-clock time, so it does not
     # change which rows are equal, and is dropped again afterwards.
     clock = wallclock(F.col(event_time), stream.schema[event_time].dataType)
-    marked = stream.withColumn("_event_time", clock.cast("timestamp"))
-    return (marked.withWatermark("_event_time", max_delay).dropDuplicatesWithinWatermark()
-            .drop("_event_time"))
+    marked = keyed.withColumn("_event_time", clock.cast("timestamp"))
+    return (marked.withWatermark("_event_time", max_delay).dropDuplicatesWithinWatermark(["_key"])
+            .drop("_event_time", "_key"))
 
 
 def _dropoff_day(stream: DataFrame) -> Column:
@@ -106,7 +109,8 @@ def append_to_files(stream: DataFrame, path: str, checkpoint: str, available_now
     writer = (stream.writeStream.format(fmt).outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", path))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with stream_settings(stream.sparkSession):
+        return writer.start()
 
 
 def keep_current(result: DataFrame, path: str, checkpoint: str, available_now: bool = True):
@@ -123,7 +127,8 @@ def keep_current(result: DataFrame, path: str, checkpoint: str, available_now: b
     writer = (result.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with stream_settings(result.sparkSession):
+        return writer.start()
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:

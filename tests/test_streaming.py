@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators import reports as R
 from fareline.operators.cleaning import drop_duplicate_rows
+from fareline.session import STREAM_CONF
 from fareline.sources.trips import read_trips
 from fareline.streaming import trips as S
 
@@ -86,3 +87,18 @@ def test_streaming_cleaner_resumes_without_repeating_rows(spark, data_root):
     want, _ = clean_trips(raw)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_state_is_on_disk_in_sessions_without_the_setting(spark):
+    plain = spark.newSession()
+    for key in STREAM_CONF:
+        plain.conf.unset(key)
+    work = tempfile.mkdtemp(prefix="stream-state-")
+    rows = plain.range(100).select("id", F.timestamp_micros("id").cast("timestamp_ntz").alias("at"))
+    rows.unionByName(rows).write.parquet(f"{work}/in")
+    stream = S.distinct_stream(plain.readStream.schema(rows.schema).parquet(f"{work}/in"))
+    query = S.append_to_files(stream.drop("id"), f"{work}/out", f"{work}/checkpoint")
+    query.awaitTermination()
+    assert plain.read.parquet(f"{work}/out").distinct().count() == plain.read.parquet(f"{work}/out").count() == 100
+    assert "rocksdbPutCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert plain.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
