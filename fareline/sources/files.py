@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 WALLCLOCK_WRITE_FORMAT = "yyyy-MM-dd HH:mm:ss"
+#: Rows of a CSV file at most.  One task reads a whole file, so its size must not grow with the table.
+CSV_FILE_ROWS = 250_000
 #: Tasks, at most, that sum up the files of a folder.
 LISTING_TASKS = 1_000
 
@@ -40,9 +42,9 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV folder with a header; a missing value is an empty field, text with commas, quotes or line
     breaks is quoted with doubled quotes, blanks at its ends stay, wall-clock times keep the feed's
-    format.  :func:`read_csv` gives every value back.  An existing ``path`` is an error unless another
+    format.  :func:`read_csv` gives every value back, from files of :data:`CSV_FILE_ROWS` rows at most.  An existing ``path`` is an error unless another
     ``mode`` is asked for."""
-    (df.write.mode(mode).option("header", True).option("escape", '"')
+    (df.write.mode(mode).option("maxRecordsPerFile", CSV_FILE_ROWS).option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", WALLCLOCK_WRITE_FORMAT).csv(path))
 

@@ -1,6 +1,7 @@
 """Unit tests of operators on small frames built in the tests, odd rows included."""
 
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from fareline.operators import encoding as E
 from fareline.operators import geocoding as G
 from fareline.operators.cleaning import drop_duplicate_rows
 from fareline.sources.database import TableSink, load_table
-from fareline.sources.files import is_complete, materialize_once, write_csv
+from fareline.sources.files import CSV_FILE_ROWS, is_complete, materialize_once, read_csv, write_csv
 from fareline.sources.trips import normalized_names, parse_times
 
 
@@ -210,3 +211,10 @@ def test_jdbc_sink_quotes_the_table_and_passes_options(spark, monkeypatch):
     load_table(spark.range(1), "M4_green_taxis_11_2017", sink)
     assert calls == [("jdbc:postgresql://db.example/trips", '"M4_green_taxis_11_2017"', "ignore",
                       {"user": "etl", "batchsize": "500", "numPartitions": "4"})]
+
+
+def test_csv_files_stay_small(spark, scratch_dir):
+    path = f"{scratch_dir}/{uuid.uuid4().hex}"
+    write_csv(spark.range(0, 2 * CSV_FILE_ROWS + 1, 1, 1), path)
+    back = read_csv(spark, path)
+    assert len(back.inputFiles()) == 3 and back.count() == 2 * CSV_FILE_ROWS + 1
