@@ -28,6 +28,14 @@ def row_key(df: DataFrame) -> Column:
     return F.unhex(F.md5(F.to_json(F.struct(*same_zero(df)), exact)))
 
 
+def row_hashes(df: DataFrame) -> dict[str, Column]:
+    """Two 64-bit hashes, by name, that together tell whole rows apart, as :func:`row_key` does but
+    faster.  They depend on the order of the columns, so keep keys of stored tables in
+    :func:`row_key`.  A hash passes over missing values, so it is told where they are."""
+    parts = [*same_zero(df), *[F.col(f"`{c}`").isNull() for c in df.columns]]
+    return {"_hash_a": F.xxhash64(*parts), "_hash_b": F.xxhash64(F.lit(1), *parts)}
+
+
 def repeated_apart(df: DataFrame, columns: Iterable[str], limit: int = REPEATED_LIMIT) -> tuple[DataFrame | None, DataFrame]:
     """(single, others): rows of ``df`` that surely have no equal in ``columns``, and the rest.
 

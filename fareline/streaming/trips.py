@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from fareline.operators import encoding as E
 from fareline.operators import reports as R
-from fareline.operators.cleaning import row_key
+from fareline.operators.cleaning import row_hashes
 from fareline.operators.trips import add_features, clean_measures
 from fareline.functions.columns import address_borough
 from fareline.session import stream_settings
@@ -54,15 +54,16 @@ def distinct_stream(stream: DataFrame, event_time: str | None = None,
     later than the delay, even the first copy of its trip; use this only when the feed
     guarantees the bound.
     """
-    keyed = stream.withColumn("_key", row_key(stream))
+    hashes = row_hashes(stream)
+    keyed, key = stream.withColumns(hashes), list(hashes)
     if event_time is None:
-        return keyed.dropDuplicates(["_key"]).drop("_key")
+        return keyed.dropDuplicates(key).drop(*key)
     # Watermarks need a zoned timestamp; it is derived from the wall-clock time, so it does not
     # change which rows are equal, and is dropped again afterwards.
     clock = wallclock(F.col(event_time), stream.schema[event_time].dataType)
     marked = keyed.withColumn("_event_time", clock.cast("timestamp"))
-    return (marked.withWatermark("_event_time", max_delay).dropDuplicatesWithinWatermark(["_key"])
-            .drop("_event_time", "_key"))
+    return (marked.withWatermark("_event_time", max_delay).dropDuplicatesWithinWatermark(key)
+            .drop("_event_time", *key))
 
 
 def _dropoff_day(stream: DataFrame) -> Column:

@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from fareline.operators import reports as R
-from fareline.operators.cleaning import drop_duplicate_rows
+from fareline.operators.cleaning import drop_duplicate_rows, row_hashes
 from fareline.session import STREAM_CONF
 from fareline.sources.trips import read_trips
 from fareline.streaming import trips as S
@@ -102,3 +102,21 @@ def test_state_is_on_disk_in_sessions_without_the_setting(spark):
     assert plain.read.parquet(f"{work}/out").distinct().count() == plain.read.parquet(f"{work}/out").count() == 100
     assert "rocksdbPutCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
     assert plain.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_hashes_tell_rows_apart_that_differ_in_where_a_value_is_missing(spark):
+    rows = spark.createDataFrame([("a", None, 0.0), (None, "a", 0.0), ("a", "a", None), ("a", None, -0.0), (None, None, None)],
+                                 "s string, t string, v double")
+    for name, value in row_hashes(rows).items():
+        found = [r[0] for r in rows.select(value.alias(name)).collect()]
+        assert found[0] == found[3] and len(set(found)) == 4
+    a, b = (value for value in row_hashes(rows).values())
+    assert rows.where(a == b).count() == 0
+
+
+def test_a_stream_keeps_two_numbers_for_each_row(spark):
+    work = tempfile.mkdtemp(prefix="stream-key-")
+    spark.range(3).write.parquet(f"{work}/in")
+    stream = S.distinct_stream(spark.readStream.schema("id long").parquet(f"{work}/in"))
+    plan = stream._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate [_hash_a" in plan and "md5" not in plan
