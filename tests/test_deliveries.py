@@ -12,10 +12,10 @@ from fareline.operators.cleaning import drop_voided
 from fareline.operators.geocoding import is_hit
 from fareline.operators.reports import under_way
 from fareline.plans import models
-from fareline.plans.deliveries import extend_lookup, load_delivery, loaded_trips, merge_months, publish_month
+from fareline.plans.deliveries import TRIP_KEY, extend_lookup, lacking, load_delivery, loaded_trips, merge_months, publish_month
 from fareline.plans.jobs import decode_trips, export_csv
 from fareline.plans.reports import DOLLAR_COLUMNS
-from fareline.sources.trips import RAW_TRIP_SCHEMA, read_layouts, read_trips
+from fareline.sources.trips import PICKUP, RAW_TRIP_SCHEMA, parse_times, read_layouts, read_trips
 from fareline.sources.versions import current_version
 
 TEXTS = ["Metro", "METRO", " a, b ", 'say "hi"', "two\nlines", "two\r\nlines", "back\\slash", '\\"', "é", None]
@@ -54,6 +54,22 @@ def test_each_delivery_adds_the_trips_that_the_table_lacks(spark, folder):
                                              ("METRO", "A,new", "JFK"), ("Volt", "B,x", None)], key=str)
 
 
+def test_only_keys_are_shuffled_to_find_new_trips(spark):
+    rows = trips(spark, [trip(1, vendor="old"), trip(1, vendor="new"), trip(2, vendor="later"), trip(None, vendor="old"), trip(None, vendor="new")])
+    keyed = rows.withColumn(TRIP_KEY, F.encode(F.concat_ws(" ", "vendor", PICKUP), "UTF-8"))
+    stored = parse_times(keyed.where("vendor = 'old'").unionByName(keyed.where("vendor = 'old'").withColumns(
+        {TRIP_KEY: F.encode(F.lit("x"), "UTF-8"), PICKUP: F.lit("2017-10-01 00:00:00")})))
+    for limit in (0, 10):
+        assert sorted(r.vendor for r in lacking(keyed, rows, stored, limit).collect()) == ["later", "new", "new"]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = lacking(keyed, rows, stored)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan.split("InMemoryTableScan")[0]
+
+
 def test_an_empty_first_delivery_creates_the_table(spark, folder):
     assert load_delivery(spark, trips(spark, []), folder, "none")["table_trips"] == 0
     assert load_delivery(spark, trips(spark, [trip(3)]), folder, "one")["added_trips"] == 1
