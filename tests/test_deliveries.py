@@ -70,6 +70,14 @@ def test_only_keys_are_shuffled_to_find_new_trips(spark):
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan.split("InMemoryTableScan")[0]
 
 
+def test_keys_are_dealt_out_before_they_are_counted(spark, folder):
+    """Keys hardly repeat, so a table of them in each reading task would only grow with what it reads."""
+    rows = trips(spark, [trip(1, vendor="V"), trip(2, vendor="V")])
+    publish_month(spark, rows, folder)
+    plan = publish_month(spark, rows, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan[plan.index("Exchange hashpartitioning(trip_key"):]
+
+
 def test_an_empty_first_delivery_creates_the_table(spark, folder):
     assert load_delivery(spark, trips(spark, []), folder, "none")["table_trips"] == 0
     assert load_delivery(spark, trips(spark, [trip(3)]), folder, "one")["added_trips"] == 1
