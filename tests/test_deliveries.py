@@ -78,6 +78,16 @@ def test_keys_are_dealt_out_before_they_are_counted(spark, folder):
     assert "HashAggregate" not in plan[plan.index("Exchange hashpartitioning(trip_key"):]
 
 
+def test_keys_of_several_months_are_dealt_out_before_they_are_counted(spark, folder):
+    for name in "ab":
+        publish_month(spark, trips(spark, [trip(1, vendor="V"), trip(2, vendor=name)]), f"{folder}/{name}")
+    merged, _, _ = merge_months(spark, {name: f"{folder}/{name}" for name in "ab"})
+    assert merged.count() == 3
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    keys = plan[plan.index("Exchange hashpartitioning(_key"):]
+    assert "HashAggregate" not in keys[:keys.index("Scan")]
+
+
 def test_an_empty_first_delivery_creates_the_table(spark, folder):
     assert load_delivery(spark, trips(spark, []), folder, "none")["table_trips"] == 0
     assert load_delivery(spark, trips(spark, [trip(3)]), folder, "one")["added_trips"] == 1
