@@ -104,6 +104,17 @@ def test_state_is_on_disk_in_sessions_without_the_setting(spark):
     assert plain.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_committed_partition_leaves_no_state_in_memory(spark):
+    work = tempfile.mkdtemp(prefix="stream-commit-")
+    spark.range(1000).write.parquet(f"{work}/in")
+    stream = S.distinct_stream(spark.readStream.schema("id long").parquet(f"{work}/in"))
+    S.run_until_caught_up(lambda: S.append_to_files(stream, f"{work}/out", f"{work}/checkpoint"))
+    partitions = [p for p in os.listdir(f"{work}/checkpoint/state/0") if p.isdigit()]
+    assert len(partitions) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The state as files, not a log of changes to what memory holds.
+    assert all(os.path.exists(f"{work}/checkpoint/state/0/{p}/1.zip") for p in partitions)
+
+
 def test_hashes_tell_rows_apart_that_differ_in_where_a_value_is_missing(spark):
     rows = spark.createDataFrame([("a", None, 0.0), (None, "a", 0.0), ("a", "a", None), ("a", None, -0.0), (None, None, None)],
                                  "s string, t string, v double")
